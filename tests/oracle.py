@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -29,7 +30,12 @@ def _norm(v):
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().date() if v.hour == 0 and v.minute == 0 else v.to_pydatetime()
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        if v.hour == 0 and v.minute == 0 and v.second == 0 and v.microsecond == 0:
+            return v.date()
     return v
 
 
