@@ -331,3 +331,26 @@ WITH {_LINEUP_SQL}
 SELECT batter, game_year, round_even(100.0 * sum(lineup_pos) / count(lineup_pos), 0) / 100.0 AS avg_lineup_pos
 FROM lp GROUP BY batter, game_year
 """
+
+
+def batter_season_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the full batter-season feature table and return its model columns, read back."""
+    from dugout.config import run_path
+
+    path = run_path(spark, "batter_season_features")
+    seq.batter_season(batter_pitches(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(
+        "batter", "game_year", "plate_appearances", "ba", "bb_perc", "k_perc", "xba", "woba", "xwobacon",
+        "hard_hit_rate", "run_exp", "avg_lineup_pos", "xwobacon_risp", "bb_perc_risp", "k_perc_risp",
+    )
+
+
+# The batter-season feature columns, from the statements above joined on their keys.
+BATTER_SEASON_FEATURES_SQL = f"""
+WITH l AS ({BATTER_SEASON_LINES_SQL}), c AS ({CONTACT_QUALITY_SQL}), h AS ({HARD_HIT_RATES_SQL}),
+a AS ({AVG_LINEUP_POSITION_SQL}), r AS ({RISP_SPLITS_SQL})
+SELECT l.batter, l.game_year, l.plate_appearances, l.ba, l.bb_perc, l.k_perc, c.xba, c.woba, c.xwobacon,
+  h.hard_hit_rate, c.run_exp, a.avg_lineup_pos, r.xwobacon_risp, r.bb_perc_risp, r.k_perc_risp
+FROM l JOIN c USING (batter, game_year) JOIN h USING (batter, game_year)
+  JOIN a USING (batter, game_year) JOIN r USING (batter, game_year)
+"""
