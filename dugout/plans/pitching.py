@@ -203,3 +203,20 @@ SELECT pitcher, game_year, game_date,
   games_that_day
 FROM d
 """
+
+# The weighted training rows of the batters-faced model.
+PITCHER_TRAINING_SET_SQL = f"""
+WITH {_STRETCH_LINES_SQL},
+sy AS ({PITCHER_SEASON_LINES_SQL}),
+lab AS (
+  SELECT pitcher, game_year, stretch_id, false AS is_season_level, 1.0 AS sample_weight, batters_faced,
+    innings_pitched, starts_in_stretch,
+    lead(batters_faced) OVER (PARTITION BY pitcher, game_year ORDER BY stretch_id) AS next_batters_faced
+  FROM sl
+  UNION ALL
+  SELECT pitcher, game_year, stretch_id, true AS is_season_level, 5.0 AS sample_weight, batters_faced,
+    innings_pitched, starts AS starts_in_stretch,
+    lead(batters_faced) OVER (PARTITION BY pitcher ORDER BY game_year) AS next_batters_faced
+  FROM sy)
+SELECT * FROM lab WHERE next_batters_faced IS NOT NULL
+"""
