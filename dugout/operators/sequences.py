@@ -55,33 +55,38 @@ def _date_ranks(games: DataFrame, player: str) -> DataFrame:
     )
 
 
-def batter_game_order(pitches: DataFrame) -> DataFrame:
+def batter_game_order(pitches: DataFrame, games: DataFrame | None = None) -> DataFrame:
     """Dense rank of each game's date among the batter's dates in the season.
 
-    Both games of a doubleheader share a rank.
+    Both games of a doubleheader share a rank. ``games`` (one row per batter and
+    game, see ``batter_games``) may be passed in when it can be built more cheaply,
+    for example from the feed before repeated rows are dropped, where partial
+    aggregation shrinks it before any shuffle.
     """
-    games = batter_games(pitches)
+    games = batter_games(pitches) if games is None else games
     ranks = _date_ranks(games, "batter")
     return games.join(ranks, ["batter", "game_year", "game_date"]).select(
         "batter", "game_year", "game_pk", "game_date", F.col("game_order").cast("int").alias("game_order"), "n_games"
     )
 
 
-def batter_intervals(pitches: DataFrame, size: int = 10) -> DataFrame:
+def batter_intervals(pitches: DataFrame, size: int = 10, games: DataFrame | None = None) -> DataFrame:
     """Split each batter-season into about ``size``-game intervals by date rank.
 
     With ``n`` distinct games and ``k = ceil(n / size)``, a game's interval is
     ``ceil(game_order / (n / k))`` in double precision, so a doubleheader's shared
     rank and the rounding of ``n / k`` can leave uneven or extra intervals.
     """
-    order = batter_game_order(pitches)
+    order = batter_game_order(pitches, games)
     n = F.col("n_games").cast("double")
     k = F.ceil(n / F.lit(float(size)))
     interval = F.ceil(F.col("game_order").cast("double") / (n / k)).cast("int")
     return order.select("batter", "game_year", "game_pk", "game_date", "game_order", interval.alias("interval"))
 
 
-def with_lineup_position(pitches: DataFrame, size: int = 10, cap: int = 10) -> DataFrame:
+def with_lineup_position(
+    pitches: DataFrame, size: int = 10, cap: int = 10, games: DataFrame | None = None
+) -> DataFrame:
     """Adds ``interval`` and ``lineup_pos`` to every pitch.
 
     The seed is ``pitcher_at_bat_number`` on pitches where ``times_faced`` is 1.
@@ -90,7 +95,7 @@ def with_lineup_position(pitches: DataFrame, size: int = 10, cap: int = 10) -> D
     latest seed at or before it; pitches before any seed stay NULL. Values above
     ``cap`` become ``cap``.
     """
-    intervals = batter_intervals(pitches, size).select("batter", "game_pk", "interval")
+    intervals = batter_intervals(pitches, size, games).select("batter", "game_pk", "interval")
     joined = pitches.join(intervals, ["batter", "game_pk"], "left")
     w = (
         Window.partitionBy("game_pk", "inning_topbot", "batter", "interval")
@@ -103,9 +108,9 @@ def with_lineup_position(pitches: DataFrame, size: int = 10, cap: int = 10) -> D
     return joined.withColumn("lineup_pos", capped)
 
 
-def lineup_positions(pitches: DataFrame, size: int = 10, cap: int = 10) -> DataFrame:
+def lineup_positions(pitches: DataFrame, size: int = 10, cap: int = 10, games: DataFrame | None = None) -> DataFrame:
     """Per pitch: the batter's inferred lineup position."""
-    return with_lineup_position(pitches, size, cap).select("pitch_id", "batter", "game_year", "lineup_pos")
+    return with_lineup_position(pitches, size, cap, games).select("pitch_id", "batter", "game_year", "lineup_pos")
 
 
 def avg_lineup_aggs() -> dict:
@@ -114,9 +119,9 @@ def avg_lineup_aggs() -> dict:
     return {"avg_lineup_pos": F.bround(mean100, 0) / F.lit(100.0)}
 
 
-def avg_lineup_position(pitches: DataFrame, size: int = 10, cap: int = 10) -> DataFrame:
+def avg_lineup_position(pitches: DataFrame, size: int = 10, cap: int = 10, games: DataFrame | None = None) -> DataFrame:
     """Average inferred lineup position per batter-season."""
-    with_pos = with_lineup_position(pitches, size, cap)
+    with_pos = with_lineup_position(pitches, size, cap, games)
     return with_pos.groupBy(*SEASON_KEYS).agg(*[c.alias(n) for n, c in avg_lineup_aggs().items()])
 
 
@@ -131,14 +136,16 @@ BATTER_SEASON_COLUMNS = (
 )
 
 
-def batter_season(pitches: DataFrame, size: int = 10, cap: int = 10, mph: float = 95.0) -> DataFrame:
+def batter_season(
+    pitches: DataFrame, size: int = 10, cap: int = 10, mph: float = 95.0, games: DataFrame | None = None
+) -> DataFrame:
     """The full per batter-season feature table (38 columns) in one aggregate pass.
 
     Counts, rates, contact means, hard-hit measures, average lineup position and
     scoring-position splits share a single ``groupBy().agg()`` over pitches that
     carry their lineup position.
     """
-    with_pos = with_lineup_position(pitches, size, cap)
+    with_pos = with_lineup_position(pitches, size, cap, games)
     aggs = {
         **bat.batting_count_aggs(),
         **bat.contact_aggs(),

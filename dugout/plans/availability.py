@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.operators import availability as av
-from dugout.operators import sequences as seq
-from dugout.plans.common import CLEAN_PITCHES_SQL, batter_pitches, game_pitches, table
+from dugout.plans.common import CLEAN_PITCHES_SQL, batter_game_table, clean_feed, table
 from dugout.sources.people import distinct_people
 
 
@@ -21,12 +20,12 @@ def people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batter_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per game a batter appeared in, with the batting team and both teams."""
-    return av.batter_appearances(batter_pitches(spark, data_dir))
+    return av.batter_appearances(clean_feed(spark, data_dir))
 
 
 def team_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game each team played, two rows per game."""
-    return av.team_schedule(av.games(game_pitches(spark, data_dir)))
+    return av.team_schedule(av.games(clean_feed(spark, data_dir)))
 
 
 def season_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +34,7 @@ def season_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    pitches = batter_pitches(spark, data_dir)
+    pitches = clean_feed(spark, data_dir)
     appearances = av.batter_appearances(pitches)
     schedule = av.team_schedule(av.games(pitches))
     return av.batter_game_grid(av.season_rosters(appearances), schedule, appearances)
@@ -63,8 +62,7 @@ def player_age_next_season(spark: SparkSession, data_dir: str, as_of: str = "202
 
 def age_at_appearance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fractional age of each batter on each game they batted in."""
-    games = seq.batter_games(batter_pitches(spark, data_dir))
-    return av.age_at_appearance(games, people(spark, data_dir))
+    return av.age_at_appearance(batter_game_table(spark, data_dir), people(spark, data_dir))
 
 
 def availability_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from dugout.functions import events as ev
 from dugout.functions.columns import late_arrival
 from dugout.operators import batting as bat
 from dugout.operators import sequences as seq
-from dugout.plans.common import CLEAN_PITCHES_SQL, batter_pitches
+from dugout.plans.common import CLEAN_PITCHES_SQL, batter_game_table, batter_pitches
 
 
 def _in(codes) -> str:
@@ -98,22 +98,22 @@ def switch_hitter_sides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batter_game_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense rank of each batter's game dates within the season."""
-    return seq.batter_game_order(batter_pitches(spark, data_dir)).drop("n_games")
+    return seq.batter_game_order(None, batter_game_table(spark, data_dir)).drop("n_games")
 
 
 def batter_intervals(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Roughly ten-game intervals per batter-season by date rank."""
-    return seq.batter_intervals(batter_pitches(spark, data_dir), size).drop("game_date")
+    return seq.batter_intervals(None, size, batter_game_table(spark, data_dir)).drop("game_date")
 
 
 def lineup_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pitch, the batter's inferred lineup position."""
-    return seq.lineup_positions(batter_pitches(spark, data_dir))
+    return seq.lineup_positions(batter_pitches(spark, data_dir), games=batter_game_table(spark, data_dir))
 
 
 def avg_lineup_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average inferred lineup position per batter-season."""
-    return seq.avg_lineup_position(batter_pitches(spark, data_dir))
+    return seq.avg_lineup_position(batter_pitches(spark, data_dir), games=batter_game_table(spark, data_dir))
 
 
 _PA = _in(ev.PLATE_APPEARANCE)
@@ -338,7 +338,7 @@ def batter_season_features(spark: SparkSession, data_dir: str) -> DataFrame:
     from dugout.config import run_path
 
     path = run_path(spark, "batter_season_features")
-    seq.batter_season(batter_pitches(spark, data_dir)).write.mode("overwrite").parquet(path)
+    seq.batter_season(batter_pitches(spark, data_dir), games=batter_game_table(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(
         "batter", "game_year", "plate_appearances", "ba", "bb_perc", "k_perc", "xba", "woba", "xwobacon",
         "hard_hit_rate", "run_exp", "avg_lineup_pos", "xwobacon_risp", "bb_perc_risp", "k_perc_risp",

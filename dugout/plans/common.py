@@ -6,6 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dugout.sources.tables import load_pitches, read_table
 
+
+def clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed with values cleaned but repeated rows kept.
+
+    Queries whose results ignore repeats (distinct keys, minimum dates, distinct
+    counts) read this: Spark aggregates each task's rows before the shuffle, so no
+    pitch-level rows move.
+    """
+    return load_pitches(spark, data_dir, cluster_by=None, distinct=False)
+
+
+def batter_game_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per batter and game with the game's date, from the feed with repeats kept."""
+    from dugout.operators.sequences import batter_games
+
+    return batter_games(clean_feed(spark, data_dir))
+
+
 BATTER_CLUSTER = ("batter", "game_pk")
 PITCHER_CLUSTER = ("pitcher", "game_pk")
 

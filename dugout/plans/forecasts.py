@@ -24,7 +24,7 @@ from dugout.operators.splits import hashed_split as hashed
 from dugout.operators.splits import stratified_split as stratified
 from dugout.plans import availability as avp
 from dugout.plans import pitching as pip
-from dugout.plans.common import batter_pitches, table
+from dugout.plans.common import batter_game_table, batter_pitches, table
 from dugout.sources.forecasts import read_forecast, write_forecast
 
 
@@ -68,7 +68,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full 38-column batter-season feature table."""
-    return seq.batter_season(batter_pitches(spark, data_dir))
+    return seq.batter_season(batter_pitches(spark, data_dir), games=batter_game_table(spark, data_dir))
 
 
 def model_frame(spark: SparkSession, data_dir: str, availability: DataFrame | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dugout.functions import events as ev
 from dugout.operators import pitching as pit
-from dugout.plans.common import CLEAN_PITCHES_SQL, pitcher_pitches
+from dugout.plans.common import CLEAN_PITCHES_SQL, clean_feed, pitcher_pitches
 
 
 def _in(codes) -> str:
@@ -31,7 +31,7 @@ def pitcher_season_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pitcher_stretch_ids(spark: SparkSession, data_dir: str, size: int = 9) -> DataFrame:
     """Nine-date stretches of each pitcher-season."""
-    return pit.pitcher_stretch_ids(pitcher_pitches(spark, data_dir), size)
+    return pit.pitcher_stretch_ids(clean_feed(spark, data_dir), size)
 
 
 def pitcher_stretch_lines(spark: SparkSession, data_dir: str, size: int = 9) -> DataFrame:
@@ -81,7 +81,7 @@ def team_pitching_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pitcher_rest_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of rest before each pitcher appearance within a season."""
-    return pit.pitcher_rest_days(pitcher_pitches(spark, data_dir))
+    return pit.pitcher_rest_days(clean_feed(spark, data_dir))
 
 
 _PA = _in(ev.PLATE_APPEARANCE)

@@ -27,8 +27,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_pitches(
-    spark: SparkSession, data_dir: str, cluster_by: Sequence[str] | None = ("batter", "game_pk")
+    spark: SparkSession,
+    data_dir: str,
+    cluster_by: Sequence[str] | None = ("batter", "game_pk"),
+    distinct: bool = True,
 ) -> DataFrame:
-    """The feed of ``data_dir`` with values cleaned and one row per pitch_id."""
-    raw = read_pitches(spark, table_path(data_dir, "pitches"))
-    return distinct_pitches(clean_values(raw), cluster_by)
+    """The feed of ``data_dir`` with values cleaned and, unless ``distinct`` is false, one row per pitch_id."""
+    cleaned = clean_values(read_pitches(spark, table_path(data_dir, "pitches")))
+    return distinct_pitches(cleaned, cluster_by) if distinct else cleaned
