@@ -21,24 +21,38 @@ SEASONS = (2021, 2022, 2023)
 
 
 def batter_appearances(pitches: DataFrame) -> DataFrame:
-    """One row per game, batter, season and batting team, with the game's date and teams."""
-    return (
+    """One row per game, batter, season and batting team, with the game's date and teams.
+
+    The first aggregate also keys on the two team codes, so every buffer is a
+    fixed-width value and Spark's hash aggregation combines rows in each task
+    before the shuffle; the second collapses the (normally single) team pair.
+    """
+    keys = ["game_pk", "batter", "game_year", "batting_team"]
+    first = (
         pitches.withColumn("batting_team", batting_team())
-        .groupBy("game_pk", "batter", "game_year", "batting_team")
-        .agg(
-            F.min("game_date").alias("game_date"),
-            F.min("home_team").alias("home_team"),
-            F.min("away_team").alias("away_team"),
-        )
+        .groupBy(*keys, "home_team", "away_team")
+        .agg(F.min("game_date").alias("game_date"))
+    )
+    return first.groupBy(*keys).agg(
+        F.min("game_date").alias("game_date"),
+        F.min("home_team").alias("home_team"),
+        F.min("away_team").alias("away_team"),
     )
 
 
 def games(pitches: DataFrame) -> DataFrame:
-    """One row per game: its earliest date, that row's season, and the two teams."""
-    first = F.min(F.struct("game_date", "game_year"))
-    return pitches.groupBy("game_pk").agg(
-        first["game_date"].alias("game_date"),
-        first["game_year"].alias("game_year"),
+    """One row per game: its earliest date, that row's season, and the two teams.
+
+    Built in two aggregates like ``batter_appearances``: a hash aggregate keyed on
+    the game and its team codes, then a small one per game.
+    """
+    first = pitches.groupBy("game_pk", "home_team", "away_team").agg(
+        F.min("game_date").alias("game_date"),
+        F.min_by("game_year", "game_date").alias("game_year"),
+    )
+    return first.groupBy("game_pk").agg(
+        F.min("game_date").alias("game_date"),
+        F.min_by("game_year", "game_date").alias("game_year"),
         F.min("home_team").alias("home_team"),
         F.min("away_team").alias("away_team"),
     )

@@ -91,7 +91,7 @@ def pitcher_dates(pitches: DataFrame) -> DataFrame:
         F.sum(runs_on_play()).alias("runs_sum"),
         F.sum(speed).alias("ev_sum"),
         F.count(speed).alias("ev_n"),
-        F.min_by(F.struct(F.col("sp_indicator").alias("sp")), "pitch_id")["sp"].alias("first_sp"),
+        F.min_by("sp_indicator", "pitch_id").alias("first_sp"),
         F.count_distinct("game_pk").alias("games"),
     )
 
@@ -190,9 +190,7 @@ def pitcher_game_logs(pitches: DataFrame) -> DataFrame:
         aggs["strikeouts"].alias("strikeouts"),
         aggs["walks"].alias("walks"),
         F.coalesce(F.sum(runs_on_play()), F.lit(0)).alias("runs_allowed"),
-        F.coalesce(
-            F.min_by(F.struct(F.col("sp_indicator").alias("sp")), "pitch_id")["sp"] > 0, F.lit(False)
-        ).alias("started"),
+        F.coalesce(F.min_by("sp_indicator", "pitch_id") > 0, F.lit(False)).alias("started"),
     )
 
 

@@ -22,12 +22,14 @@ def switch_hitter_sides(pitches: DataFrame) -> DataFrame:
     """Batting side per batter-season: the single side used, or S when more than one.
 
     NULL counts as a side of its own, so {L, NULL} gives S and a season with only
-    NULL sides gives NULL.
+    NULL sides gives NULL. Rows are first counted per side (a grouping key, so
+    NULL forms its own group), then the few sides of each batter-season are combined.
     """
-    out = pitches.groupBy(*SEASON_KEYS).agg(
-        (F.count_distinct("stand") + F.max(F.col("stand").isNull().cast("int"))).alias("n_sides"),
+    per_side = pitches.groupBy(*SEASON_KEYS, "stand").agg(F.count(F.lit(1)).alias("n"))
+    out = per_side.groupBy(*SEASON_KEYS).agg(
+        F.count(F.lit(1)).alias("n_sides"),
         F.min("stand").alias("only_side"),
-        F.count(F.lit(1)).alias("n_pitches"),
+        F.sum("n").alias("n_pitches"),
     )
     side = F.when(F.col("n_sides") > 1, F.lit("S")).otherwise(F.col("only_side"))
     return out.select(*SEASON_KEYS, side.alias("side"), "n_pitches")

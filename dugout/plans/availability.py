@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dugout.config import checkpoint
 from dugout.operators import availability as av
 from dugout.plans.common import CLEAN_PITCHES_SQL, batter_game_table, clean_feed, table
 from dugout.sources.people import distinct_people
@@ -66,8 +67,13 @@ def age_at_appearance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def availability_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One feature row per batter for the games-missed model."""
-    g = grid(spark, data_dir)
+    """One feature row per batter for the games-missed model.
+
+    The grid feeds three branches (missed counts and both sides of the streak
+    running total), so it is checkpointed once to the shared folder instead of
+    being rebuilt from the feed three times.
+    """
+    g = checkpoint(spark, grid(spark, data_dir))
     return av.availability_features(
         av.games_missed_by_season(g), av.absence_streaks(g), av.player_ages(people(spark, data_dir))
     )

@@ -243,3 +243,21 @@ def test_histogram_edges(spark):
     one = reports.histogram(spark.createDataFrame([(5.0,), (5.0,)], "v double"), "v", bins=30).collect()
     assert len(one) == 1 and one[0]["n"] == 2
     assert reports.sturges_bins(28) == 6
+
+
+def test_frame_helpers(spark):
+    from dugout.operators import frames
+
+    df = spark.createDataFrame(
+        [("a", 2021, 1.0, None), ("a", 2022, float("inf"), 2.0), ("b", 2023, None, 3.0)],
+        "batter string, game_year int, x double, y double",
+    )
+    assert frames.select_features(df, between=("game_year", "x")).columns == ["game_year", "x"]
+    assert frames.select_features(df, drop=["y"], rename={"x": "z"}).columns == ["batter", "game_year", "z"]
+    assert frames.filter_seasons(df, [2021, 2023]).count() == 2
+    assert frames.drop_missing(df, ["x"]).count() == 2
+    assert sorted(r["x"] for r in frames.zero_fill(df, ["x"]).collect()) == [0.0, 0.0, 1.0]
+    first = {r["batter"]: r["game_year"] for r in frames.keep_first(df, ["batter"], ["game_year"]).collect()}
+    assert first == {"a": 2021, "b": 2023}
+    aligned, missing, extra = frames.align_columns(["x", "w"], df)
+    assert missing == ["w"] and "batter" in extra and "w" in aligned.columns
