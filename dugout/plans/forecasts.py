@@ -8,6 +8,9 @@ are available there for a cluster run.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,23 @@ from dugout.plans.common import batter_game_table, batter_pitches, table
 from dugout.sources.forecasts import read_forecast, write_forecast
 
 
+_SESSION_OUTPUTS: dict[tuple[str, str, str], object] = {}
+
+
+def _upstream(spark: SparkSession, kind: str, data_dir: str, build: Callable[[], object]):
+    """The output of an upstream job for ``data_dir``, built once per Spark application.
+
+    Downstream jobs read the stored output of the job before them (the
+    plate-appearance job reads the availability forecast), so within one
+    application each upstream job runs once per data folder; its tables live in
+    the shared working folder.
+    """
+    key = (spark.sparkContext.applicationId, kind, os.path.abspath(data_dir))
+    if key not in _SESSION_OUTPUTS:
+        _SESSION_OUTPUTS[key] = build()
+    return _SESSION_OUTPUTS[key]
+
+
 def _store(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Write ``df`` under the working folder and read it back, cutting its lineage."""
     path = run_path(spark, name)
@@ -47,9 +67,14 @@ def games_missed_job(spark: SparkSession, data_dir: str, grid=None) -> avm.Games
     return result
 
 
+def availability_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored availability forecast of ``data_dir``, running the availability job if needed."""
+    return _upstream(spark, "availability", data_dir, lambda: games_missed_job(spark, data_dir)).forecast
+
+
 def forecast_games_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Availability forecast: clamped predicted games missed next season, one row per batter."""
-    return games_missed_job(spark, data_dir).forecast
+    return availability_forecast(spark, data_dir)
 
 
 def availability_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +98,17 @@ def season_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_frame(spark: SparkSession, data_dir: str, availability: DataFrame | None = None) -> DataFrame:
     """The plate-appearance model frame with every feature, stored and read back."""
-    if availability is None:
-        availability = games_missed_job(spark, data_dir).forecast
-    return _store(spark, "pa_model_frame", pam.pa_model_frame(season_feature_table(spark, data_dir), availability))
+    if availability is not None:
+        return _store(spark, "pa_model_frame", pam.pa_model_frame(season_feature_table(spark, data_dir), availability))
+    return _upstream(
+        spark,
+        "pa_model_frame",
+        data_dir,
+        lambda: _store(
+            spark, "pa_model_frame",
+            pam.pa_model_frame(season_feature_table(spark, data_dir), availability_forecast(spark, data_dir)),
+        ),
+    )
 
 
 def pa_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,16 +119,24 @@ def pa_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pooled_job(spark: SparkSession, data_dir: str):
+    """Fit the pooled model once per data folder; its predictions are stored, its round curve kept."""
+
+    def build():
+        preds, choice, model = pam.pooled_pa_model(model_frame(spark, data_dir))
+        return _store(spark, "pooled_predictions", preds), choice, model
+
+    return _upstream(spark, "pooled", data_dir, build)
+
+
 def pooled_pa_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted plate appearances of one model over all batter-seasons."""
-    preds, _, _ = pam.pooled_pa_model(model_frame(spark, data_dir))
-    return preds
+    return pooled_job(spark, data_dir)[0]
 
 
 def cv_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of held-out RMSE per boosting round of the pooled model, with the chosen round."""
-    _, choice, _ = pam.pooled_pa_model(model_frame(spark, data_dir))
-    return choice.table(spark)
+    return pooled_job(spark, data_dir)[1].table(spark)
 
 
 def pa_grid_search_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +150,12 @@ def pa_grid_search_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plate_appearances_job(spark: SparkSession, data_dir: str) -> pam.PlateAppearanceResult:
-    """Run the chained plate-appearance job; stage predictions, forecast and trials are written."""
-    availability = games_missed_job(spark, data_dir).forecast
-    frame = model_frame(spark, data_dir, availability)
+    """Run the chained plate-appearance job once per data folder; stage predictions, forecast and trials are written."""
+    return _upstream(spark, "plate_appearances", data_dir, lambda: _run_plate_appearances(spark, data_dir))
+
+
+def _run_plate_appearances(spark: SparkSession, data_dir: str) -> pam.PlateAppearanceResult:
+    frame = model_frame(spark, data_dir)
     result = pam.forecast_plate_appearances(
         frame, presets.pa_final_compact_grid(seed=pam.STAGE3_SEED), persist=lambda n, df: _store(spark, n, df)
     )
@@ -142,7 +186,16 @@ def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batters_faced_job(spark: SparkSession, data_dir: str, space=None, draws=None) -> bfm.BattersFacedResult:
-    """Run the pitcher job and persist its forecast, model, held-out metrics and trial log."""
+    """Run the pitcher job and persist its forecast, model, held-out metrics and trial log.
+
+    With the default search space the job runs once per data folder and application.
+    """
+    if space is None and draws is None:
+        return _upstream(spark, "batters_faced", data_dir, lambda: _run_batters_faced(spark, data_dir, None, None))
+    return _run_batters_faced(spark, data_dir, space, draws)
+
+
+def _run_batters_faced(spark: SparkSession, data_dir: str, space, draws) -> bfm.BattersFacedResult:
     training = training_frame(spark, data_dir)
     seasons = pip.pitcher_season_lines(spark, data_dir)
     result = bfm.forecast_batters_faced(

@@ -15,8 +15,9 @@ Exactly-once across stops and restarts:
   writes only its own ``ingest_batch`` partitions, with dynamic partition
   overwrite, so a replay replaces its own earlier output instead of adding to it;
 - the anti-join that skips known pitch_ids reads only partitions of earlier
-  batches (and only the seasons present in the batch), so a replay never
-  mistakes its own earlier output for an earlier delivery.
+  batches, only the seasons and games present in the batch, so a replay never
+  mistakes its own earlier output for an earlier delivery and a batch never
+  scans the whole table.
 
 No watermark is used: late rows are kept however late they arrive.
 """
@@ -31,14 +32,23 @@ from dugout import schemas
 from dugout.sources.pitches import PITCH_COLUMNS, clean_values, split_valid
 
 
-def _stored_ids(spark: SparkSession, table_dir: str, batch_id: int, seasons: list[int]) -> DataFrame | None:
+def _stored_ids(
+    spark: SparkSession, table_dir: str, batch_id: int, seasons: list[int], games: DataFrame
+) -> DataFrame | None:
+    """pitch_ids stored by earlier batches for the games in this batch.
+
+    Copies of a pitch share its season and game, so only those partitions and
+    games are read. The batch's game list is bounded by the micro-batch size
+    (``maxFilesPerTrigger``), which makes it safe to broadcast.
+    """
     try:
         stored = spark.read.parquet(table_dir)
     except Exception:
         return None
     if "ingest_batch" not in stored.columns:
         return None
-    return stored.where((F.col("ingest_batch") < batch_id) & F.col("game_year").isin(seasons)).select("pitch_id")
+    earlier = stored.where((F.col("ingest_batch") < batch_id) & F.col("game_year").isin(seasons))
+    return earlier.join(F.broadcast(games), "game_pk", "left_semi").select("pitch_id")
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str, quarantine_dir: str) -> None:
@@ -48,10 +58,12 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir
     valid = valid.persist()
     seasons = [r["game_year"] for r in valid.select("game_year").distinct().collect()]
     if seasons:
-        known = _stored_ids(spark, table_dir, batch_id, seasons)
+        known = _stored_ids(spark, table_dir, batch_id, seasons, valid.select("game_pk").distinct())
         fresh = valid if known is None else valid.join(known, "pitch_id", "left_anti")
         (
             fresh.withColumn("ingest_batch", F.lit(int(batch_id)))
+            .repartition("game_year", "game_pk")
+            .sortWithinPartitions("game_pk", "pitch_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("game_year", "ingest_batch")
