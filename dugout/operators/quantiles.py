@@ -5,7 +5,8 @@ distinct values with their counts and cumulative counts. Cumulative counts come
 from ``running_total`` with buckets cut at approximate quantiles (a few hundred
 cut values, passed as literals), so each window partition holds one slice of the
 distinct values. Between order statistics the
-result interpolates linearly, as R's default and DuckDB's ``quantile_cont`` do.
+result interpolates linearly between order statistics (the common "type 7" definition,
+also DuckDB's ``quantile_cont``).
 """
 
 from __future__ import annotations

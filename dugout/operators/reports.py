@@ -23,7 +23,7 @@ def _values(df: DataFrame, col: str) -> DataFrame:
 
 
 def sturges_bins(n: int) -> int:
-    """ceil(log2(n) + 1) bins, as R's default histogram uses."""
+    """ceil(log2(n) + 1) bins (Sturges' rule)."""
     return max(1, int(math.ceil(math.log2(n) + 1))) if n > 0 else 1
 
 
@@ -100,7 +100,7 @@ def compare_summaries(actual: DataFrame, actual_col: str, forecast: DataFrame, f
 
 
 def bandwidth(n: int, sd: float | None, q1: float, q3: float, first_abs: float) -> float:
-    """Silverman's rule: 0.9 min(sd, IQR / 1.34) n^-0.2, with R's fallbacks when that is 0."""
+    """Silverman's rule of thumb, 0.9 min(sd, IQR / 1.34) n^-0.2; when that is 0, sd, then |x|, then 1 stand in."""
     sd = sd if sd is not None and not math.isnan(sd) else 0.0
     lo = min(sd, (q3 - q1) / 1.34)
     if not lo:
