@@ -285,3 +285,13 @@ def late_row_corrections(pitches: DataFrame, late: Column) -> DataFrame:
     return out.where(
         (F.col("pa_on_time") != F.col("pa_all")) | (F.col("hits_on_time") != F.col("hits_all"))
     )
+
+
+def batter_side_splits(pitches: DataFrame) -> DataFrame:
+    """Batting line per batter, season and batting side (a switch hitter's two sides apart).
+
+    Rows with no recorded side form their own group.
+    """
+    keys = ("batter", "game_year", "stand")
+    lines = batting_rates(batting_counts(pitches, keys))
+    return lines.select(*keys, "games_played", "plate_appearances", "at_bats", "hits", "tb", "ba", "obp", "slg", "ops")

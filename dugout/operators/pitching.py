@@ -221,3 +221,21 @@ def pitcher_rest_days(pitches: DataFrame) -> DataFrame:
     rest = F.datediff("game_date", F.lag("game_date").over(w))
     return dates.select("pitcher", "game_year", "game_date", rest.alias("rest_days"), "games_that_day")
 
+
+
+def times_through_order(pitches: DataFrame) -> DataFrame:
+    """Per pitcher, season and meeting number (1st, 2nd, 3rd time facing a batter in a game).
+
+    Batters faced, strikeouts, walks, hits, runs and outs, the usual view of how a
+    starter fares as a lineup sees them again. Rows with no meeting number form
+    their own group.
+    """
+    aggs = pitching_count_aggs()
+    return pitches.groupBy("pitcher", "game_year", "times_faced").agg(
+        aggs["batters_faced"].alias("batters_faced"),
+        aggs["strikeouts"].alias("strikeouts"),
+        aggs["walks"].alias("walks"),
+        aggs["hits_allowed"].alias("hits_allowed"),
+        F.coalesce(F.sum(runs_on_play()), F.lit(0)).alias("runs_allowed"),
+        aggs["outs_recorded"].alias("outs_recorded"),
+    )

@@ -354,3 +354,17 @@ SELECT l.batter, l.game_year, l.plate_appearances, l.ba, l.bb_perc, l.k_perc, c.
 FROM l JOIN c USING (batter, game_year) JOIN h USING (batter, game_year)
   JOIN a USING (batter, game_year) JOIN r USING (batter, game_year)
 """
+
+
+def batter_side_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batting line per batter, season and batting side."""
+    return bat.batter_side_splits(batter_pitches(spark, data_dir))
+
+
+# Batting line per batter, season and side.
+BATTER_SIDE_SPLITS_SQL = f"""
+WITH {CLEAN_PITCHES_SQL},
+c AS (SELECT batter, game_year, stand, {_COUNTS_SQL} FROM p GROUP BY ALL),
+r AS (SELECT *, {_RATES_SQL} FROM c)
+SELECT batter, game_year, stand, games_played, plate_appearances, at_bats, hits, tb, ba, obp, slg, ops FROM r
+"""

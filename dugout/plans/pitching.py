@@ -220,3 +220,24 @@ lab AS (
   FROM sy)
 SELECT * FROM lab WHERE next_batters_faced IS NOT NULL
 """
+
+
+def pitcher_times_through_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pitching totals per pitcher, season and time through the order."""
+    return pit.times_through_order(pitcher_pitches(spark, data_dir))
+
+
+# Pitching totals per pitcher, season and meeting number.
+PITCHER_TIMES_THROUGH_ORDER_SQL = f"""
+WITH {CLEAN_PITCHES_SQL}
+SELECT pitcher, game_year, times_faced,
+  count(*) FILTER (WHERE events IN {_PA}) AS batters_faced,
+  count(*) FILTER (WHERE events = 'strikeout') AS strikeouts,
+  count(*) FILTER (WHERE events = 'walk') AS walks,
+  count(*) FILTER (WHERE events IN {_HIT}) AS hits_allowed,
+  coalesce(sum(CASE WHEN inning_topbot = 'Top' THEN post_away_score - away_score
+                    WHEN inning_topbot = 'Bot' THEN post_home_score - home_score END), 0) AS runs_allowed,
+  count(*) FILTER (WHERE events IN {_OUT1}) + 2 * count(*) FILTER (WHERE events IN {_OUT2})
+    + 3 * count(*) FILTER (WHERE events = 'triple_play') AS outs_recorded
+FROM p GROUP BY ALL
+"""
