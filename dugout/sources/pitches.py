@@ -5,6 +5,7 @@ string instead of NULL on a few non-final pitches and carries NaN exit speeds.
 ``clean_values`` fixes the values, ``distinct_pitches`` keeps one row per
 ``pitch_id`` and ``ingest_pitches`` writes the clean table partitioned by season,
 with rows that fail validation routed to a quarantine table with a reason.
+``split_valid`` gives the same split as two DataFrames for jobs that keep both.
 """
 
 from __future__ import annotations
@@ -94,27 +95,43 @@ def split_valid(pitches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_pitches(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
-    """Write the clean pitch table partitioned by ``game_year`` and a quarantine table.
-
-    The clean table goes to ``{out_dir}/pitches`` and rejected rows to
-    ``{out_dir}/quarantine``. Both are overwritten, so a rerun on the same input,
-    or on the input with rows repeated or reordered, leaves the same tables.
-    Copies are dropped by a shuffle on ``pitch_id``, whose values are spread evenly.
-    Returns the clean table read back.
+    """Write the clean pitch table and the quarantine table in one pass; return the clean table.
+
+    Rows land under ``{out_dir}/feed`` partitioned by ``status`` (``clean`` or
+    ``quarantine``) and ``game_year``; quarantined rows carry a ``reason``. The
+    folder is overwritten, so a rerun on the same input, or on the input with rows
+    repeated or reordered, leaves the same tables. Copies share every column, so
+    one hash partitioning on (game_year, game_pk) both drops them and lays the rows
+    out for the write: the feed is shuffled once, read once, and a game (bounded in
+    size) never spans tasks.
     """
-    cleaned = distinct_pitches(clean_values(raw.select(*PITCH_COLUMNS)))
-    valid, rejected = split_valid(cleaned)
+    cleaned = distinct_pitches(clean_values(raw.select(*PITCH_COLUMNS)), ("game_year", "game_pk"))
+    reason = quarantine_reason()
+    tagged = cleaned.withColumn("reason", reason).withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
     (
-        valid.repartition("game_year", "game_pk")
-        .sortWithinPartitions("game_year", "game_pk", "pitch_id")
+        tagged.sortWithinPartitions("status", "game_year", "game_pk", "pitch_id")
         .write.mode("overwrite")
-        .partitionBy("game_year")
-        .parquet(f"{out_dir}/pitches")
+        .partitionBy("status", "game_year")
+        .parquet(f"{out_dir}/feed")
     )
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return read_clean_pitches(spark, f"{out_dir}/pitches")
+    return read_clean_pitches(spark, clean_path(out_dir))
+
+
+def clean_path(out_dir: str) -> str:
+    """Folder of the clean table written by ``ingest_pitches``."""
+    return f"{out_dir}/feed/status=clean"
+
+
+def quarantine_path(out_dir: str) -> str:
+    """Folder of the quarantined rows written by ``ingest_pitches`` (absent when none were rejected)."""
+    return f"{out_dir}/feed/status=quarantine"
 
 
 def read_clean_pitches(spark: SparkSession, path: str) -> DataFrame:
-    """Read a clean pitch table written by ``ingest_pitches``, columns in declared order."""
+    """Read a clean pitch table written by ``ingest_pitches``, columns in declared order.
+
+    A filter on ``game_year`` prunes whole season folders.
+    """
     return spark.read.schema(schemas.PITCHES).parquet(path).select(*PITCH_COLUMNS)

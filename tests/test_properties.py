@@ -60,7 +60,7 @@ def test_quarantine_rules(spark, tmp_path):
     assert sorted(r["pitch_id"] for r in clean.collect()) == [1, 5]
     r5 = clean.where("pitch_id = 5").first()
     assert r5["events"] is None and r5["launch_speed"] is None
-    q = spark.read.parquet(str(tmp_path / "q" / "quarantine"))
+    q = spark.read.parquet(src.quarantine_path(str(tmp_path / "q")))
     assert sorted(r["pitch_id"] for r in q.collect()) == [2, 3, 4]
     assert q.where("reason IS NULL").count() == 0
 
