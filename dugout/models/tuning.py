@@ -275,7 +275,7 @@ def mean_baseline_rmse(data: DataFrame, label: str) -> float:
     per_fold = data.groupBy("fold").agg(F.sum(label).alias("s"), F.count(F.lit(1)).alias("c"))
     total = per_fold.agg(F.sum("s").alias("s"), F.sum("c").alias("c")).first()
     means = per_fold.select(
-        "fold", ((F.lit(total["s"]) - F.col("s")) / (F.lit(total["c"]) - F.col("c"))).alias("train_mean")
+        "fold", F.try_divide(F.lit(total["s"]) - F.col("s"), (F.lit(total["c"]) - F.col("c")).cast("double")).alias("train_mean")
     ).where(F.lit(total["c"]) - F.col("c") > 0)
     err = data.join(means, "fold").groupBy("fold").agg(
         F.sqrt(F.avg((F.col(label) - F.col("train_mean")) ** 2)).alias("rmse")

@@ -117,7 +117,7 @@ def lineup_positions(pitches: DataFrame, size: int = 10, cap: int = 10, games: D
 
 def avg_lineup_aggs() -> dict:
     """Mean of non-NULL lineup positions, rounded to 2 decimals with ties to even."""
-    mean100 = F.lit(100.0) * F.sum("lineup_pos") / F.count("lineup_pos")
+    mean100 = F.try_divide(F.lit(100.0) * F.sum("lineup_pos"), F.count("lineup_pos").cast("double"))
     return {"avg_lineup_pos": F.bround(mean100, 0) / F.lit(100.0)}
 
 
