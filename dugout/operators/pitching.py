@@ -239,3 +239,45 @@ def times_through_order(pitches: DataFrame) -> DataFrame:
         F.coalesce(F.sum(runs_on_play()), F.lit(0)).alias("runs_allowed"),
         aggs["outs_recorded"].alias("outs_recorded"),
     )
+
+
+def labelled_periods(pitches: DataFrame, size: int = 9, season_weight: float = 5.0) -> DataFrame:
+    """Both grains, labelled with the next period's batters faced, from one pass over the pitches.
+
+    Stretch and season lines come from one grouping-sets aggregate over the
+    pitcher-date table, and one window labels both grains: stretch rows by the next
+    stretch of the pitcher-season, season rows by the pitcher's next season on
+    record. Unlabelled rows are dropped; ``sample_weight`` is ``season_weight`` for
+    season rows and 1 for stretch rows. Same rows and columns as
+    ``pitcher_training_set(next_period_labels(...))``.
+    """
+    dated = with_stretch_ids(pitcher_dates(pitches), size)
+    rolled = dated.groupingSets(
+        [["pitcher", "game_year", "stretch_id"], ["pitcher", "game_year"]], "pitcher", "game_year", "stretch_id"
+    ).agg(
+        F.count(F.lit(1)).alias("games_played"),
+        *[F.sum(c).alias(c) for c in ADDITIVE],
+        F.coalesce(F.sum("runs_sum"), F.lit(0)).alias("runs_allowed"),
+        F.try_divide(F.sum("ev_sum"), F.sum("ev_n").cast("double")).alias("avg_ev"),
+        F.count_if(F.coalesce(F.col("first_sp") > 0, F.lit(False))).alias("starts_in_stretch"),
+        F.grouping_id().alias("_gid"),
+    )
+    season = F.col("_gid") != 0
+    rolled = rolled.withColumns(
+        {
+            "is_season_level": season,
+            "stretch_id": F.when(season, F.lit(1)).otherwise(F.col("stretch_id")).cast("int"),
+            "innings_pitched": F.col("outs_recorded") / F.lit(3.0),
+        }
+    ).withColumns(pitching_rate_columns())
+    w = Window.partitionBy(
+        "pitcher", "is_season_level", F.when(~F.col("is_season_level"), F.col("game_year"))
+    ).orderBy(F.when(F.col("is_season_level"), F.col("game_year")).otherwise(F.col("stretch_id")))
+    labelled = rolled.withColumn("next_batters_faced", F.lead("batters_faced").over(w)).where(
+        F.col("next_batters_faced").isNotNull()
+    )
+    weight = F.when(F.col("is_season_level"), F.lit(float(season_weight))).otherwise(F.lit(1.0))
+    return labelled.withColumn("sample_weight", weight).select(
+        "pitcher", "game_year", "stretch_id", "is_season_level", "sample_weight",
+        *LINE_MEASURES, "starts_in_stretch", "next_batters_faced",
+    )

@@ -39,22 +39,16 @@ def pitcher_stretch_lines(spark: SparkSession, data_dir: str, size: int = 9) ->
     return pit.stretch_lines_from_dates(pitcher_dates(spark, data_dir), size)
 
 
-def labelled_periods(spark: SparkSession, data_dir: str, size: int = 9) -> DataFrame:
-    """Both grains with every line column and the next period's batters faced."""
-    dates = pitcher_dates(spark, data_dir)
-    return pit.next_period_labels(pit.stretch_lines_from_dates(dates, size), pit.season_lines_from_dates(dates))
-
-
 def next_period_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pitcher period with batters faced in the following period."""
-    return labelled_periods(spark, data_dir).select(
+    return training_table(spark, data_dir).select(
         "pitcher", "game_year", "stretch_id", "is_season_level", "batters_faced", "next_batters_faced"
     )
 
 
-def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full weighted training table of the batters-faced model."""
-    return pit.pitcher_training_set(labelled_periods(spark, data_dir))
+def training_table(spark: SparkSession, data_dir: str, size: int = 9) -> DataFrame:
+    """The full weighted training table of the batters-faced model, from one pass over the feed."""
+    return pit.labelled_periods(pitcher_pitches(spark, data_dir), size)
 
 
 def pitcher_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -261,3 +261,18 @@ def test_frame_helpers(spark):
     assert first == {"a": 2021, "b": 2023}
     aligned, missing, extra = frames.align_columns(["x", "w"], df)
     assert missing == ["w"] and "batter" in extra and "w" in aligned.columns
+
+
+def test_one_pass_labels_equal_two_grain_union(spark, sf0001):
+    from dugout.plans.common import pitcher_pitches
+
+    pitches = pitcher_pitches(spark, sf0001)
+    one = pit.labelled_periods(pitches)
+    two = pit.pitcher_training_set(pit.next_period_labels(pit.pitcher_stretch_lines(pitches), pit.pitcher_season_lines(pitches)))
+    key = ["pitcher", "game_year", "stretch_id", "is_season_level"]
+    a = {tuple(r[k] for k in key): tuple(r) for r in one.collect()}
+    b = {tuple(r[k] for k in key): tuple(r) for r in two.collect()}
+    assert a.keys() == b.keys() and len(a) > 0
+    for k in a:
+        for x, y in zip(a[k], b[k]):
+            assert x == y or (isinstance(x, float) and y is not None and math.isclose(x, y, rel_tol=1e-12))
