@@ -154,3 +154,20 @@ def test_replayed_batch_does_not_double(spark, sf0001, tmp_path):
     clean = read_clean_table(spark, table)
     assert clean.count() == clean.select("pitch_id").distinct().count() == raw.select("pitch_id").distinct().count()
     assert os.path.isdir(table)
+
+
+def test_csv_feed_binds_columns_by_name(spark, sf0001, tmp_path):
+    raw = src.read_pitches(spark, table_path(sf0001, "pitches")).limit(300)
+    cols = list(reversed(raw.columns))
+    path = str(tmp_path / "csv")
+    raw.select(*cols).withColumn("events", F.coalesce("events", F.lit("NA"))).write.option("header", True).csv(path)
+    back = src.read_pitches(spark, path, fmt="csv")
+    assert back.columns == list(src.PITCH_COLUMNS)
+    a = {r["pitch_id"]: (r["batter"], r["game_date"], r["launch_speed"]) for r in raw.collect()}
+    b = {r["pitch_id"]: (r["batter"], r["game_date"], r["launch_speed"]) for r in back.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        x, y = a[k], b[k]
+        assert x[:2] == y[:2]
+        assert (x[2] is None and y[2] is None) or (x[2] is not None and math.isclose(x[2], y[2]))
+    assert back.where("events = 'NA'").count() == 0
