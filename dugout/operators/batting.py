@@ -48,6 +48,25 @@ RISP_COLUMNS = (
     "k_perc_risp",
 )
 
+# Feed columns each operator reads, besides pitch_id, batter and game_pk.
+LINE_INPUTS = ("game_year", "events")
+CONTACT_INPUTS = (
+    "game_year",
+    "launch_speed",
+    "launch_angle",
+    "estimated_ba_using_speedangle",
+    "woba_value",
+    "estimated_woba_using_speedangle",
+    "delta_run_exp",
+)
+HARD_HIT_INPUTS = ("game_year", "events", "launch_speed", "description")
+RISP_INPUTS = ("game_year", "events", "on_2b", "on_3b", "estimated_woba_using_speedangle")
+ORDER_SPOT_INPUTS = ("game_year", "at_bat_number")
+GAME_LOG_INPUTS = ("game_date", "game_year", "events")
+TEAM_INPUTS = ("game_year", "events", "inning_topbot", "home_team", "away_team")
+LATE_INPUTS = ("game_date", "game_year", "events", "loaded_at")
+SIDE_INPUTS = ("game_year", "events", "stand")
+
 
 def batting_count_aggs() -> dict[str, Column]:
     """Aggregates of a batting line: games, plate appearances, at-bats and outcome counts."""

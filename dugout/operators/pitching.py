@@ -39,6 +39,22 @@ LINE_MEASURES = (
 
 ADDITIVE = ("outs_recorded", "strikeouts", "walks", "hits_allowed", "HR", "hit_batters", "batters_faced")
 
+# Feed columns each operator reads, besides pitch_id, pitcher and game_pk.
+LINE_INPUTS = (
+    "game_date",
+    "game_year",
+    "events",
+    "inning_topbot",
+    "home_score",
+    "away_score",
+    "post_home_score",
+    "post_away_score",
+    "launch_speed",
+    "sp_indicator",
+)
+TEAM_INPUTS = (*LINE_INPUTS, "home_team", "away_team")
+TIMES_FACED_INPUTS = (*LINE_INPUTS, "times_faced")
+
 
 def outs_recorded() -> Column:
     """Aggregate: outs weighted 1, 2 or 3 by the play's code."""

@@ -17,6 +17,10 @@ from dugout.operators import batting as bat
 
 SEASON_KEYS = ("batter", "game_year")
 
+# Feed columns each operator reads, besides pitch_id, batter and game_pk.
+STAND_INPUTS = ("game_year", "stand")
+LINEUP_INPUTS = ("game_year", "inning_topbot", "times_faced", "pitcher_at_bat_number", "pitch_number_appearance")
+
 
 def switch_hitter_sides(pitches: DataFrame) -> DataFrame:
     """Batting side per batter-season: the single side used, or S when more than one.
@@ -161,3 +165,16 @@ def batter_season(
     out = out.withColumn("hard_hit_rate", bat.hard_hit_rate())
     out = out.withColumns(bat.risp_rate_columns())
     return out.select(*BATTER_SEASON_COLUMNS)
+
+
+def _union(*groups):
+    seen: dict[str, None] = {}
+    for g in groups:
+        for c in g:
+            seen.setdefault(c, None)
+    return tuple(seen)
+
+
+BATTER_SEASON_INPUTS = _union(
+    bat.LINE_INPUTS, bat.CONTACT_INPUTS, bat.HARD_HIT_INPUTS, bat.RISP_INPUTS, LINEUP_INPUTS
+)

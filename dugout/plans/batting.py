@@ -24,42 +24,42 @@ def _in(codes) -> str:
 
 def batter_season_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season batting line per batter: counts and rate stats."""
-    return bat.batter_season_lines(batter_pitches(spark, data_dir))
+    return bat.batter_season_lines(batter_pitches(spark, data_dir, bat.LINE_INPUTS))
 
 
 def contact_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season means of contact and outcome measures per batter."""
-    return bat.contact_quality(batter_pitches(spark, data_dir))
+    return bat.contact_quality(batter_pitches(spark, data_dir, bat.CONTACT_INPUTS))
 
 
 def hard_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hard-hit balls, batted-ball events and their ratio per batter-season."""
-    return bat.hard_hit_rates(batter_pitches(spark, data_dir))
+    return bat.hard_hit_rates(batter_pitches(spark, data_dir, bat.HARD_HIT_INPUTS))
 
 
 def risp_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batting measures with runners in scoring position per batter-season."""
-    return bat.risp_splits(batter_pitches(spark, data_dir))
+    return bat.risp_splits(batter_pitches(spark, data_dir, bat.RISP_INPUTS))
 
 
 def batting_order_spot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average batting-order spot per batter-season, from at_bat_number."""
-    return bat.batting_order_spot(batter_pitches(spark, data_dir))
+    return bat.batting_order_spot(batter_pitches(spark, data_dir, bat.ORDER_SPOT_INPUTS))
 
 
 def batter_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batter and game: plate appearances, at-bats, hits, total bases, walks, strikeouts."""
-    return bat.batter_game_logs(batter_pitches(spark, data_dir))
+    return bat.batter_game_logs(batter_pitches(spark, data_dir, bat.GAME_LOG_INPUTS))
 
 
 def batter_team_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batting line per batter, season and batting team."""
-    return bat.batter_team_splits(batter_pitches(spark, data_dir))
+    return bat.batter_team_splits(batter_pitches(spark, data_dir, bat.TEAM_INPUTS))
 
 
 def team_season_batting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season batting totals and rates per batting team."""
-    return bat.team_season_batting(batter_pitches(spark, data_dir))
+    return bat.team_season_batting(batter_pitches(spark, data_dir, bat.TEAM_INPUTS))
 
 
 def season_over_season_batting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def top_hitters(spark: SparkSession, data_dir: str, k: int = 10, min_pa: int = 1
 
 def late_row_corrections(spark: SparkSession, data_dir: str, days: int = 2) -> DataFrame:
     """Batter-seasons whose plate appearances or hits change once late rows count."""
-    return bat.late_row_corrections(batter_pitches(spark, data_dir), late_arrival(days))
+    return bat.late_row_corrections(batter_pitches(spark, data_dir, bat.LATE_INPUTS), late_arrival(days))
 
 
 def lookup_player_seasons(spark: SparkSession, data_dir: str, batters=None) -> DataFrame:
@@ -93,7 +93,7 @@ def lookup_player_seasons(spark: SparkSession, data_dir: str, batters=None) -> D
 
 def switch_hitter_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batter-season's batting side, S for more than one."""
-    return seq.switch_hitter_sides(batter_pitches(spark, data_dir))
+    return seq.switch_hitter_sides(batter_pitches(spark, data_dir, seq.STAND_INPUTS))
 
 
 def batter_game_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,12 +108,12 @@ def batter_intervals(spark: SparkSession, data_dir: str, size: int = 10) -> Data
 
 def lineup_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pitch, the batter's inferred lineup position."""
-    return seq.lineup_positions(batter_pitches(spark, data_dir), games=batter_game_table(spark, data_dir))
+    return seq.lineup_positions(batter_pitches(spark, data_dir, seq.LINEUP_INPUTS), games=batter_game_table(spark, data_dir))
 
 
 def avg_lineup_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average inferred lineup position per batter-season."""
-    return seq.avg_lineup_position(batter_pitches(spark, data_dir), games=batter_game_table(spark, data_dir))
+    return seq.avg_lineup_position(batter_pitches(spark, data_dir, seq.LINEUP_INPUTS), games=batter_game_table(spark, data_dir))
 
 
 _PA = _in(ev.PLATE_APPEARANCE)
@@ -338,7 +338,7 @@ def batter_season_features(spark: SparkSession, data_dir: str) -> DataFrame:
     from dugout.config import run_path
 
     path = run_path(spark, "batter_season_features")
-    seq.batter_season(batter_pitches(spark, data_dir), games=batter_game_table(spark, data_dir)).write.mode("overwrite").parquet(path)
+    seq.batter_season(batter_pitches(spark, data_dir, seq.BATTER_SEASON_INPUTS), games=batter_game_table(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(
         "batter", "game_year", "plate_appearances", "ba", "bb_perc", "k_perc", "xba", "woba", "xwobacon",
         "hard_hit_rate", "run_exp", "avg_lineup_pos", "xwobacon_risp", "bb_perc_risp", "k_perc_risp",
@@ -358,7 +358,7 @@ FROM l JOIN c USING (batter, game_year) JOIN h USING (batter, game_year)
 
 def batter_side_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batting line per batter, season and batting side."""
-    return bat.batter_side_splits(batter_pitches(spark, data_dir))
+    return bat.batter_side_splits(batter_pitches(spark, data_dir, bat.SIDE_INPUTS))
 
 
 # Batting line per batter, season and side.

@@ -28,19 +28,26 @@ BATTER_CLUSTER = ("batter", "game_pk")
 PITCHER_CLUSTER = ("pitcher", "game_pk")
 
 
-def batter_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, distinct pitches hash-partitioned by batter and game."""
-    return load_pitches(spark, data_dir, BATTER_CLUSTER)
+def _with_keys(columns, keys):
+    if columns is None:
+        return None
+    out = ["pitch_id", *keys]
+    return out + [c for c in columns if c not in out]
 
 
-def pitcher_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, distinct pitches hash-partitioned by pitcher and game."""
-    return load_pitches(spark, data_dir, PITCHER_CLUSTER)
+def batter_pitches(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """Clean, distinct pitches hash-partitioned by batter and game, limited to ``columns`` if given."""
+    return load_pitches(spark, data_dir, BATTER_CLUSTER, columns=_with_keys(columns, BATTER_CLUSTER))
 
 
-def game_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, distinct pitches hash-partitioned by game."""
-    return load_pitches(spark, data_dir, ("game_pk",))
+def pitcher_pitches(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """Clean, distinct pitches hash-partitioned by pitcher and game, limited to ``columns`` if given."""
+    return load_pitches(spark, data_dir, PITCHER_CLUSTER, columns=_with_keys(columns, PITCHER_CLUSTER))
+
+
+def game_pitches(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """Clean, distinct pitches hash-partitioned by game, limited to ``columns`` if given."""
+    return load_pitches(spark, data_dir, ("game_pk",), columns=_with_keys(columns, ("game_pk",)))
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -29,7 +29,7 @@ def observed_next_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct outcome codes with how often and in how many seasons each occurs."""
-    return feed.event_vocabulary(game_pitches(spark, data_dir))
+    return feed.event_vocabulary(game_pitches(spark, data_dir, ("game_year", "events")))
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def launch_speed_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate exit-speed percentiles per season."""
-    return feed.launch_speed_quantiles_approx(game_pitches(spark, data_dir))
+    return feed.launch_speed_quantiles_approx(game_pitches(spark, data_dir, ("game_year", "launch_speed")))
 
 
 def approx_batters_per_team(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,7 +93,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full 38-column batter-season feature table."""
-    return seq.batter_season(batter_pitches(spark, data_dir), games=batter_game_table(spark, data_dir))
+    return seq.batter_season(batter_pitches(spark, data_dir, seq.BATTER_SEASON_INPUTS), games=batter_game_table(spark, data_dir))
 
 
 def model_frame(spark: SparkSession, data_dir: str, availability: DataFrame | None = None) -> DataFrame:

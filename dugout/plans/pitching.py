@@ -21,7 +21,7 @@ def _in(codes) -> str:
 
 
 def pitcher_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pit.pitcher_dates(pitcher_pitches(spark, data_dir))
+    return pit.pitcher_dates(pitcher_pitches(spark, data_dir, pit.LINE_INPUTS))
 
 
 def pitcher_season_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def next_period_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_table(spark: SparkSession, data_dir: str, size: int = 9) -> DataFrame:
     """The full weighted training table of the batters-faced model, from one pass over the feed."""
-    return pit.labelled_periods(pitcher_pitches(spark, data_dir), size)
+    return pit.labelled_periods(pitcher_pitches(spark, data_dir, pit.LINE_INPUTS), size)
 
 
 def pitcher_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +65,12 @@ def pitcher_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pitcher_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pitcher and game totals and whether the pitcher started."""
-    return pit.pitcher_game_logs(pitcher_pitches(spark, data_dir))
+    return pit.pitcher_game_logs(pitcher_pitches(spark, data_dir, pit.LINE_INPUTS))
 
 
 def team_pitching_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season pitching totals per fielding team."""
-    return pit.team_pitching_season(pitcher_pitches(spark, data_dir))
+    return pit.team_pitching_season(pitcher_pitches(spark, data_dir, pit.TEAM_INPUTS))
 
 
 def pitcher_rest_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +218,7 @@ SELECT * FROM lab WHERE next_batters_faced IS NOT NULL
 
 def pitcher_times_through_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pitching totals per pitcher, season and time through the order."""
-    return pit.times_through_order(pitcher_pitches(spark, data_dir))
+    return pit.times_through_order(pitcher_pitches(spark, data_dir, pit.TIMES_FACED_INPUTS))
 
 
 # Pitching totals per pitcher, season and meeting number.

@@ -53,7 +53,9 @@ def clean_values(pitches: DataFrame) -> DataFrame:
     )
 
 
-def distinct_pitches(pitches: DataFrame, cluster_by: Sequence[str] | None = None) -> DataFrame:
+def distinct_pitches(
+    pitches: DataFrame, cluster_by: Sequence[str] | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
     """One row per ``pitch_id``; repeated deliveries are identical copies and count once.
 
     With ``cluster_by`` (for example ``("batter", "game_pk")``) the rows are first
@@ -61,7 +63,18 @@ def distinct_pitches(pitches: DataFrame, cluster_by: Sequence[str] | None = None
     copies are dropped within each partition. Later joins, windows and aggregates
     keyed on a superset of ``cluster_by`` then need no second shuffle of pitch-level
     rows. Keys of one game are bounded in size, so no partition grows with a hot id.
+
+    With ``columns`` (which must include ``pitch_id`` and the cluster columns) only
+    those columns are kept, and copies are dropped with a hash aggregate keyed on
+    all of them: identical copies agree on every column, so this keeps one row per
+    pitch while reading and shuffling only what the caller uses. Without it, copies
+    are dropped by key and every column is carried along (pruned later by Spark).
     """
+    if columns:
+        pitches = pitches.select(*columns)
+        if cluster_by:
+            pitches = pitches.repartition(*cluster_by)
+        return pitches.distinct()
     if not cluster_by:
         return pitches.dropDuplicates(["pitch_id"])
     keys = list(cluster_by)

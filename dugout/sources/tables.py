@@ -31,7 +31,11 @@ def load_pitches(
     data_dir: str,
     cluster_by: Sequence[str] | None = ("batter", "game_pk"),
     distinct: bool = True,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The feed of ``data_dir`` with values cleaned and, unless ``distinct`` is false, one row per pitch_id."""
+    """The feed of ``data_dir`` with values cleaned and, unless ``distinct`` is false, one row per pitch_id.
+
+    ``columns`` limits the result to the columns a query uses (see ``distinct_pitches``).
+    """
     cleaned = clean_values(read_pitches(spark, table_path(data_dir, "pitches")))
-    return distinct_pitches(cleaned, cluster_by) if distinct else cleaned
+    return distinct_pitches(cleaned, cluster_by, columns) if distinct else cleaned
