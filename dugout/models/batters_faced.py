@@ -79,6 +79,9 @@ def forecast_batters_faced(
 ) -> BattersFacedResult:
     """Split, search, evaluate, calibrate and forecast next-season batters faced per pitcher.
 
+    The metrics row holds the held-out MAE and RMSE on the original scale, the RMSE
+    of predicting the training mean, and the tail error and calibration factor.
+
     Missing measures are zero-filled with a missing flag per feature, in training
     and in scoring alike, so one rule holds for both.
     """
@@ -95,8 +98,13 @@ def forecast_batters_faced(
     tail = tail_percent_error(pairs, threshold)
     tail_row = tail.first()
     factor = calibration_factor(tail_row["pct"])
+    train_mean = train.agg(F.avg(F.col(LABEL).cast("double"))).first()[0]
+    baseline = test.agg(
+        F.sqrt(F.avg((F.col(LABEL).cast("double") - F.lit(train_mean)) ** 2)).alias("mean_rmse")
+    ).first()["mean_rmse"]
     metrics = errors.select(
         "n", "mae", "rmse",
+        F.lit(baseline).cast("double").alias("mean_baseline_rmse"),
         F.lit(tail_row["n_tail"]).cast("long").alias("n_tail"),
         F.lit(tail_row["pct"]).cast("double").alias("tail_pct"),
         F.lit(factor).alias("factor"),
