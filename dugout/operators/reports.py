@@ -48,8 +48,16 @@ def histogram(df: DataFrame, col: str, bins: int | None = 30, count_name: str =
         binned = values.withColumn("bin", F.lit(1))
     else:
         width = (hi - lo) / k
-        b = F.floor((F.col("v") - F.lit(lo)) / F.lit(width)) + 1
-        binned = values.withColumn("bin", F.least(b, F.lit(k)).cast("int"))
+        guess = F.least(F.greatest(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)) + 1, F.lit(1)), F.lit(k))
+        # Settle rounding at the edges so every value lies in [lo, hi) of its bin as reported.
+        lower = F.lit(lo) + (guess - 1) * F.lit(width)
+        upper = F.lit(lo) + guess * F.lit(width)
+        fixed = (
+            F.when((F.col("v") < lower) & (guess > 1), guess - 1)
+            .when((F.col("v") >= upper) & (guess < k), guess + 1)
+            .otherwise(guess)
+        )
+        binned = values.withColumn("bin", fixed.cast("int"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias(count_name))
     grid = spark.range(1, k + 1).select(F.col("id").cast("int").alias("bin"))
     if width == 0.0:

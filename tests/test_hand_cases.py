@@ -276,3 +276,20 @@ def test_one_pass_labels_equal_two_grain_union(spark, sf0001):
     for k in a:
         for x, y in zip(a[k], b[k]):
             assert x == y or (isinstance(x, float) and y is not None and math.isclose(x, y, rel_tol=1e-12))
+
+
+def test_histogram_bins_agree_with_reported_edges(spark):
+    vals = [0.1 * i for i in range(0, 101)] + [0.3, 0.7, 2.9999999999999996]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    h = reports.histogram(df, "v", bins=10).orderBy("bin").collect()
+    assert sum(r["n"] for r in h) == len(vals)
+    for v in vals:
+        inside = [r["bin"] for r in h if (r["lo"] <= v < r["hi"]) or (r["bin"] == 10 and v == r["hi"])]
+        assert len(inside) >= 1
+    expected = {}
+    for v in vals:
+        for r in h:
+            if r["lo"] <= v < r["hi"] or (r["bin"] == 10 and v >= r["lo"]):
+                expected[r["bin"]] = expected.get(r["bin"], 0) + 1
+                break
+    assert {r["bin"]: r["n"] for r in h if r["n"]} == expected

@@ -148,6 +148,7 @@ def test_stream_restart_and_redelivery(spark, sf0001, tmp_path):
 def test_replayed_batch_does_not_double(spark, sf0001, tmp_path):
     raw = src.read_pitches(spark, table_path(sf0001, "pitches")).limit(200)
     table, quar = str(tmp_path / "t"), str(tmp_path / "q")
+    upsert_batch(spark, raw.limit(40), 0, table, quar)
     upsert_batch(spark, raw, 0, table, quar)
     upsert_batch(spark, raw, 0, table, quar)
     upsert_batch(spark, raw, 1, table, quar)
