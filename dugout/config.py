@@ -66,5 +66,8 @@ def run_path(spark: SparkSession, name: str) -> str:
 
 def checkpoint(spark: SparkSession, df):
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
-    work_dir(spark)
+    folder = work_dir(spark)
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{folder}/checkpoints")
     return df.checkpoint(eager=True)

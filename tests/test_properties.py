@@ -172,3 +172,13 @@ def test_csv_feed_binds_columns_by_name(spark, sf0001, tmp_path):
         assert x[:2] == y[:2]
         assert (x[2] is None and y[2] is None) or (x[2] is not None and math.isclose(x[2], y[2]))
     assert back.where("events = 'NA'").count() == 0
+
+
+def test_work_dir_is_stable_and_run_paths_are_fresh(spark):
+    from dugout import config
+
+    base = config.work_dir(spark)
+    assert config.work_dir(spark) == base
+    a, b = config.run_path(spark, "x"), config.run_path(spark, "x")
+    assert a != b and a.startswith(base + "/x-") and b.startswith(base + "/x-")
+    assert spark.sparkContext.getCheckpointDir()
