@@ -78,17 +78,19 @@ def late_row_corrections(spark: SparkSession, data_dir: str, days: int = 2) -> D
 
 
 def lookup_player_seasons(spark: SparkSession, data_dir: str, batters=None) -> DataFrame:
-    """Season lines of the given batters. Without a list, the batters of the first
-    season's three largest plate-appearance totals are looked up."""
+    """Season lines of the given batters, ids matched exactly.
+
+    Without a list, the batters behind the three largest single-season
+    plate-appearance totals are looked up; that short id list stays a Spark
+    DataFrame and filters the lines through a semi-join.
+    """
     lines = batter_season_lines(spark, data_dir)
     if batters is None:
-        batters = [
-            r["batter"]
-            for r in lines.orderBy(F.desc("plate_appearances"), "batter").select("batter").limit(3).collect()
-        ]
-    return bat.lookup_player_seasons(lines, batters).select(
-        "batter", "game_year", "plate_appearances", "at_bats", "hits", "ops"
-    )
+        ids = lines.orderBy(F.desc("plate_appearances"), "batter").limit(3).select("batter")
+        found = lines.join(ids, "batter", "left_semi")
+    else:
+        found = bat.lookup_player_seasons(lines, batters)
+    return found.select("batter", "game_year", "plate_appearances", "at_bats", "hits", "ops")
 
 
 def switch_hitter_sides(spark: SparkSession, data_dir: str) -> DataFrame:
