@@ -370,3 +370,10 @@ c AS (SELECT batter, game_year, stand, {_COUNTS_SQL} FROM p GROUP BY ALL),
 r AS (SELECT *, {_RATES_SQL} FROM c)
 SELECT batter, game_year, stand, games_played, plate_appearances, at_bats, hits, tb, ba, obp, slg, ops FROM r
 """
+
+# Season lines of the batters behind the three largest single-season plate-appearance totals.
+LOOKUP_PLAYER_SEASONS_SQL = f"""
+WITH l AS ({BATTER_SEASON_LINES_SQL}),
+ids AS (SELECT batter FROM l ORDER BY plate_appearances DESC, batter LIMIT 3)
+SELECT batter, game_year, plate_appearances, at_bats, hits, ops FROM l WHERE batter IN (SELECT batter FROM ids)
+"""

@@ -42,6 +42,7 @@ CASES = [
     (batting, "season_over_season_batting"),
     (batting, "top_hitters"),
     (batting, "late_row_corrections"),
+    (batting, "lookup_player_seasons"),
     (batting, "batter_side_splits"),
     (pitching, "pitcher_times_through_order"),
     (pitching, "pitcher_season_lines"),
