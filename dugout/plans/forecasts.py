@@ -20,7 +20,7 @@ from dugout.models import batters_faced as bfm
 from dugout.models import plate_appearances as pam
 from dugout.models import presets
 from dugout.models.gbt import importance_table, load_model, save_model
-from dugout.models.tuning import cached_frame, grid_search, grid_search_rounds, mean_baseline_rmse, with_folds
+from dugout.models.tuning import cached_frame, grid_search_rounds, with_folds
 from dugout.operators import reports
 from dugout.operators import sequences as seq
 from dugout.operators.splits import hashed_split as hashed
@@ -69,7 +69,7 @@ def games_missed_job(spark: SparkSession, data_dir: str, grid=None) -> avm.Games
 
 def availability_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored availability forecast of ``data_dir``, running the availability job if needed."""
-    return _upstream(spark, "availability", data_dir, lambda: games_missed_job(spark, data_dir)).forecast
+    return availability_job(spark, data_dir).forecast
 
 
 def forecast_games_missed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +77,14 @@ def forecast_games_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability_forecast(spark, data_dir)
 
 
+def availability_job(spark: SparkSession, data_dir: str) -> avm.GamesMissedResult:
+    """The availability job of ``data_dir``, run once per application."""
+    return _upstream(spark, "availability", data_dir, lambda: games_missed_job(spark, data_dir))
+
+
 def availability_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trial log of the availability grid: settings, mean held-out RMSE, baseline RMSE, the winner."""
-    features = avp.availability_features(spark, data_dir)
-    data = cached_frame(with_folds(features, ["batter"], 5, avm.FOLD_SEED))
-    trials, _, _ = grid_search(data, avm.FEATURES, avm.LABEL, presets.availability_compact_grid())
-    return trials.withColumn("baseline_rmse", F.lit(mean_baseline_rmse(data, avm.LABEL)))
+    return availability_job(spark, data_dir).trials
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
