@@ -1,0 +1 @@
+"""Outcome-code sets and column builders shared by the operators."""

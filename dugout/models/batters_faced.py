@@ -15,6 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dugout.functions.columns import log_target
 from dugout.models.gbt import GBTParams, fit_gbt
 from dugout.models.tuning import SearchSpace, cached_frame, random_search
 from dugout.operators.evaluation import calibration_factor, regression_metrics, tail_percent_error
@@ -34,7 +35,7 @@ def model_rows(training: DataFrame) -> DataFrame:
     """Training rows with a positive label, the log label and the season flag as a number."""
     return training.where(F.col(LABEL) > 0).withColumns(
         {
-            LOG_LABEL: F.log(F.col(LABEL).cast("double")),
+            LOG_LABEL: log_target(LABEL),
             "season_flag": F.col("is_season_level").cast("double"),
         }
     )

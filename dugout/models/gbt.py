@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -46,9 +46,6 @@ class GBTParams:
     def with_rounds(self, rounds: int) -> GBTParams:
         return replace(self, rounds=int(rounds))
 
-    def as_dict(self) -> dict:
-        return asdict(self)
-
 
 def _finite(col: str) -> str:
     q = f"`{col}`"

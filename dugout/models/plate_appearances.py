@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dugout.functions.columns import log_target
 from dugout.models.gbt import GBTParams, fit_gbt
 from dugout.models.tuning import RoundChoice, cached_frame, cv_rounds, grid_search, with_folds
 
@@ -182,7 +183,7 @@ def forecast_plate_appearances(
     full = with_residuals(frame, pred_22, pred_23)
 
     last = full.where((F.col("game_year") == LAST_SEASON))
-    train = last.where(F.col(LABEL) > 0).withColumn("log_pa", F.log(F.col(LABEL).cast("double")))
+    train = last.where(F.col(LABEL) > 0).withColumn("log_pa", log_target(LABEL))
     data = cached_frame(with_folds(train, ["batter"], folds, FOLD_SEED))
     trials, best, rmse = grid_search(data, STAGE3_FEATURES, "log_pa", grid, folds)
     sd = data.agg(F.stddev_samp("log_pa")).first()[0]

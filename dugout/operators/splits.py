@@ -8,7 +8,6 @@ with a bucketed running count, so no single task has to sort a whole stratum.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -62,8 +61,3 @@ def stratified_split(
     return numbered.join(sizes, "stratum").withColumn("in_train", F.col("_rank") <= quota).drop(
         "_h", "_rank", "_n"
     )
-
-
-def train_count(n: int, p: float = 0.7) -> int:
-    """ceil(p n) with a guard against floating error at whole numbers."""
-    return int(math.ceil(n * p - 1e-9))

@@ -182,3 +182,33 @@ def test_work_dir_is_stable_and_run_paths_are_fresh(spark):
     a, b = config.run_path(spark, "x"), config.run_path(spark, "x")
     assert a != b and a.startswith(base + "/x-") and b.startswith(base + "/x-")
     assert spark.sparkContext.getCheckpointDir()
+
+
+def test_csv_register_and_actuals(spark, tmp_path):
+    from dugout.sources.observed import read_actuals
+    from dugout.sources.people import read_people
+
+    # Made-up register rows for the test.
+    people = spark.createDataFrame(
+        [("2000-03-01", " Doe, Jane ", "p1"), (None, "Roe, Rick", "p2")],
+        "birthDate string, name_display string, player_mlb_id string",
+    )
+    people.write.option("header", True).csv(str(tmp_path / "people"))
+    back = read_people(spark, str(tmp_path / "people"), fmt="csv")
+    assert back.columns == ["player_mlb_id", "birthDate", "name_display"]
+    assert {r["player_mlb_id"]: r["birthDate"] for r in back.collect()}["p2"] is None
+    pa = spark.createDataFrame([(512, "b1"), (3, "b2")], "PA int, batter string")
+    pa.write.option("header", True).csv(str(tmp_path / "pa"))
+    got = read_actuals(spark, str(tmp_path / "pa"), "pa", fmt="csv")
+    assert sorted(tuple(r) for r in got.collect()) == [("b1", 512), ("b2", 3)]
+
+
+def test_presets_and_timeline(spark):
+    from dugout.models.presets import pa_first_full_grid
+    from dugout.operators.frames import player_timeline
+
+    assert len(pa_first_full_grid()) == 35
+    df = spark.createDataFrame([("b", 2022), ("a", None), ("a", 2021)], "batter string, game_year int")
+    assert [tuple(r) for r in player_timeline(df, ["batter", "game_year"]).collect()] == [
+        ("a", 2021), ("a", None), ("b", 2022)
+    ]
