@@ -28,23 +28,29 @@ class GamesMissedResult:
 
 
 def forecast_games_missed(
-    features: DataFrame, grid: list[GBTParams], folds: int = 5, cap: float = 162.0
+    features: DataFrame,
+    grid: list[GBTParams],
+    folds: int = 5,
+    cap: float = 162.0,
+    feature_columns: tuple[str, ...] = FEATURES,
+    label: str = LABEL,
+    forecast_column: str = "predicted_games_missed_2024",
 ) -> GamesMissedResult:
     """Grid-search the availability model by cross-validation, refit the winner and score every batter.
 
-    ``predicted_games_missed_2024`` is the refitted model's prediction for the
+    ``forecast_column`` (``predicted_games_missed_2024`` by default) is the refitted model's prediction for the
     batter's row, bounded to [0, cap]. The trial log carries each point's mean
     held-out RMSE and the mean-label baseline's RMSE on the same folds.
     """
     data = cached_frame(with_folds(features, ["batter"], folds, FOLD_SEED))
-    trials, best, rmse = grid_search(data, FEATURES, LABEL, grid, folds)
-    baseline = mean_baseline_rmse(data, LABEL)
+    trials, best, rmse = grid_search(data, feature_columns, label, grid, folds)
+    baseline = mean_baseline_rmse(data, label)
     trials = trials.withColumn("baseline_rmse", F.lit(baseline))
-    model = fit_gbt(data, FEATURES, LABEL, best)
+    model = fit_gbt(data, feature_columns, label, best)
     scored = model.transform(data).withColumn(
-        "predicted_games_missed_2024", clamp(F.col("prediction"), 0.0, cap).cast("double")
+        forecast_column, clamp(F.col("prediction"), 0.0, cap).cast("double")
     )
-    cols = ["batter", *features.drop("batter").columns, "predicted_games_missed_2024"]
+    cols = ["batter", *features.drop("batter").columns, forecast_column]
     return GamesMissedResult(scored.select(*cols), trials, model, best, rmse, baseline)
 
 

@@ -77,6 +77,7 @@ def forecast_batters_faced(
     draws: int,
     season: int = 2023,
     threshold: float = 500.0,
+    forecast_column: str = "predicted_batters_faced_2024",
 ) -> BattersFacedResult:
     """Split, search, evaluate, calibrate and forecast next-season batters faced per pitcher.
 
@@ -112,7 +113,7 @@ def forecast_batters_faced(
     )
     scored = model.transform(scoring_rows(season_lines, season))
     forecast = scored.select(
-        "pitcher", (F.exp("prediction") * F.lit(factor)).alias("predicted_batters_faced_2024")
+        "pitcher", (F.exp("prediction") * F.lit(factor)).alias(forecast_column)
     )
     return BattersFacedResult(forecast, trials, metrics, model, best, factor)
 

@@ -267,7 +267,12 @@ def labelled_periods(pitches: DataFrame, size: int = 9, season_weight: float = 5
     season rows and 1 for stretch rows. Same rows and columns as
     ``pitcher_training_set(next_period_labels(...))``.
     """
-    dated = with_stretch_ids(pitcher_dates(pitches), size)
+    return labelled_periods_from_dates(pitcher_dates(pitches), size, season_weight)
+
+
+def labelled_periods_from_dates(dates: DataFrame, size: int = 9, season_weight: float = 5.0) -> DataFrame:
+    """``labelled_periods`` from the pitcher-date table; a season filter on ``dates`` hides later seasons."""
+    dated = with_stretch_ids(dates, size)
     rolled = dated.groupingSets(
         [["pitcher", "game_year", "stretch_id"], ["pitcher", "game_year"]], "pitcher", "game_year", "stretch_id"
     ).agg(

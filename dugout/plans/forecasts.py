@@ -14,8 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.config import run_path
+from dugout.config import checkpoint, run_path
 from dugout.models import availability as avm
+from dugout.models import backtest as bt
 from dugout.models import batters_faced as bfm
 from dugout.models import plate_appearances as pam
 from dugout.models import presets
@@ -248,3 +249,18 @@ def hashed_split(spark: SparkSession, data_dir: str, seed: int = bfm.SPLIT_SEED)
     training = training_frame(spark, data_dir)
     return hashed(training, bfm.KEYS, 0.7, seed).select(*bfm.KEYS, "in_train")
 
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, target: int = 2023) -> DataFrame:
+    """Out-of-sample errors of the games-missed and batters-faced methods on the ``target`` season.
+
+    Each method is refitted with the target season hidden and its forecast of that
+    season is scored against what happened, beside a persistence forecast. The
+    batter-game grid and the pitcher-date table are each cut from their lineage
+    once, since the history, the actuals and the last season all read them.
+    """
+    grid = checkpoint(spark, avp.grid(spark, data_dir))
+    games = bt.games_missed_backtest(grid, avp.people(spark, data_dir), target, presets.availability_compact_grid())
+    dates = _store(spark, "backtest_pitcher_dates", pip.pitcher_dates(spark, data_dir))
+    faced = bt.batters_faced_backtest(dates, target, presets.BF_COMPACT_SPACE, presets.BF_COMPACT_DRAWS)
+    return _store(spark, "forecast_backtest", games.metrics.unionByName(faced.metrics)).select(*bt.METRIC_COLUMNS)
