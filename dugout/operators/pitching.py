@@ -54,6 +54,8 @@ LINE_INPUTS = (
 )
 TEAM_INPUTS = (*LINE_INPUTS, "home_team", "away_team")
 TIMES_FACED_INPUTS = (*LINE_INPUTS, "times_faced")
+STAND_INPUTS = ("game_year", "events", "stand")
+WORKLOAD_INPUTS = ("game_date", "game_year", "events")
 
 
 def outs_recorded() -> Column:
@@ -257,6 +259,47 @@ def times_through_order(pitches: DataFrame) -> DataFrame:
     )
 
 
+def platoon_splits(pitches: DataFrame) -> DataFrame:
+    """Per pitcher, season and the batter's side: the line against left- and right-handed batters.
+
+    Batters faced, strikeouts, walks, hits, home runs and outs, with strikeout and
+    walk shares of batters faced (NULL with no batter faced). Rows with no
+    recorded side form their own group.
+    """
+    aggs = pitching_count_aggs()
+    counts = pitches.groupBy("pitcher", "game_year", "stand").agg(
+        *[aggs[c].alias(c) for c in ("batters_faced", "strikeouts", "walks", "hits_allowed", "HR", "outs_recorded")]
+    )
+    bf = F.col("batters_faced").cast("double")
+    return counts.withColumns(
+        {"k_perc": F.try_divide(F.col("strikeouts"), bf), "bb_perc": F.try_divide(F.col("walks"), bf)}
+    )
+
+
+def workload(pitches: DataFrame, short_days: int = 7, long_days: int = 30) -> DataFrame:
+    """Per pitcher and date pitched: pitches and batters faced that day and over the trailing days.
+
+    ``pitches_last_<n>d`` sums the pitches thrown on the dates within ``n`` days up
+    to and including the date, in the same season; ``days_pitched_last_<n>d``
+    counts those dates. The window runs over one row per pitcher and date, so a
+    window partition holds at most a season of dates.
+    """
+    dates = pitches.groupBy("pitcher", "game_year", "game_date").agg(
+        F.count(F.lit(1)).alias("pitches_thrown"),
+        ev.count_events(ev.PLATE_APPEARANCE).alias("batters_faced"),
+    )
+    day = F.unix_date("game_date")
+    by_date = Window.partitionBy("pitcher", "game_year").orderBy(day)
+    short = by_date.rangeBetween(-(short_days - 1), 0)
+    long = by_date.rangeBetween(-(long_days - 1), 0)
+    return dates.select(
+        "pitcher", "game_year", "game_date", "pitches_thrown", "batters_faced",
+        F.sum("pitches_thrown").over(short).alias(f"pitches_last_{short_days}d"),
+        F.sum("pitches_thrown").over(long).alias(f"pitches_last_{long_days}d"),
+        F.count(F.lit(1)).over(long).alias(f"days_pitched_last_{long_days}d"),
+    )
+
+
 def labelled_periods(pitches: DataFrame, size: int = 9, season_weight: float = 5.0) -> DataFrame:
     """Both grains, labelled with the next period's batters faced, from one pass over the pitches.
 

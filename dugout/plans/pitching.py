@@ -235,3 +235,50 @@ SELECT pitcher, game_year, times_faced,
     + 3 * count(*) FILTER (WHERE events = 'triple_play') AS outs_recorded
 FROM p GROUP BY ALL
 """
+
+
+def pitcher_platoon_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pitching line per pitcher, season and batter side."""
+    return pit.platoon_splits(pitcher_pitches(spark, data_dir, pit.STAND_INPUTS))
+
+
+# Pitching line per pitcher, season and the batter's side.
+PITCHER_PLATOON_SPLITS_SQL = f"""
+WITH {CLEAN_PITCHES_SQL},
+c AS (
+  SELECT pitcher, game_year, stand,
+    count(*) FILTER (WHERE events IN {_PA}) AS batters_faced,
+    count(*) FILTER (WHERE events = 'strikeout') AS strikeouts,
+    count(*) FILTER (WHERE events = 'walk') AS walks,
+    count(*) FILTER (WHERE events IN {_HIT}) AS hits_allowed,
+    count(*) FILTER (WHERE events = 'home_run') AS HR,
+    count(*) FILTER (WHERE events IN {_OUT1}) + 2 * count(*) FILTER (WHERE events IN {_OUT2})
+      + 3 * count(*) FILTER (WHERE events = 'triple_play') AS outs_recorded
+  FROM p GROUP BY ALL)
+SELECT *, CASE WHEN batters_faced > 0 THEN strikeouts / batters_faced END AS k_perc,
+  CASE WHEN batters_faced > 0 THEN walks / batters_faced END AS bb_perc
+FROM c
+"""
+
+
+def pitcher_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pitches thrown per pitcher and date, with trailing 7- and 30-day totals."""
+    return pit.workload(pitcher_pitches(spark, data_dir, pit.WORKLOAD_INPUTS))
+
+
+# Pitches per pitcher and date with trailing totals within the season.
+PITCHER_WORKLOAD_SQL = f"""
+WITH {CLEAN_PITCHES_SQL},
+d AS (
+  SELECT pitcher, game_year, game_date, count(*) AS pitches_thrown,
+    count(*) FILTER (WHERE events IN {_PA}) AS batters_faced
+  FROM p GROUP BY ALL)
+SELECT pitcher, game_year, game_date, pitches_thrown, batters_faced,
+  sum(pitches_thrown) OVER (PARTITION BY pitcher, game_year ORDER BY game_date
+    RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS pitches_last_7d,
+  sum(pitches_thrown) OVER (PARTITION BY pitcher, game_year ORDER BY game_date
+    RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW) AS pitches_last_30d,
+  count(*) OVER (PARTITION BY pitcher, game_year ORDER BY game_date
+    RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW) AS days_pitched_last_30d
+FROM d
+"""

@@ -293,3 +293,36 @@ def test_histogram_bins_agree_with_reported_edges(spark):
                 expected[r["bin"]] = expected.get(r["bin"], 0) + 1
                 break
     assert {r["bin"]: r["n"] for r in h if r["n"]} == expected
+
+
+def test_workload_trailing_days(spark):
+    d = dt.date
+    # Pitches per date: 3 on Apr 1 (a doubleheader), 2 on Apr 7, 1 on Apr 8, 4 on May 1; one 2022 date.
+    # May 1 looks back to Apr 2, so its 30 days hold Apr 7, Apr 8 and itself; 2022 is another season.
+    plan = [(1, d(2023, 4, 1), 2), (2, d(2023, 4, 1), 1), (3, d(2023, 4, 7), 2), (4, d(2023, 4, 8), 1),
+            (5, d(2023, 5, 1), 4), (6, d(2022, 9, 30), 5)]
+    rows = []
+    for game, day, n in plan:
+        for k in range(n):
+            rows.append({"game_pk": game, "game_date": day, "game_year": day.year,
+                         "events": "strikeout" if k == n - 1 else None})
+    out = {r["game_date"]: r for r in pit.workload(pitch_rows(spark, rows)).collect()}
+    got = {k: (r["pitches_thrown"], r["batters_faced"], r["pitches_last_7d"], r["pitches_last_30d"],
+               r["days_pitched_last_30d"]) for k, r in out.items()}
+    assert got == {
+        d(2023, 4, 1): (3, 2, 3, 3, 1),
+        d(2023, 4, 7): (2, 1, 5, 5, 2),
+        d(2023, 4, 8): (1, 1, 3, 6, 3),
+        d(2023, 5, 1): (4, 1, 4, 7, 3),
+        d(2022, 9, 30): (5, 1, 5, 5, 1),
+    }
+
+
+def test_platoon_splits_by_side(spark):
+    rows = [{"stand": "L", "events": "strikeout"}, {"stand": "L", "events": "single"},
+            {"stand": "R", "events": "walk"}, {"stand": None, "events": "field_out"}, {"stand": "R", "events": None}]
+    out = {r["stand"]: r for r in pit.platoon_splits(pitch_rows(spark, rows)).collect()}
+    assert (out["L"]["batters_faced"], out["L"]["strikeouts"], out["L"]["hits_allowed"]) == (2, 1, 1)
+    assert out["L"]["k_perc"] == pytest.approx(0.5)
+    assert (out["R"]["batters_faced"], out["R"]["walks"], out["R"]["bb_perc"]) == (1, 1, 1.0)
+    assert (out[None]["batters_faced"], out[None]["outs_recorded"]) == (1, 1)

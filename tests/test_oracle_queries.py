@@ -53,6 +53,8 @@ CASES = [
     (pitching, "pitcher_game_logs"),
     (pitching, "team_pitching_season"),
     (pitching, "pitcher_rest_days"),
+    (pitching, "pitcher_platoon_splits"),
+    (pitching, "pitcher_workload"),
 ]
 
 
@@ -70,6 +72,8 @@ ODD = [
     (availability, "availability_features"),
     (feed, "feed_quality_report"),
     (feed, "ingest_people"),
+    (pitching, "pitcher_platoon_splits"),
+    (pitching, "pitcher_workload"),
 ]
 
 
