@@ -259,6 +259,23 @@ def times_through_order(pitches: DataFrame) -> DataFrame:
     )
 
 
+def pitcher_roles(season_lines: DataFrame, starter_share: float = 0.5) -> DataFrame:
+    """Each pitcher-season's role from its season line: ``starter`` when at least
+    ``starter_share`` of the dates pitched were starts, else ``reliever``.
+
+    Batters faced per date pitched comes with it, the workload gap that makes role
+    the strongest single signal of next season's batters faced.
+    """
+    games = F.col("games_played").cast("double")
+    share = F.try_divide(F.col("starts").cast("double"), games)
+    return season_lines.select(
+        "pitcher", "game_year", "games_played", "starts",
+        share.alias("start_share"),
+        F.try_divide(F.col("batters_faced").cast("double"), games).alias("bf_per_game"),
+        F.when(share >= F.lit(starter_share), F.lit("starter")).otherwise(F.lit("reliever")).alias("role"),
+    )
+
+
 def platoon_splits(pitches: DataFrame) -> DataFrame:
     """Per pitcher, season and the batter's side: the line against left- and right-handed batters.
 

@@ -282,3 +282,18 @@ SELECT pitcher, game_year, game_date, pitches_thrown, batters_faced,
     RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW) AS days_pitched_last_30d
 FROM d
 """
+
+
+def pitcher_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Starter or reliever per pitcher-season, with start share and batters faced per date."""
+    return pit.pitcher_roles(pitcher_season_lines(spark, data_dir))
+
+
+# Role per pitcher-season from the season line.
+PITCHER_ROLES_SQL = f"""
+WITH l AS ({PITCHER_SEASON_LINES_SQL})
+SELECT pitcher, game_year, games_played, starts, starts / games_played AS start_share,
+  batters_faced / games_played AS bf_per_game,
+  CASE WHEN starts / games_played >= 0.5 THEN 'starter' ELSE 'reliever' END AS role
+FROM l
+"""

@@ -55,6 +55,7 @@ CASES = [
     (pitching, "pitcher_rest_days"),
     (pitching, "pitcher_platoon_splits"),
     (pitching, "pitcher_workload"),
+    (pitching, "pitcher_roles"),
 ]
 
 
