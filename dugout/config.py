@@ -8,6 +8,7 @@ without any extra configuration; on a cluster the setting is required.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
@@ -34,6 +35,47 @@ def local_session(app_name: str = "dugout", cores: str = "*", shuffle_partitions
     )
 
 
+def scale_settings(
+    input_bytes: int,
+    total_cores: int,
+    partition_bytes: int = 256 * 1024 * 1024,
+    shuffled_share: float = 0.3,
+    max_partitions: int = 200_000,
+) -> dict[str, str]:
+    """SQL settings sized for a feed of ``input_bytes`` (Parquet on disk) on ``total_cores`` cores.
+
+    Scans split files into ``partition_bytes`` pieces. The first shuffle of a query
+    is the pitch-level exchange, which carries only the columns the query reads
+    (about ``shuffled_share`` of the feed), so the shuffle starts with enough
+    partitions for pieces of ``partition_bytes`` each, at least two per core and at
+    most ``max_partitions``. AQE then merges small pieces after each stage and
+    splits skewed join partitions; joins are broadcast only when the measured
+    side is under the broadcast threshold.
+    """
+    shuffled = max(1, int(input_bytes * shuffled_share))
+    wanted = math.ceil(shuffled / partition_bytes)
+    partitions = min(max(wanted, 2 * total_cores), max_partitions)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(10 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
+def apply_scale_settings(spark: SparkSession, input_bytes: int, **kwargs) -> dict[str, str]:
+    """Set ``scale_settings`` on a running session, sized to its default parallelism; returns them."""
+    settings = scale_settings(input_bytes, spark.sparkContext.defaultParallelism, **kwargs)
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

@@ -212,3 +212,19 @@ def test_presets_and_timeline(spark):
     assert [tuple(r) for r in player_timeline(df, ["batter", "game_year"]).collect()] == [
         ("a", 2021), ("a", None), ("b", 2022)
     ]
+
+
+def test_scale_settings_grow_with_the_feed():
+    from dugout.config import scale_settings
+
+    mib = 1024 * 1024
+    small = scale_settings(100 * mib, total_cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = scale_settings(100 * 10**12, total_cores=8000)
+    parts = int(big["spark.sql.shuffle.partitions"])
+    assert parts == math.ceil(0.3 * 100 * 10**12 / (256 * mib))
+    assert 16000 <= parts <= 200_000
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert int(big["spark.sql.adaptive.advisoryPartitionSizeInBytes"]) == 128 * mib
+    capped = scale_settings(10**18, total_cores=8)
+    assert capped["spark.sql.shuffle.partitions"] == "200000"
