@@ -19,6 +19,20 @@ def _rows(df, order):
     return [tuple(r) for r in df.orderBy(*order).collect()]
 
 
+@pytest.fixture
+def cached():
+    """Caches frames for one test and drops them after, so later plans read the tables again."""
+    held = []
+
+    def keep(df):
+        held.append(df.cache())
+        return df
+
+    yield keep
+    for df in held:
+        df.unpersist()
+
+
 def test_backtest_metrics_match_direct_computation(spark):
     # (player, predicted, last, actual); p4 has no actual value and counts only in n_scored.
     pairs = [("p1", 10.0, 12, 11), ("p2", 3.5, 0, 0), ("p3", 40.0, 30, 55), ("p4", 7.0, 9, None), ("p5", 0.0, 0, 0)]
@@ -40,8 +54,8 @@ def test_backtest_metrics_without_actuals(spark):
     assert (m["n_scored"], m["n"], m["mae"], m["rmse"]) == (1, 0, None, None)
 
 
-def test_games_missed_frame_ignores_target_season(spark, sf0001):
-    grid = avp.grid(spark, sf0001).cache()
+def test_games_missed_frame_ignores_target_season(spark, sf0001, cached):
+    grid = cached(avp.grid(spark, sf0001))
     people = avp.people(spark, sf0001)
     full = bt.games_missed_frame(grid, people, 2023)
     hidden = bt.games_missed_frame(grid.where(F.col("game_year") < 2023), people, 2023)
@@ -54,8 +68,8 @@ def test_games_missed_frame_ignores_target_season(spark, sf0001):
     assert all(r["games_missed_lag2"] == 0 for r in joined)
 
 
-def test_batters_faced_history_is_the_earlier_seasons(spark, sf0001):
-    dates = pip.pitcher_dates(spark, sf0001).cache()
+def test_batters_faced_history_is_the_earlier_seasons(spark, sf0001, cached):
+    dates = cached(pip.pitcher_dates(spark, sf0001))
     history = pit.labelled_periods_from_dates(dates.where(F.col("game_year") < 2023))
     assert history.agg(F.max("game_year")).first()[0] <= 2022
     # No 2022 season row keeps a label: the season that would label it is hidden.
@@ -66,8 +80,8 @@ def test_batters_faced_history_is_the_earlier_seasons(spark, sf0001):
     assert _rows(history, order) == _rows(direct, order)
 
 
-def test_batters_faced_backtest_scores_last_season_pitchers(spark, sf0001):
-    dates = pip.pitcher_dates(spark, sf0001).cache()
+def test_batters_faced_backtest_scores_last_season_pitchers(spark, sf0001, cached):
+    dates = cached(pip.pitcher_dates(spark, sf0001))
     space = SearchSpace(depth=(2, 3), rounds=(3, 5), min_child=(1, 2), eta=(0.1, 0.3), subsample=(1.0, 1.0), colsample=(1.0, 1.0))
     result = bt.batters_faced_backtest(dates, 2023, space, 1)
     pairs = result.pairs.collect()
