@@ -119,7 +119,9 @@ def batters_faced_backtest(
     search and the calibration see only earlier seasons; the pitchers of the season
     before the target are scored, and their actual batters faced in the target
     season are the actuals (pitchers who did not pitch then count in ``n_scored``
-    only).
+    only). A second metrics row, ``batters_faced_uncalibrated``, scores the same
+    forecast before the tail-error factor is applied, which shows whether the
+    calibration helps out of sample.
     """
     history = dates.where(F.col("game_year") < target)
     training = labelled_periods_from_dates(history, size, season_weight)
@@ -136,4 +138,8 @@ def batters_faced_backtest(
         .join(actual, "pitcher", "left")
         .select(F.col("pitcher").alias("player"), "predicted", "last", "actual")
     )
-    return Backtest(pairs, backtest_metrics(pairs, "batters_faced", target))
+    raw = pairs.withColumn("predicted", F.col("predicted") / F.lit(float(result.factor)))
+    metrics = backtest_metrics(pairs, "batters_faced", target).unionByName(
+        backtest_metrics(raw, "batters_faced_uncalibrated", target)
+    )
+    return Backtest(pairs, metrics)

@@ -88,5 +88,8 @@ def test_batters_faced_backtest_scores_last_season_pitchers(spark, sf0001, cache
     pitchers_2022 = {r["pitcher"] for r in dates.where("game_year = 2022").select("pitcher").distinct().collect()}
     assert {r["player"] for r in pairs} == pitchers_2022
     assert all(r["predicted"] > 0 and r["last"] is not None for r in pairs)
-    m = result.metrics.first()
-    assert m["n_scored"] == len(pairs) and m["n"] == sum(r["actual"] is not None for r in pairs)
+    rows = {r["model"]: r for r in result.metrics.collect()}
+    assert set(rows) == {"batters_faced", "batters_faced_uncalibrated"}
+    for m in rows.values():
+        assert m["n_scored"] == len(pairs) and m["n"] == sum(r["actual"] is not None for r in pairs)
+    assert rows["batters_faced"]["persistence_rmse"] == rows["batters_faced_uncalibrated"]["persistence_rmse"]
