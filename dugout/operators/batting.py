@@ -214,6 +214,41 @@ def batter_game_logs(pitches: DataFrame) -> DataFrame:
     )
 
 
+def rolling_form(pitches: DataFrame, span: int = 10) -> DataFrame:
+    """Per batter and date played: that date's line and the line over the last ``span`` dates played.
+
+    ``<measure>_last_<span>`` sums the batter's dates in the season up to and
+    including this one, at most ``span`` of them; ``ba``, ``slg`` and ``k_perc`` over
+    that window are NULL without an at-bat or plate appearance. Dates rather than
+    games order the window, so a window partition holds at most one season of
+    dates, even for an id that bats in every game.
+    """
+    aggs = batting_count_aggs()
+    counted = ("plate_appearances", "at_bats", "hits", "singles", "doubles", "triples", "home_runs", "walks", "strike_outs")
+    per_date = (
+        pitches.groupBy("batter", "game_year", "game_date")
+        .agg(*[aggs[n].alias(n) for n in counted])
+        .withColumn("tb", total_bases())
+    )
+    measures = ("plate_appearances", "at_bats", "hits", "tb", "walks", "strike_outs")
+    w = Window.partitionBy("batter", "game_year").orderBy("game_date").rowsBetween(-(span - 1), 0)
+    rolled = per_date.select(
+        "batter", "game_year", "game_date", *measures,
+        *[F.sum(c).over(w).alias(f"{c}_last_{span}") for c in measures],
+    )
+
+    def last(c: str) -> Column:
+        return F.col(f"{c}_last_{span}").cast("double")
+
+    return rolled.withColumns(
+        {
+            f"ba_last_{span}": F.try_divide(last("hits"), last("at_bats")),
+            f"slg_last_{span}": F.try_divide(last("tb"), last("at_bats")),
+            f"k_perc_last_{span}": F.try_divide(last("strike_outs"), last("plate_appearances")),
+        }
+    )
+
+
 def batter_team_splits(pitches: DataFrame) -> DataFrame:
     """Batting line per batter, season and batting team (a traded batter's stints apart)."""
     keys = ("batter", "game_year", "batting_team")

@@ -377,3 +377,27 @@ WITH l AS ({BATTER_SEASON_LINES_SQL}),
 ids AS (SELECT batter FROM l ORDER BY plate_appearances DESC, batter LIMIT 3)
 SELECT batter, game_year, plate_appearances, at_bats, hits, ops FROM l WHERE batter IN (SELECT batter FROM ids)
 """
+
+
+def batter_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batter and date: the line that date and over the batter's last ten dates played."""
+    return bat.rolling_form(batter_pitches(spark, data_dir, bat.GAME_LOG_INPUTS))
+
+
+# Per batter and date, with sums and rates over the last ten dates played in the season.
+BATTER_ROLLING_FORM_SQL = f"""
+WITH {CLEAN_PITCHES_SQL},
+c AS (SELECT batter, game_year, game_date, {_COUNTS_SQL} FROM p GROUP BY batter, game_year, game_date),
+d AS (SELECT batter, game_year, game_date, plate_appearances, at_bats, hits,
+        singles + 2 * doubles + 3 * triples + 4 * home_runs AS tb, walks, strike_outs FROM c),
+r AS (
+  SELECT *,
+    sum(plate_appearances) OVER w AS plate_appearances_last_10, sum(at_bats) OVER w AS at_bats_last_10,
+    sum(hits) OVER w AS hits_last_10, sum(tb) OVER w AS tb_last_10, sum(walks) OVER w AS walks_last_10,
+    sum(strike_outs) OVER w AS strike_outs_last_10
+  FROM d
+  WINDOW w AS (PARTITION BY batter, game_year ORDER BY game_date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW))
+SELECT *, hits_last_10 / NULLIF(at_bats_last_10, 0) AS ba_last_10, tb_last_10 / NULLIF(at_bats_last_10, 0) AS slg_last_10,
+  strike_outs_last_10 / NULLIF(plate_appearances_last_10, 0) AS k_perc_last_10
+FROM r
+"""

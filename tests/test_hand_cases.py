@@ -326,3 +326,19 @@ def test_platoon_splits_by_side(spark):
     assert out["L"]["k_perc"] == pytest.approx(0.5)
     assert (out["R"]["batters_faced"], out["R"]["walks"], out["R"]["bb_perc"]) == (1, 1, 1.0)
     assert (out[None]["batters_faced"], out[None]["outs_recorded"]) == (1, 1)
+
+
+def test_rolling_form_spans_ten_dates(spark):
+    # Twelve dates with one PA each: a single on odd days, a strikeout on even days; a doubleheader on day 3.
+    rows = []
+    for day in range(1, 13):
+        rows.append({"game_pk": day, "game_date": dt.date(2023, 4, day), "events": "single" if day % 2 else "strikeout"})
+    rows.append({"game_pk": 100, "game_date": dt.date(2023, 4, 3), "events": "walk"})
+    out = {r["game_date"].day: r for r in bat.rolling_form(pitch_rows(spark, rows)).collect()}
+    assert len(out) == 12
+    assert out[3]["plate_appearances"] == 2 and out[3]["plate_appearances_last_10"] == 4
+    assert out[10]["hits_last_10"] == 5 and out[10]["at_bats_last_10"] == 10
+    # Day 12 looks back over days 3-12: singles on 3, 5, 7, 9, 11, and the day-3 walk.
+    assert (out[12]["plate_appearances_last_10"], out[12]["hits_last_10"], out[12]["walks_last_10"]) == (11, 5, 1)
+    assert out[12]["ba_last_10"] == pytest.approx(0.5)
+    assert out[12]["k_perc_last_10"] == pytest.approx(5 / 11)

@@ -56,6 +56,7 @@ CASES = [
     (pitching, "pitcher_platoon_splits"),
     (pitching, "pitcher_workload"),
     (pitching, "pitcher_roles"),
+    (batting, "batter_rolling_form"),
 ]
 
 
@@ -75,6 +76,7 @@ ODD = [
     (feed, "ingest_people"),
     (pitching, "pitcher_platoon_splits"),
     (pitching, "pitcher_workload"),
+    (batting, "batter_rolling_form"),
 ]
 
 
