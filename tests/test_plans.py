@@ -24,8 +24,11 @@ def pitch_level_exchanges(plan):
         lambda s, d: forecasts.season_feature_table(s, d),
         lambda s, d: pitching.training_table(s, d),
         lambda s, d: pitching.pitcher_game_logs(s, d),
+        lambda s, d: pitching.pitcher_workload(s, d),
+        lambda s, d: pitching.pitcher_platoon_splits(s, d),
+        lambda s, d: batting.batter_rolling_form(s, d),
     ],
-    ids=["season_lines", "feature_table", "training_table", "pitcher_game_logs"],
+    ids=["season_lines", "feature_table", "training_table", "pitcher_game_logs", "workload", "platoon", "rolling_form"],
 )
 def test_single_pitch_level_shuffle(spark, sf0001, capsys, build):
     plan = physical_plan(build(spark, sf0001), capsys)
@@ -48,3 +51,12 @@ def test_season_filter_reaches_the_scan(spark, sf0001, capsys):
     df = batting.batter_season_lines(spark, sf0001).where(F.col("game_year") == 2023)
     plan = physical_plan(df, capsys)
     assert "PushedFilters: [IsNotNull(game_year), EqualTo(game_year,2023)]" in plan
+
+
+def test_window_queries_read_only_their_columns(spark, sf0001, capsys):
+    plan = physical_plan(pitching.pitcher_workload(spark, sf0001), capsys)
+    cols = {c.split(":")[0] for c in re.findall(r"ReadSchema: struct<([^>]*)>", plan)[0].split(",")}
+    assert cols == {"pitch_id", "game_pk", "pitcher", "game_date", "game_year", "events"}
+    plan = physical_plan(pitching.pitcher_platoon_splits(spark, sf0001), capsys)
+    cols = {c.split(":")[0] for c in re.findall(r"ReadSchema: struct<([^>]*)>", plan)[0].split(",")}
+    assert cols == {"pitch_id", "game_pk", "pitcher", "game_year", "events", "stand"}
