@@ -276,6 +276,27 @@ def pitcher_roles(season_lines: DataFrame, starter_share: float = 0.5) -> DataFr
     )
 
 
+def season_over_season(season_lines: DataFrame) -> DataFrame:
+    """Batters faced and innings beside the pitcher's previous season on record, and the changes.
+
+    Seasons with no earlier season on record have no row. The window holds one
+    row per season of one pitcher.
+    """
+    w = Window.partitionBy("pitcher").orderBy("game_year")
+    prev = season_lines.select(
+        "pitcher", "game_year", "batters_faced", "innings_pitched",
+        F.lag("game_year").over(w).alias("prev_year"),
+        F.lag("batters_faced").over(w).alias("prev_batters_faced"),
+        F.lag("innings_pitched").over(w).alias("prev_innings_pitched"),
+    )
+    return prev.where(F.col("prev_year").isNotNull()).withColumns(
+        {
+            "bf_change": F.col("batters_faced") - F.col("prev_batters_faced"),
+            "ip_change": F.col("innings_pitched") - F.col("prev_innings_pitched"),
+        }
+    )
+
+
 def platoon_splits(pitches: DataFrame) -> DataFrame:
     """Per pitcher, season and the batter's side: the line against left- and right-handed batters.
 

@@ -297,3 +297,22 @@ SELECT pitcher, game_year, games_played, starts, starts / games_played AS start_
   CASE WHEN starts / games_played >= 0.5 THEN 'starter' ELSE 'reliever' END AS role
 FROM l
 """
+
+
+def pitcher_season_over_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batters faced and innings against the pitcher's previous season on record."""
+    return pit.season_over_season(pitcher_season_lines(spark, data_dir))
+
+
+# Each pitcher-season beside the previous season on record.
+PITCHER_SEASON_OVER_SEASON_SQL = f"""
+WITH l AS ({PITCHER_SEASON_LINES_SQL}),
+w AS (
+  SELECT pitcher, game_year, batters_faced, innings_pitched,
+    lag(game_year) OVER (PARTITION BY pitcher ORDER BY game_year) AS prev_year,
+    lag(batters_faced) OVER (PARTITION BY pitcher ORDER BY game_year) AS prev_batters_faced,
+    lag(innings_pitched) OVER (PARTITION BY pitcher ORDER BY game_year) AS prev_innings_pitched
+  FROM l)
+SELECT *, batters_faced - prev_batters_faced AS bf_change, innings_pitched - prev_innings_pitched AS ip_change
+FROM w WHERE prev_year IS NOT NULL
+"""

@@ -342,3 +342,16 @@ def test_rolling_form_spans_ten_dates(spark):
     assert (out[12]["plate_appearances_last_10"], out[12]["hits_last_10"], out[12]["walks_last_10"]) == (11, 5, 1)
     assert out[12]["ba_last_10"] == pytest.approx(0.5)
     assert out[12]["k_perc_last_10"] == pytest.approx(5 / 11)
+
+
+def test_pitcher_season_over_season_skips_gaps(spark):
+    # Season lines for one pitcher in 2021 and 2023 (no 2022), and one pitcher with a single season.
+    lines = spark.createDataFrame(
+        [("p1", 2021, 100, 20.0), ("p1", 2023, 130, 31.0), ("p2", 2022, 50, 10.0)],
+        "pitcher string, game_year int, batters_faced long, innings_pitched double",
+    )
+    rows = pit.season_over_season(lines).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r["pitcher"], r["game_year"], r["prev_year"], r["bf_change"]) == ("p1", 2023, 2021, 30)
+    assert r["ip_change"] == pytest.approx(11.0)
