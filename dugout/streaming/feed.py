@@ -109,3 +109,43 @@ def start_feed_stream(
 def read_clean_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The clean table kept by the stream, in the feed's declared columns."""
     return spark.read.schema(schemas.PITCHES).parquet(table_dir).select(*PITCH_COLUMNS)
+
+
+def compact_clean_table(spark: SparkSession, table_dir: str, snapshot_dir: str) -> int:
+    """Write a compacted snapshot of the stream's clean table; return the last batch it holds.
+
+    The stream writes one folder per season and micro-batch, so a long-running
+    stream leaves many small files. The snapshot holds every row of the batches
+    written so far in the batch-ingest layout: one folder per season, rows
+    clustered by game and sorted by ``pitch_id``, with ``ingest_batch`` kept as a
+    column. ``snapshot_dir`` must not exist yet, and ``table_dir`` is only read,
+    so the stream can keep running; ``read_snapshot_with_tail`` reads the snapshot
+    together with the batches written after it.
+    """
+    stored = spark.read.parquet(table_dir)
+    last = stored.agg(F.max("ingest_batch")).first()[0]
+    if last is None:
+        raise ValueError(f"no ingest batches under {table_dir}")
+    (
+        stored.where(F.col("ingest_batch") <= int(last))
+        .repartition("game_year", "game_pk")
+        .sortWithinPartitions("game_pk", "pitch_id")
+        .write.mode("errorifexists")
+        .partitionBy("game_year")
+        .parquet(snapshot_dir)
+    )
+    return int(last)
+
+
+def read_snapshot_with_tail(spark: SparkSession, snapshot_dir: str, table_dir: str) -> DataFrame:
+    """The clean table as a compacted snapshot plus the stream's batches written after it.
+
+    Batches up to the snapshot's last batch come from the snapshot; later ones are
+    read from ``table_dir``, where a filter on ``ingest_batch`` prunes the older
+    batch folders. A batch replayed after the snapshot was taken rewrites the same
+    rows, so the union still holds each ``pitch_id`` once.
+    """
+    snapshot = spark.read.parquet(snapshot_dir)
+    upto = snapshot.agg(F.max("ingest_batch")).first()[0]
+    tail = spark.read.parquet(table_dir).where(F.col("ingest_batch") > int(upto))
+    return snapshot.select(*PITCH_COLUMNS).unionByName(tail.select(*PITCH_COLUMNS))

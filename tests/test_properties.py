@@ -15,7 +15,13 @@ from dugout.plans import batting
 from dugout.sources import pitches as src
 from dugout.sources.forecasts import read_forecast, write_forecast
 from dugout.sources.tables import table_path
-from dugout.streaming.feed import read_clean_table, start_feed_stream, upsert_batch
+from dugout.streaming.feed import (
+    compact_clean_table,
+    read_clean_table,
+    read_snapshot_with_tail,
+    start_feed_stream,
+    upsert_batch,
+)
 
 
 def _sorted(df):
@@ -228,3 +234,21 @@ def test_scale_settings_grow_with_the_feed():
     assert int(big["spark.sql.adaptive.advisoryPartitionSizeInBytes"]) == 128 * mib
     capped = scale_settings(10**18, total_cores=8)
     assert capped["spark.sql.shuffle.partitions"] == "200000"
+
+
+def test_compacted_snapshot_plus_tail_equals_the_table(spark, sf0001, tmp_path):
+    raw = src.read_pitches(spark, table_path(sf0001, "pitches")).orderBy("pitch_id").limit(300).cache()
+    table, quar = str(tmp_path / "t"), str(tmp_path / "q")
+    upsert_batch(spark, raw.limit(100), 0, table, quar)
+    upsert_batch(spark, raw.limit(200), 1, table, quar)
+    snapshot = str(tmp_path / "snapshot")
+    assert compact_clean_table(spark, table, snapshot) == 1
+    with pytest.raises(Exception):
+        compact_clean_table(spark, table, snapshot)
+    upsert_batch(spark, raw, 2, table, quar)
+    upsert_batch(spark, raw.limit(200), 1, table, quar)
+    got = read_snapshot_with_tail(spark, snapshot, table)
+    assert _sorted(got) == _sorted(read_clean_table(spark, table))
+    assert got.count() == got.select("pitch_id").distinct().count()
+    assert len([d for d in os.listdir(snapshot) if d.startswith("game_year=")]) >= 1
+    raw.unpersist()
