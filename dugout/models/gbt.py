@@ -166,8 +166,8 @@ def importance_table(spark, model: PipelineModel) -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    """Persist a fitted pipeline (overwrite)."""
-    model.write().overwrite().save(path)
+    """Persist a fitted pipeline at a new ``path``; an existing path is refused rather than replaced."""
+    model.write().save(path)
 
 
 def load_model(path: str) -> PipelineModel:

@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_forecast(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Persist a forecast table (overwrite), keeping column names and types exactly."""
-    writer = df.write.mode("overwrite")
+    """Persist a forecast table at a new ``path``, keeping column names and types exactly.
+
+    An existing ``path`` is refused rather than replaced, so a forecast already
+    handed to a later job is never overwritten.
+    """
+    writer = df.write.mode("errorifexists")
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":

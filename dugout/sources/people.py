@@ -34,6 +34,6 @@ def distinct_people(people: DataFrame) -> DataFrame:
 
 
 def ingest_people(spark: SparkSession, raw: DataFrame, out_path: str) -> DataFrame:
-    """Write the de-duplicated register to ``out_path`` (overwrite) and read it back."""
-    distinct_people(raw).write.mode("overwrite").parquet(out_path)
+    """Write the de-duplicated register to a new ``out_path`` (an existing one is refused) and read it back."""
+    distinct_people(raw).write.mode("errorifexists").parquet(out_path)
     return spark.read.schema(schemas.PEOPLE).parquet(out_path)

@@ -111,9 +111,10 @@ def ingest_pitches(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFra
     """Write the clean pitch table and the quarantine table in one pass; return the clean table.
 
     Rows land under ``{out_dir}/feed`` partitioned by ``status`` (``clean`` or
-    ``quarantine``) and ``game_year``; quarantined rows carry a ``reason``. The
-    folder is overwritten, so a rerun on the same input, or on the input with rows
-    repeated or reordered, leaves the same tables. Copies share every column, so
+    ``quarantine``) and ``game_year``; quarantined rows carry a ``reason``. An
+    existing folder is refused rather than replaced. A rerun into a new folder, on
+    the same input or on the input with rows repeated or reordered, writes the same
+    tables. Copies share every column, so
     one hash partitioning on (game_year, game_pk) both drops them and lays the rows
     out for the write: the feed is shuffled once, read once, and a game (bounded in
     size) never spans tasks.
@@ -125,7 +126,7 @@ def ingest_pitches(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFra
     )
     (
         tagged.sortWithinPartitions("status", "game_year", "game_pk", "pitch_id")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("status", "game_year")
         .parquet(f"{out_dir}/feed")
     )

@@ -45,8 +45,11 @@ def test_ingest_is_idempotent_under_repeats_and_reordering(spark, sf0001, tmp_pa
     first = _sorted(src.ingest_pitches(spark, raw, str(tmp_path / "a")))
     noisy = raw.unionByName(raw.sample(fraction=0.3, seed=7)).orderBy(F.rand(3))
     second = _sorted(src.ingest_pitches(spark, noisy, str(tmp_path / "b")))
-    again = _sorted(src.ingest_pitches(spark, noisy, str(tmp_path / "b")))
+    again = _sorted(src.ingest_pitches(spark, noisy, str(tmp_path / "c")))
     assert first == second == again
+    with pytest.raises(Exception):
+        src.ingest_pitches(spark, noisy, str(tmp_path / "b"))
+    assert _sorted(src.read_clean_pitches(spark, src.clean_path(str(tmp_path / "b")))) == second
     ids = [r[0] for r in first]
     assert len(ids) == len(set(ids))
 
@@ -78,6 +81,9 @@ def test_forecast_round_trip_keeps_names(spark, tmp_path):
     back = read_forecast(spark, path)
     assert back.columns == ["batter", "Plate_Appearances"]
     assert _sorted(back) == _sorted(df)
+    with pytest.raises(Exception):
+        write_forecast(df.limit(1), path)
+    assert _sorted(read_forecast(spark, path)) == _sorted(df)
 
 
 def _training(spark, n=400):
