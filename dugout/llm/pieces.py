@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -28,7 +28,7 @@ MARK = "▁"
 UNIGRAM, BPE = 1, 2
 UNKNOWN_PENALTY = 10.0
 BATCH_BYTES = 4 << 20
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 500_000
 MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 
@@ -56,23 +56,47 @@ class PieceEncoder:
         self.whole_texts = any(MARK in p.lstrip(MARK) for p in self.ids)
         values = {i: p.encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in self.byte_ids.items()}
         self.values = [values.get(i, b"" if i != self.unknown_id else " ⁇ ".encode()) for i in range(len(proto.pieces))]
+        self.codes = {p: np.int32(i).tobytes() for p, i in self.ids.items()}
+        self.unknown = np.int32(self.unknown_id).tobytes()
         self.follows = lru_cache(maxsize=1 << 18)(self._follows)
+        self.edges = lru_cache(maxsize=None)(self._edges)
+        self.known: dict[str, bytes] = {}
 
-    def merge(self, word: str) -> list[str]:
-        """Merge neighbours into the piece of the highest score, leftmost first, until none can be merged."""
+    def merge(self, word: str, stop: str | None = None) -> list[str]:
+        """Merge neighbours into the piece of the highest score, leftmost first, until none can be merged or ``stop`` is next."""
         parts = list(word)
         while True:
             options = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ids]
             if not options:
                 return parts
             _, i = min(options)
+            if parts[i] + parts[i + 1] == stop:
+                return parts
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
+    def _edges(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]]:
+        """What stands at the right and at the left edge of ``piece`` while it is merged, from the whole down to a character.
+
+        Each part comes with the score of the merge that takes it up (minus infinity for the whole piece).
+        """
+        right, left = [(piece, -np.inf)], [(piece, -np.inf)]
+        if len(piece) > 1:
+            a, b = self.merge(piece, stop=piece)
+            right += [(b, self.scores[piece]), *self.edges(b)[0][1:]]
+            left += [(a, self.scores[piece]), *self.edges(a)[1][1:]]
+        return right, left
+
     def _follows(self, left: str, right: str) -> bool:
-        return self.merge(left + right) == [left, right]
+        """Whether merging ``left + right`` leaves both whole: no pair of parts that meet may merge before they are taken up."""
+        for a, taken_a in self.edges(left)[0]:
+            for b, taken_b in self.edges(right)[1]:
+                score = self.scores.get(a + b)
+                if score is not None and score > taken_a and score >= taken_b:
+                    return False
+        return True
 
-    def _reach(self, word: str, states: list[tuple[float, str]], end: int) -> tuple[float, str]:
-        """Forward state of ``word[:end]``: score and last piece of its best segmentation.
+    def _reach(self, word: str, states: list[tuple[float, str, bytes]], end: int) -> tuple[float, str]:
+        """Score and last piece of the best segmentation of ``word[:end]``.
 
         Candidates are the pieces that end here, shortest first; the search goes on while what it has read
         is the end of some piece.
@@ -82,7 +106,7 @@ class PieceEncoder:
         piece = word[start]
         while True:
             if piece in self.ids or start == end - 1:
-                score, before = states[start]
+                score, before, _ = states[start]
                 if not self.bpe:
                     best = max(best, (score + self.scores.get(piece, self.unknown_score), piece))
                 elif not before or self.follows(before, piece):
@@ -94,9 +118,12 @@ class PieceEncoder:
             if piece not in self.endings:
                 return best
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """Piece ids of each distinct marked word, walking their trie depth first."""
-        found, last, states = {}, "", [(0.0, "")]
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Piece ids (int32) of each distinct marked word, walking their trie depth first.
+
+        A forward state also holds the ids of its segmentation, so a word is done when its last state is.
+        """
+        found, last, states = {}, "", [(0.0, "", b"")]
         for word in sorted(words):
             shared = 0
             for a, b in zip(last, word):
@@ -105,28 +132,29 @@ class PieceEncoder:
                 shared += 1
             del states[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                states.append(self._reach(word, states, end))
-            pieces, end = [], len(word)
-            while end:
-                pieces.append(states[end][1])
-                end -= len(pieces[-1])
-            pieces.reverse()
+                score, piece = self._reach(word, states, end)
+                states.append((score, piece, self._append(states[end - len(piece)][2], piece)))
+            found[word] = states[-1][2]
             if self.bpe and word.startswith(MARK * 2):
-                pieces = self.merge(word)
-            found[word] = self._piece_ids(pieces)
+                found[word] = reduce(self._append, self.merge(word), b"")
             last = word
         return found
 
-    def _piece_ids(self, pieces: list[str]) -> list[int]:
-        ids: list[int] = []
-        for piece in pieces:
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            elif self.byte_ids:
-                ids += [self.byte_ids[b] for b in piece.encode("utf-8", "replace")]
-            elif not ids or ids[-1] != self.unknown_id:
-                ids.append(self.unknown_id)
-        return ids
+    def _append(self, ids: bytes, piece: str) -> bytes:
+        code = self.codes.get(piece)
+        if code is not None:
+            return ids + code
+        if self.byte_ids:
+            return ids + np.array([self.byte_ids[b] for b in piece.encode("utf-8", "replace")], dtype=np.int32).tobytes()
+        return ids if ids.endswith(self.unknown) else ids + self.unknown
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Piece ids of whole texts; words are remembered from call to call, up to a bound."""
+        split = [self.words(t) for t in texts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        self.known.update(self.encode_words(set().union(*split).difference(self.known)))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32) for words in split]
 
     def words(self, text: str) -> list[str]:
         marked = (MARK if self.dummy_prefix and text else "") + text.replace(" ", MARK)
@@ -138,44 +166,50 @@ class PieceEncoder:
         return text[1:] if self.dummy_prefix and text.startswith(" ") else text
 
 
-def _shared_encoder(df: DataFrame, model_file: str):
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> PieceEncoder:
+    """One encoder per worker process, so tasks after the first find its words known."""
+    return PieceEncoder(model)
+
+
+def _shared_model(df: DataFrame, model_file: str):
     with open(model_file, "rb") as f:
         return df.sparkSession.sparkContext.broadcast(f.read())
 
 
-def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", out: str = "piece_ids") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_file: str, text_col: str = "text", out: str = "piece_ids", decoded: str | None = None
+) -> DataFrame:
     """``docs`` with ``out``: the ids of each whole text's pieces, as the library gives them without begin and end marks.
 
-    ``model_file`` is read on the driver and sent to the tasks. A null or empty text has no pieces. An existing column
-    named ``out`` is replaced; all others stay.
+    With ``decoded``, a column of that name holds the text the ids decode to. ``model_file`` is read on the driver and sent to
+    the tasks. A null or empty text has no pieces. Existing columns of these names are replaced; all others stay.
     """
-    model = _shared_encoder(docs, model_file)
+    model = _shared_model(docs, model_file)
 
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder, known = PieceEncoder(model.value), {}
+    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(model.value)
         for batch in texts:
             values, found = batch.fillna("").tolist(), []
             for start, end in byte_batches([len(t) for t in values], BATCH_BYTES):
-                split = [encoder.words(t) for t in values[start:end]]
-                if len(known) > KNOWN_WORDS:
-                    known.clear()
-                known.update(encoder.encode_words(set().union(*split).difference(known)))
-                for words in split:
-                    ids: list[int] = []
-                    for word in words:
-                        ids += known[word]
-                    found.append(np.array(ids, dtype=np.int32))
-            yield pd.Series(found, dtype=object)
+                found += encoder.encode(values[start:end])
+            columns = {"ids": found}
+            if decoded:
+                columns["decoded"] = [encoder.decode(ids.tolist()) for ids in found]
+            yield pd.DataFrame(columns)
 
-    return docs.withColumn(out, F.pandas_udf(encode, "array<int>")(F.col(text_col)))
+    kind = "ids array<int>" + ", decoded string" * bool(decoded)
+    coded = docs.withColumn("_coded", F.pandas_udf(encode, kind)(F.col(text_col)))
+    columns = {out: F.col("_coded.ids")} | ({decoded: F.col("_coded.decoded")} if decoded else {})
+    return coded.withColumns(columns).drop("_coded")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, ids_col: str = "piece_ids", out: str = "decoded") -> DataFrame:
     """``encoded`` with ``out``: the text of each row's piece ids, empty for null or no ids; other columns stay."""
-    model = _shared_encoder(encoded, model_file)
+    model = _shared_model(encoded, model_file)
 
     def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = PieceEncoder(model.value)
+        encoder = _encoder(model.value)
         for batch in ids:
             yield pd.Series([encoder.decode(x.tolist()) if x is not None else "" for x in batch], dtype=object)
 
@@ -189,6 +223,5 @@ def model_path(tokenizer_dir: str | None = None) -> str:
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Piece ids of every document and the text they decode to."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    model_file = model_path(tokenizer_dir)
-    decoded = decode_pieces(encode_pieces(docs, model_file), model_file)
-    return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "decoded")
+    coded = encode_pieces(docs, model_path(tokenizer_dir), decoded="decoded")
+    return coded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "decoded")
