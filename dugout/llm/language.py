@@ -112,23 +112,23 @@ def train_language_model(
     return LanguageModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)), np.log(priors / priors.sum()))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Returns ``id_col``, ``lang_pred`` and ``score`` (the language's posterior probability) per row of ``docs``.
+def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
+    """Struct of ``lang_pred`` and ``score`` (the language's posterior probability) for a text column.
 
     A null text, a text without any letter, and every text under a model without languages are
     ``und`` with score 0. Whole texts are read; a very long one is scored piece by piece. Equal scores
-    go to the language that comes first in the alphabet. Other columns are ignored.
+    go to the language that comes first in the alphabet.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
 
-    def identify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
         for batch in batches:
-            texts = batch["text"].fillna("").tolist()
+            texts = batch.fillna("").tolist()
             best = np.full(len(texts), len(model.languages))
             scores = np.zeros(len(texts))
-            if model.languages:
+            if model.languages and texts:
                 pieces, owners = _pieces(texts)
                 logs = np.tile(model.log_priors, (len(texts), 1))
                 for start, end in byte_batches([len(p) for p in pieces], PIECE_CHARS):
@@ -139,11 +139,15 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
                 lettered = np.array([any(map(str.isalpha, t)) for t in texts], dtype=bool)
                 best = np.where(lettered, logs.argmax(axis=1), best)
                 scores = np.where(lettered, 1 / odds.sum(axis=1), 0.0)
-            yield pd.DataFrame({"id": batch["id"], "lang_pred": names[best], "score": scores})
+            yield pd.DataFrame({"lang_pred": names[best], "score": scores})
+
+    return F.pandas_udf(identify, "lang_pred string, score double")(text)
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(identify, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
+
+def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Returns ``id_col``, ``lang_pred`` and ``score`` per row of ``docs`` (see ``language_of``); other columns are ignored."""
+    found = docs.select(F.col(id_col), language_of(docs.sparkSession, model, F.col(text_col)).alias("found"))
+    return found.select(id_col, "found.lang_pred", "found.score")
 
 
 def held_out(id_col: str = "doc_id") -> Column:
