@@ -27,8 +27,8 @@ from dugout.llm.common import byte_batches, table
 MARK = "▁"
 UNIGRAM, BPE = 1, 2
 UNKNOWN_PENALTY = 10.0
-BATCH_BYTES = 4 << 20
-KNOWN_WORDS = 500_000
+BATCH_BYTES = 2 << 20
+KNOWN_WORDS = 300_000
 MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 
@@ -58,7 +58,7 @@ class PieceEncoder:
         self.values = [values.get(i, b"" if i != self.unknown_id else " ⁇ ".encode()) for i in range(len(proto.pieces))]
         self.codes = {p: np.int32(i).tobytes() for p, i in self.ids.items()}
         self.unknown = np.int32(self.unknown_id).tobytes()
-        self.follows = lru_cache(maxsize=1 << 18)(self._follows)
+        self.follows = lru_cache(maxsize=1 << 17)(self._follows)
         self.edges = lru_cache(maxsize=None)(self._edges)
         self.known: dict[str, bytes] = {}
 
@@ -190,13 +190,12 @@ def encode_pieces(
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(model.value)
         for batch in texts:
-            values, found = batch.fillna("").tolist(), []
+            values = batch.fillna("").tolist()
             for start, end in byte_batches([len(t) for t in values], BATCH_BYTES):
-                found += encoder.encode(values[start:end])
-            columns = {"ids": found}
-            if decoded:
-                columns["decoded"] = [encoder.decode(ids.tolist()) for ids in found]
-            yield pd.DataFrame(columns)
+                columns = {"ids": encoder.encode(values[start:end])}
+                if decoded:
+                    columns["decoded"] = [encoder.decode(ids.tolist()) for ids in columns["ids"]]
+                yield pd.DataFrame(columns)
 
     kind = "ids array<int>" + ", decoded string" * bool(decoded)
     coded = docs.withColumn("_coded", F.pandas_udf(encode, kind)(F.col(text_col)))
