@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from dugout.llm.common import byte_batches, stored, table
 
 LENGTH = 100
-GRAM = 24
+GRAM = 48
 SLOT_BITS = 28
 BLOCK_BITS = 20
 FREQUENT = 2048
@@ -272,6 +272,13 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
             done = batch[known]
             yield pd.DataFrame({"id": done["id"], "start": done["start"], "end": done["start"] + done["size"]})
             part = batch[~known].drop_duplicates(["key", "id", "start", "size"])
+            again = part.duplicated(["key", "span"])
+            done = part[again]
+            yield pd.DataFrame({"id": done["id"], "start": done["start"], "end": done["start"] + done["size"]})
+            part = part[~again]
+            # A run repeats nothing within itself, so one without another of its key is done.
+            open_keys = [sorter.key, *part["key"].tail(1)]
+            part = part[part["key"].duplicated(keep=False) | part["key"].isin(open_keys)]
             for a, b in byte_batches(part["size"].tolist(), SHARD_BYTES):
                 rows = part.iloc[a:b]
                 flags, starts = sorter.repeated(rows["key"].tolist(), rows["span"].tolist())
