@@ -7,15 +7,17 @@ wherever it stands, and two texts can be matched anchor by anchor. The anchors i
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dugout.llm.common import stored, table
+from dugout.llm.common import table
 
 PIECE = r"[^\x20\x09-\x0D]{1,12}"
 RUN = 8
+RANGE_ROWS = 5_000
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -23,6 +25,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def no_anchors() -> Column:
+    return F.array().cast("array<int>")
+
+
 def anchors(text: Column, run: int = RUN) -> Column:
     """Hashes (array<int>) of the closed syncmers of a whole text, in text order.
 
@@ -44,9 +50,9 @@ def anchors(text: Column, run: int = RUN) -> Column:
         pieces,
         lambda p: F.when(F.size(p) >= run, select(p))
         .when(F.size(p) > 0, F.array(F.hash(p)))
-        .otherwise(F.array().cast("array<int>")),
+        .otherwise(no_anchors()),
     )
-    return F.coalesce(found, F.array().cast("array<int>"))
+    return F.coalesce(found, no_anchors())
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -60,49 +66,68 @@ def printed(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda a: F.lpad(F.hex(a.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
 
 
-def neighbours(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Each distinct id with the next one in ascending order (``id``, ``next_id``); the last is followed by the first.
+def range_starts(docs: DataFrame, id_col: str = "doc_id", rows: int = RANGE_ROWS) -> list:
+    """The smallest id of each range when ids are cut, in order, into ranges of about ``rows`` documents."""
+    ids = docs.select(F.col(id_col).alias("id")).where("id is not null")
+    dealt = ids.repartitionByRange(max(1, math.ceil(ids.count() / rows)), "id")
+    starts = dealt.groupBy(F.spark_partition_id().alias("part")).agg(F.min("id").alias("start"))
+    return sorted(r["start"] for r in starts.collect())
 
-    Ids are range-partitioned; a window orders them inside each range, and the first ids of the ranges join
-    one range to the next.
-    """
-    ids = docs.select(F.col(id_col).alias("id")).where(F.col(id_col).isNotNull()).distinct()
-    ranged = stored(ids.repartitionByRange("id").withColumn("part", F.spark_partition_id()), "id-ranges")
-    firsts = ranged.groupBy("part").agg(F.min("id").alias("first"))
-    after = F.lead("first").over(Window.orderBy("part"))
-    seams = firsts.select("part", F.coalesce(after, F.min("first").over(Window.partitionBy())).alias("next_first"))
-    inside = F.lead("id").over(Window.partitionBy("part").orderBy("id"))
-    return ranged.withColumn("inside", inside).join(seams, "part").select("id", F.coalesce("inside", "next_first").alias("next_id"))
 
+def range_of(value: Column, starts: list) -> Column:
+    """How many of the sorted ``starts`` are at or below ``value``, by binary search; 0 for null."""
+    bounds = F.array(*[F.lit(s) for s in starts])
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(starts).bit_length()))])
+
+    def step(at: Column, ahead: Column) -> Column:
+        within = at + ahead <= len(starts)
+        return F.when(within & (F.get(bounds, at + ahead - 1) <= value), at + ahead).otherwise(at)
 
-def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run: int = RUN) -> DataFrame:
+    return F.aggregate(steps, F.lit(0), step)
+
+
+def edited_fingerprints(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run: int = RUN, range_rows: int = RANGE_ROWS
+) -> DataFrame:
     """Fingerprints of every text and of an edited version, to measure how well fingerprints tell edits from other texts.
 
     The edited text keeps the first half of the characters and goes on with as many of the next document's as were
     cut, or all it has. Returns ``id_col``, ``n_chars``, ``edited`` (the text), ``anchors``, ``edited_anchors`` and
-    ``next_anchors``. Null texts count as empty. Rows that repeat an id are treated each; where such an id is the
-    next one, its smallest text counts. A row without an id, and the only row of a table, is followed by nothing and by
-    itself. Other columns are ignored.
+    ``next_anchors``. Documents follow one another by id, then text; rows without an id come before all others, and the
+    last document is followed by the first that has an id. Null texts count as empty. Other columns are ignored.
+
+    Texts are shuffled once, into ranges of ids; a window finds the next document inside a range, and the few texts
+    that begin a range are looked up for the last of the range before.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"))
-    order = stored(neighbours(docs, id_col), "neighbours")
-    sizes = texts.groupBy("id").agg(F.max(F.length("text")).alias("wanted"))
-    before = order.join(sizes, "id").select(F.col("next_id").alias("id"), F.col("id").alias("before"), F.floor(F.col("wanted") / 2).cast("int").alias("wanted"))
-
-    own = texts.withColumn("anchors", anchors(F.col("text"), run))
-    following = (
-        own.join(before, "id")
-        .select("before", F.struct(F.substring(F.col("text"), F.lit(1), F.col("wanted")).alias("start"), F.col("anchors")).alias("next"))
-        .groupBy("before")
-        .agg(F.min("next").alias("next"))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    starts = range_starts(docs, id_col, range_rows)
+    part = range_of(F.col("id"), starts) if starts else F.lit(0)
+    ranged = texts.withColumn("part", part)
+    own = ranged.withColumn("anchors", anchors(F.col("text"), run))
+
+    begins = F.get(F.array(*[F.lit(s) for s in starts]), F.col("part") - 1) == F.col("id") if starts else F.lit(False)
+    first = ranged.where(begins).groupBy("part").agg(F.min("text").alias("text"))
+    # The first range follows both the last one and rows without an id.
+    before = F.when(F.col("part") == 1, F.array(F.lit(0), F.lit(len(starts)))).otherwise(F.array(F.col("part") - 1))
+    seams = first.select(
+        F.explode(before).alias("part"), F.col("text").alias("seam_text"), anchors(F.col("text"), run).alias("seam_anchors")
     )
+
+    order = Window.partitionBy("part").orderBy("id", "text")
     n_chars = F.length("text")
-    start = F.coalesce(F.substring(F.col("next.start"), F.lit(1), F.floor(n_chars / 2).cast("int")), F.lit(""))
+    start = F.coalesce(F.substring(F.col("next_text"), F.lit(1), F.floor(n_chars / 2).cast("int")), F.lit(""))
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.ceil(n_chars / 2).cast("int")), start)
     return (
-        own.join(following, own["id"] == following["before"], "left")
-        .select("id", n_chars.cast("long").alias("n_chars"), edited.alias("edited"), "anchors", F.coalesce("next.anchors", F.array().cast("array<int>")).alias("next_anchors"))
+        own.withColumns({"next_text": F.lead("text").over(order), "next_anchors": F.lead("anchors").over(order)})
+        .join(seams, "part", "left")
+        .withColumn("next_text", F.coalesce("next_text", "seam_text"))
+        .select(
+            "id",
+            n_chars.cast("long").alias("n_chars"),
+            edited.alias("edited"),
+            "anchors",
+            F.coalesce("next_anchors", "seam_anchors", no_anchors()).alias("next_anchors"),
+        )
         .withColumn("edited_anchors", anchors(F.col("edited"), run))
         .withColumnRenamed("id", id_col)
     )
