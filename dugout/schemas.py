@@ -57,3 +57,7 @@ OBSERVED_GAMES = T.StructType(
 OBSERVED_PA = T.StructType(
     [T.StructField("batter", T.StringType()), T.StructField("PA", T.IntegerType())]
 )
+
+OBSERVED_MISSED = T.StructType(
+    [T.StructField("batter", T.StringType()), T.StructField("games_missed", T.IntegerType())]
+)

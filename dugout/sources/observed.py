@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout import schemas
+from dugout.sources.pitches import read_csv
 
 
 def read_actuals(spark: SparkSession, path: str, kind: str, fmt: str = "parquet") -> DataFrame:
-    """Load observed games (``kind='games'``) or plate appearances (``kind='pa'``)."""
-    schema = {"games": schemas.OBSERVED_GAMES, "pa": schemas.OBSERVED_PA}[kind]
+    """Load observed games (``kind='games'``), plate appearances (``'pa'``) or games missed (``'missed'``)."""
+    schema = {"games": schemas.OBSERVED_GAMES, "pa": schemas.OBSERVED_PA, "missed": schemas.OBSERVED_MISSED}[kind]
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("nullValue", "NA").csv(path)
-        return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+        return read_csv(spark, path, schema)
     raise ValueError(f"unsupported format: {fmt}")
 
 

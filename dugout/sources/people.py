@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout import schemas
+from dugout.sources.pitches import read_csv
 
 
 def read_people(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -13,10 +14,7 @@ def read_people(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     if fmt == "parquet":
         return spark.read.schema(schemas.PEOPLE).parquet(path)
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("nullValue", "NA").csv(path)
-        return raw.select(
-            *[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schemas.PEOPLE.fields]
-        )
+        return read_csv(spark, path, schemas.PEOPLE)
     raise ValueError(f"unsupported format: {fmt}")
 
 

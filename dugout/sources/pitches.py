@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from dugout import schemas
 from dugout.functions.columns import nan_to_null
@@ -21,25 +22,29 @@ from dugout.functions.columns import nan_to_null
 PITCH_COLUMNS = tuple(f.name for f in schemas.PITCHES.fields)
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A CSV file with a header as ``schema``: columns are found by name and cast.
+
+    Empty (also quoted) and ``NA`` cells are missing, and so is a declared column that the file lacks.
+    """
+    raw = spark.read.option("header", True).option("nullValue", "NA").csv(path)
+
+    def typed(field: StructField) -> Column:
+        cell = F.col(f"`{field.name}`") if field.name in raw.columns else F.lit(None).cast("string")
+        return F.when(cell != "", cell).cast(field.dataType).alias(field.name)
+
+    return raw.select(*[typed(f) for f in schema.fields])
+
+
 def read_pitches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Load the feed with the declared schema, columns bound by name.
 
-    Parquet binds by name directly. CSV is read with its header as text and each
-    declared column is selected by name and cast, so column order in the file does
-    not matter; empty and ``NA`` cells are missing.
+    Parquet binds by name directly; CSV goes through ``read_csv``.
     """
     if fmt == "parquet":
         return spark.read.schema(schemas.PITCHES).parquet(path)
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("nullValue", "NA").csv(path)
-        present = set(raw.columns)
-        cols = []
-        for f in schemas.PITCHES.fields:
-            if f.name in present:
-                cols.append(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name))
-            else:
-                cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        return raw.select(*cols)
+        return read_csv(spark, path, schemas.PITCHES)
     raise ValueError(f"unsupported format: {fmt}")
 
 
@@ -119,7 +124,7 @@ def ingest_pitches(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFra
     out for the write: the feed is shuffled once, read once, and a game (bounded in
     size) never spans tasks.
     """
-    cleaned = distinct_pitches(clean_values(raw.select(*PITCH_COLUMNS)), ("game_year", "game_pk"))
+    cleaned = distinct_pitches(clean_values(raw), ("game_year", "game_pk"), PITCH_COLUMNS)
     reason = quarantine_reason()
     tagged = cleaned.withColumn("reason", reason).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))

@@ -14,6 +14,7 @@ _SCHEMAS = {
     "people": schemas.PEOPLE,
     "observed_games": schemas.OBSERVED_GAMES,
     "observed_pa": schemas.OBSERVED_PA,
+    "observed_missed": schemas.OBSERVED_MISSED,
 }
 
 

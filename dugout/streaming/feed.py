@@ -15,50 +15,51 @@ Exactly-once across stops and restarts:
   writes only its own ``ingest_batch`` partitions, with dynamic partition
   overwrite, so a replay replaces its own earlier output instead of adding to it;
 - the anti-join that skips known pitch_ids reads only partitions of earlier
-  batches, only the seasons and games present in the batch, so a replay never
-  mistakes its own earlier output for an earlier delivery and a batch never
-  scans the whole table.
+  batches, and of those only the batch's seasons and its range of game ids, so a
+  replay never mistakes its own earlier output for an earlier delivery and a
+  batch never scans the whole table.
 
 No watermark is used: late rows are kept however late they arrive.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from dugout import schemas
-from dugout.sources.pitches import PITCH_COLUMNS, clean_values, split_valid
+from dugout.sources.pitches import PITCH_COLUMNS, clean_values, distinct_pitches, split_valid
 
+STORED = StructType([*schemas.PITCHES.fields, StructField("ingest_batch", IntegerType())])
 
-def _stored_ids(
-    spark: SparkSession, table_dir: str, batch_id: int, seasons: list[int], games: DataFrame
-) -> DataFrame | None:
-    """pitch_ids stored by earlier batches for the games in this batch.
 
-    Copies of a pitch share its season and game, so only those partitions and
-    games are read. The batch's game list is bounded by the micro-batch size
-    (``maxFilesPerTrigger``), which makes it safe to broadcast.
+def _stored_ids(spark: SparkSession, table_dir: str, batch_id: int, seasons: list[int], games: tuple[int, int]) -> DataFrame | None:
+    """pitch_ids stored by earlier batches in the seasons and between the game ids of this batch; None before the first write.
+
+    Files are sorted by ``game_pk``, so the range skips most of an earlier file. Only a table that does not exist yet
+    counts as empty: any other error ends the batch, which Spark then repeats.
     """
     try:
-        stored = spark.read.parquet(table_dir)
-    except Exception:
-        return None
-    if "ingest_batch" not in stored.columns:
-        return None
+        stored = spark.read.schema(STORED).parquet(table_dir)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
     earlier = stored.where((F.col("ingest_batch") < batch_id) & F.col("game_year").isin(seasons))
-    return earlier.join(F.broadcast(games), "game_pk", "left_semi").select("pitch_id")
+    return earlier.where(F.col("game_pk").between(*games)).select("pitch_id")
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str, quarantine_dir: str) -> None:
     """Clean one micro-batch and add its new pitch_ids to the clean table (idempotent per batch id)."""
-    cleaned = clean_values(batch.select(*PITCH_COLUMNS)).dropDuplicates(["pitch_id"])
+    cleaned = distinct_pitches(clean_values(batch), ("game_year", "game_pk"), PITCH_COLUMNS)
     valid, rejected = split_valid(cleaned)
     valid = valid.persist()
-    seasons = [r["game_year"] for r in valid.select("game_year").distinct().collect()]
-    if seasons:
-        known = _stored_ids(spark, table_dir, batch_id, seasons, valid.select("game_pk").distinct())
+    found = valid.agg(F.collect_set("game_year").alias("seasons"), F.min("game_pk").alias("low"), F.max("game_pk").alias("high")).first()
+    if found["seasons"]:
+        known = _stored_ids(spark, table_dir, batch_id, found["seasons"], (found["low"], found["high"]))
         fresh = valid if known is None else valid.join(known, "pitch_id", "left_anti")
         (
             fresh.withColumn("ingest_batch", F.lit(int(batch_id)))
