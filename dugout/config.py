@@ -12,7 +12,7 @@ import math
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_WORK_DIRS: dict[str, str] = {}
 
@@ -40,21 +40,19 @@ def scale_settings(
     total_cores: int,
     partition_bytes: int = 256 * 1024 * 1024,
     shuffled_share: float = 0.3,
-    max_partitions: int = 200_000,
 ) -> dict[str, str]:
     """SQL settings sized for a feed of ``input_bytes`` (Parquet on disk) on ``total_cores`` cores.
 
     Scans split files into ``partition_bytes`` pieces. The first shuffle of a query
     is the pitch-level exchange, which carries only the columns the query reads
     (about ``shuffled_share`` of the feed), so the shuffle starts with enough
-    partitions for pieces of ``partition_bytes`` each, at least two per core and at
-    most ``max_partitions``. AQE then merges small pieces after each stage and
+    partitions for pieces of ``partition_bytes`` each, at least two per core. AQE then merges small pieces after each stage and
     splits skewed join partitions; joins are broadcast only when the measured
     side is under the broadcast threshold.
     """
     shuffled = max(1, int(input_bytes * shuffled_share))
     wanted = math.ceil(shuffled / partition_bytes)
-    partitions = min(max(wanted, 2 * total_cores), max_partitions)
+    partitions = max(wanted, 2 * total_cores)
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
@@ -113,3 +111,15 @@ def checkpoint(spark: SparkSession, df):
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{folder}/checkpoints")
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared working folder and read back.
+
+    Later jobs read the files, so nothing upstream is computed again and a lost
+    executor costs a read rather than a rerun.
+    """
+    spark = df.sparkSession
+    path = run_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -259,15 +259,19 @@ def batter_team_splits(pitches: DataFrame) -> DataFrame:
 
 
 def team_season_batting(pitches: DataFrame) -> DataFrame:
-    """Season batting totals and rates per batting team."""
-    aggs = batting_count_aggs()
-    counts = (
+    """Season batting totals and rates per batting team, from one row per team, game and batter."""
+    aggs = {n: c for n, c in batting_count_aggs().items() if n in BATTING_COUNT_COLUMNS and n not in ("games_played", "tb")}
+    lines = (
         pitches.withColumn("team", batting_team())
-        .groupBy("team", "game_year")
+        .groupBy("team", "game_year", "game_pk", "batter")
+        .agg(*[c.alias(n) for n, c in aggs.items()])
+    )
+    counts = (
+        lines.groupBy("team", "game_year")
         .agg(
             F.count_distinct("game_pk").alias("games"),
             F.count_distinct("batter").alias("batters_used"),
-            *[aggs[n].alias(n) for n in BATTING_COUNT_COLUMNS if n not in ("games_played", "tb")],
+            *[F.sum(n).alias(n) for n in aggs],
         )
         .withColumn("tb", total_bases())
     )
@@ -349,3 +353,22 @@ def batter_side_splits(pitches: DataFrame) -> DataFrame:
     keys = ("batter", "game_year", "stand")
     lines = batting_rates(batting_counts(pitches, keys))
     return lines.select(*keys, "games_played", "plate_appearances", "at_bats", "hits", "tb", "ba", "obp", "slg", "ops")
+
+
+def starting_lineups(pitches: DataFrame, slots: int = 9) -> DataFrame:
+    """Batting order of each team in each game: the first ``slots`` different batters by their first pitch.
+
+    Repeated rows do not matter. Rows of another half than Top or Bot are ignored. A window holds one team's
+    batters of one game.
+    """
+    first = (
+        pitches.where(F.col("inning_topbot").isin("Top", "Bot"))
+        .withColumn("team", batting_team())
+        .groupBy("game_pk", "team", "batter")
+        .agg(F.min(F.struct("at_bat_number", "pitch_number", "pitch_id")).alias("first"))
+    )
+    order = F.row_number().over(Window.partitionBy("game_pk", "team").orderBy("first"))
+    dates = pitches.groupBy("game_pk").agg(F.min("game_date").alias("game_date"))
+    return first.withColumn("slot", order).where(F.col("slot") <= slots).join(dates, "game_pk").select(
+        "game_pk", "team", "slot", "batter", "game_date"
+    )

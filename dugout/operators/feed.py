@@ -46,7 +46,7 @@ def feed_quality_report(raw: DataFrame, late_days: int = 2) -> DataFrame:
 
 
 def launch_speed_quantiles_approx(
-    pitches: DataFrame, pcts: Sequence[int] = (5, 25, 50, 75, 95), accuracy: int = 10_000
+    pitches: DataFrame, pcts: Sequence[int] = (5, 25, 50, 75, 95), accuracy: int = 1_000
 ) -> DataFrame:
     """Approximate exit-speed percentiles per season (rank error about n / accuracy).
 

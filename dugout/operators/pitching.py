@@ -213,20 +213,18 @@ def pitcher_game_logs(pitches: DataFrame) -> DataFrame:
 
 
 def team_pitching_season(pitches: DataFrame) -> DataFrame:
-    """Season pitching totals per fielding team."""
-    aggs = pitching_count_aggs()
-    return (
+    """Season pitching totals per fielding team, from one row per team, game and pitcher."""
+    aggs = {n: pitching_count_aggs()[n] for n in ("outs_recorded", "batters_faced", "strikeouts", "walks")}
+    aggs["runs_allowed"] = F.coalesce(F.sum(runs_on_play()), F.lit(0))
+    lines = (
         pitches.withColumn("team", fielding_team())
-        .groupBy("team", "game_year")
-        .agg(
-            F.count_distinct("game_pk").alias("games"),
-            aggs["outs_recorded"].alias("outs_recorded"),
-            aggs["batters_faced"].alias("batters_faced"),
-            aggs["strikeouts"].alias("strikeouts"),
-            aggs["walks"].alias("walks"),
-            F.coalesce(F.sum(runs_on_play()), F.lit(0)).alias("runs_allowed"),
-            F.count_distinct("pitcher").alias("pitchers_used"),
-        )
+        .groupBy("team", "game_year", "game_pk", "pitcher")
+        .agg(*[c.alias(n) for n, c in aggs.items()])
+    )
+    return lines.groupBy("team", "game_year").agg(
+        F.count_distinct("game_pk").alias("games"),
+        *[F.sum(n).alias(n) for n in aggs],
+        F.count_distinct("pitcher").alias("pitchers_used"),
     )
 
 

@@ -8,6 +8,7 @@ the driver; binning and kernel sums run as Spark aggregates.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,7 +92,9 @@ def six_number_summary(df: DataFrame, col: str) -> DataFrame:
     )
 
 
-def compare_summaries(actual: DataFrame, actual_col: str, forecast: DataFrame, forecast_col: str) -> DataFrame:
+def compare_summaries(
+    actual: DataFrame, actual_col: str, forecast: DataFrame, forecast_col: str, labels: Sequence[str] = SUMMARY_LABELS
+) -> DataFrame:
     """Six labelled rows: the last season's summary beside the forecast's, to 2 decimals.
 
     Rounding is half away from zero.
@@ -99,7 +102,7 @@ def compare_summaries(actual: DataFrame, actual_col: str, forecast: DataFrame, f
     a = six_numbers(actual, actual_col)
     f = six_numbers(forecast, forecast_col)
     keys = ("min", "q1", "median", "mean", "q3", "max")
-    rows = [(i + 1, SUMMARY_LABELS[i], a[k], f[k]) for i, k in enumerate(keys)]
+    rows = [(i + 1, labels[i], a[k], f[k]) for i, k in enumerate(keys)]
     spark = actual.sparkSession
     df = spark.createDataFrame(rows, "position int, statistic string, last_season double, forecast double")
     return df.select(

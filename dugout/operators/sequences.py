@@ -44,35 +44,26 @@ def batter_games(pitches: DataFrame) -> DataFrame:
     return pitches.groupBy("batter", "game_year", "game_pk").agg(F.min("game_date").alias("game_date"))
 
 
-def _date_ranks(games: DataFrame, player: str) -> DataFrame:
-    """Per (player, season, date): dense rank of the date and games in the season.
-
-    The window partition is one player-season of distinct dates, so it holds at
-    most one season of calendar days however many games the player has.
-    """
-    per_date = games.groupBy(player, "game_year", "game_date").agg(F.count(F.lit(1)).alias("games_on_date"))
-    season = Window.partitionBy(player, "game_year")
-    return per_date.select(
-        player,
-        "game_year",
-        "game_date",
-        F.row_number().over(season.orderBy("game_date")).alias("game_order"),
-        F.sum("games_on_date").over(season).alias("n_games"),
-    )
-
-
 def batter_game_order(pitches: DataFrame, games: DataFrame | None = None) -> DataFrame:
     """Dense rank of each game's date among the batter's dates in the season.
 
     Both games of a doubleheader share a rank. ``games`` (one row per batter and
     game, see ``batter_games``) may be passed in when it can be built more cheaply,
     for example from the feed before repeated rows are dropped, where partial
-    aggregation shrinks it before any shuffle.
+    aggregation shrinks it before any shuffle. Games are gathered per date before
+    ranking, so a window partition is one batter-season of distinct dates.
     """
     games = batter_games(pitches) if games is None else games
-    ranks = _date_ranks(games, "batter")
-    return games.join(ranks, ["batter", "game_year", "game_date"]).select(
-        "batter", "game_year", "game_pk", "game_date", F.col("game_order").cast("int").alias("game_order"), "n_games"
+    dates = games.groupBy("batter", "game_year", "game_date").agg(F.collect_list("game_pk").alias("game_pks"))
+    season = Window.partitionBy("batter", "game_year")
+    ranked = dates.withColumns(
+        {
+            "game_order": F.row_number().over(season.orderBy("game_date")).cast("int"),
+            "n_games": F.sum(F.size("game_pks")).over(season),
+        }
+    )
+    return ranked.select(
+        "batter", "game_year", F.explode("game_pks").alias("game_pk"), "game_date", "game_order", "n_games"
     )
 
 

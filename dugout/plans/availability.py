@@ -35,9 +35,9 @@ def season_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    pitches = clean_feed(spark, data_dir)
-    appearances = av.batter_appearances(pitches)
-    schedule = av.team_schedule(av.games(pitches))
+    """The batter-by-game grid; appearances are read from the feed once, games and rosters come from them."""
+    appearances = checkpoint(spark, av.batter_appearances(clean_feed(spark, data_dir)))
+    schedule = av.team_schedule(av.games(appearances))
     return av.batter_game_grid(av.season_rosters(appearances), schedule, appearances)
 
 

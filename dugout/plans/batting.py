@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.config import stored
 from dugout.functions import events as ev
 from dugout.functions.columns import late_arrival
 from dugout.operators import batting as bat
 from dugout.operators import sequences as seq
-from dugout.plans.common import CLEAN_PITCHES_SQL, batter_game_table, batter_pitches
+from dugout.plans.common import CLEAN_PITCHES_SQL, batter_game_table, batter_pitches, clean_feed
 
 
 def _in(codes) -> str:
@@ -86,6 +87,7 @@ def lookup_player_seasons(spark: SparkSession, data_dir: str, batters=None) -> D
     """
     lines = batter_season_lines(spark, data_dir)
     if batters is None:
+        lines = stored(lines, "batter_season_lines")
         ids = lines.orderBy(F.desc("plate_appearances"), "batter").limit(3).select("batter")
         found = lines.join(ids, "batter", "left_semi")
     else:
@@ -118,6 +120,29 @@ def avg_lineup_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return seq.avg_lineup_position(batter_pitches(spark, data_dir, seq.LINEUP_INPUTS), games=batter_game_table(spark, data_dir))
 
 
+def starting_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Starting batting order of each team in each game."""
+    return bat.starting_lineups(clean_feed(spark, data_dir))
+
+
+# The first nine batters of each team and game by their first pitch.
+STARTING_LINEUPS_SQL = """
+WITH h AS (
+  SELECT *, CASE inning_topbot WHEN 'Top' THEN away_team ELSE home_team END AS team
+  FROM pitches WHERE inning_topbot IN ('Top', 'Bot')),
+f AS (
+  SELECT game_pk, team, batter, row_number() OVER (
+    PARTITION BY game_pk, team, batter ORDER BY at_bat_number, pitch_number, pitch_id) AS nth,
+    at_bat_number, pitch_number, pitch_id FROM h),
+o AS (
+  SELECT game_pk, team, batter, row_number() OVER (
+    PARTITION BY game_pk, team ORDER BY at_bat_number, pitch_number, pitch_id) AS slot FROM f WHERE nth = 1)
+SELECT game_pk, team, CAST(slot AS INTEGER) AS slot, batter, d.game_date
+FROM o JOIN (SELECT game_pk, min(game_date) AS game_date FROM pitches GROUP BY game_pk) d USING (game_pk)
+WHERE slot <= 9
+"""
+
+
 _PA = _in(ev.PLATE_APPEARANCE)
 _AB = _in(ev.AT_BAT)
 _HIT = _in(ev.HIT)

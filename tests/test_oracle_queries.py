@@ -57,6 +57,7 @@ CASES = [
     (pitching, "pitcher_workload"),
     (pitching, "pitcher_roles"),
     (batting, "batter_rolling_form"),
+    (batting, "starting_lineups"),
     (pitching, "pitcher_season_over_season"),
 ]
 

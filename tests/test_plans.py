@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from dugout.plans import batting, forecasts, pitching
+from dugout.plans import availability, batting, forecasts, pitching
+from dugout.sources.pitches import PITCH_COLUMNS, clean_values, distinct_pitches, read_pitches
+from dugout.sources.tables import table_path
 
 
 def physical_plan(df, capsys):
@@ -60,3 +62,26 @@ def test_window_queries_read_only_their_columns(spark, sf0001, capsys):
     plan = physical_plan(pitching.pitcher_platoon_splits(spark, sf0001), capsys)
     cols = {c.split(":")[0] for c in re.findall(r"ReadSchema: struct<([^>]*)>", plan)[0].split(",")}
     assert cols == {"pitch_id", "game_pk", "pitcher", "game_year", "events", "stand"}
+
+
+@pytest.mark.parametrize(
+    "build, scans",
+    [
+        (batting.batter_game_order, 1),
+        (batting.lineup_positions, 2),
+        (forecasts.season_feature_table, 2),
+        (availability.absence_streaks, 0),
+        (batting.team_season_batting, 1),
+    ],
+    ids=["game_order", "lineup_positions", "season_features", "absence_streaks", "team_season"],
+)
+def test_feed_is_scanned_no_more_than_needed(spark, sf0001, capsys, build, scans):
+    """Availability queries read the feed once beforehand, for the stored appearances."""
+    plan = physical_plan(build(spark, sf0001), capsys)
+    assert len(re.findall(r"FileScan parquet .*pitches.parquet", plan)) == scans, plan
+
+
+def test_ingest_drops_copies_with_hash_aggregates(spark, sf0001, capsys):
+    pitches = read_pitches(spark, table_path(sf0001, "pitches"))
+    plan = physical_plan(distinct_pitches(clean_values(pitches), ("game_year", "game_pk"), PITCH_COLUMNS), capsys)
+    assert "SortAggregate" not in plan and len(pitch_level_exchanges(plan)) == 1
