@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dugout.functions.columns import clamp
 from dugout.models.gbt import GBTParams, fit_gbt
-from dugout.models.tuning import cached_frame, grid_search, mean_baseline_rmse, with_folds
+from dugout.models.tuning import grid_search, mean_baseline_rmse, training_rows, with_folds
 
 FEATURES = ("age", "total_missed_streaks", "total_missed_days_in_streaks", "games_missed_2021", "games_missed_2022")
 LABEL = "games_missed_2023"
@@ -42,12 +42,12 @@ def forecast_games_missed(
     batter's row, bounded to [0, cap]. The trial log carries each point's mean
     held-out RMSE and the mean-label baseline's RMSE on the same folds.
     """
-    data = cached_frame(with_folds(features, ["batter"], folds, FOLD_SEED))
-    trials, best, rmse = grid_search(data, feature_columns, label, grid, folds)
-    baseline = mean_baseline_rmse(data, label)
+    with training_rows(with_folds(features, ["batter"], folds, FOLD_SEED), ["batter"]) as data:
+        trials, best, rmse = grid_search(data, feature_columns, label, grid, folds)
+        baseline = mean_baseline_rmse(data, label)
+        model = fit_gbt(data, feature_columns, label, best)
     trials = trials.withColumn("baseline_rmse", F.lit(baseline))
-    model = fit_gbt(data, feature_columns, label, best)
-    scored = model.transform(data).withColumn(
+    scored = model.transform(features).withColumn(
         forecast_column, clamp(F.col("prediction"), 0.0, cap).cast("double")
     )
     cols = ["batter", *features.drop("batter").columns, forecast_column]
@@ -56,4 +56,5 @@ def forecast_games_missed(
 
 def untuned_model(features: DataFrame, params: GBTParams = GBTParams(rounds=100, eta=0.1, depth=6)) -> PipelineModel:
     """The first, untuned availability fit (100 rounds, depth 6, eta 0.1 by default)."""
-    return fit_gbt(cached_frame(features), FEATURES, LABEL, params)
+    with training_rows(features, ["batter"]) as data:
+        return fit_gbt(data, FEATURES, LABEL, params)

@@ -14,6 +14,7 @@ every step after it is the job's own aggregate, window or MLlib fit.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from dugout.models import availability as avm
 from dugout.models import batters_faced as bfm
+from dugout.models import plate_appearances as pam
 from dugout.models.gbt import GBTParams
 from dugout.models.tuning import SearchSpace
 from dugout.operators.availability import absence_streaks, availability_features, games_missed, games_missed_by_season, player_ages
@@ -143,3 +145,43 @@ def batters_faced_backtest(
         backtest_metrics(raw, "batters_faced_uncalibrated", target)
     )
     return Backtest(pairs, metrics)
+
+
+def plate_appearance_backtest(
+    season_features: DataFrame,
+    grid: DataFrame,
+    people: DataFrame,
+    seasons: Sequence[int],
+    availability_params: list[GBTParams],
+    params: list[GBTParams],
+    persist: Callable[[str, DataFrame], DataFrame] = lambda name, df: df,
+) -> Backtest:
+    """Refit the chained plate-appearance method on ``seasons`` and score its forecast of the season after them.
+
+    ``season_features`` has one row per batter-season, ``grid`` the batter-by-game rows; both are cut to ``seasons``
+    before anything is fitted. Games missed in the target season are forecast from the same history, never read.
+    """
+    last, target = seasons[-1], seasons[-1] + 1
+    frame = games_missed_frame(grid, people, target)
+    missed = avm.forecast_games_missed(
+        persist("availability", frame), availability_params, 5, 162.0, GAMES_MISSED_FEATURES, GAMES_MISSED_LABEL, "predicted"
+    )
+    availability = missed.forecast.withColumnsRenamed(
+        {
+            "games_missed_lag2": f"games_missed_{last - 2}",
+            "games_missed_lag1": f"games_missed_{last - 1}",
+            GAMES_MISSED_LABEL: f"games_missed_{last}",
+            "predicted": f"predicted_games_missed_{target}",
+        }
+    )
+    history = season_features.where(F.col("game_year").isin(list(seasons)))
+    rows = persist("model_frame", pam.pa_model_frame(history, availability, last))
+    result = pam.forecast_plate_appearances(rows, params, persist=persist, seasons=seasons)
+    persist("trials", result.trials)
+    lines = season_features.select(F.col("batter").alias("player"), "game_year", pam.LABEL)
+    pairs = (
+        result.forecast.select(F.col("batter").alias("player"), F.col("Plate_Appearances").alias("predicted"))
+        .join(lines.where(F.col("game_year") == last).select("player", F.col(pam.LABEL).alias("last")), "player")
+        .join(lines.where(F.col("game_year") == target).select("player", F.col(pam.LABEL).alias("actual")), "player", "left")
+    )
+    return Backtest(pairs, backtest_metrics(pairs, "plate_appearances", target))

@@ -9,6 +9,7 @@ season's pitchers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from dugout.functions.columns import log_target
 from dugout.models.gbt import GBTParams, fit_gbt
-from dugout.models.tuning import SearchSpace, cached_frame, random_search
-from dugout.operators.evaluation import calibration_factor, regression_metrics, tail_percent_error
+from dugout.models.tuning import SearchSpace, random_search, training_rows
+from dugout.operators.evaluation import calibrate, calibration_factor, regression_metrics, tail_percent_error
 from dugout.operators.pitching import LINE_MEASURES
 from dugout.operators.splits import stratified_split
 
@@ -68,6 +69,7 @@ class BattersFacedResult:
     model: PipelineModel
     best: GBTParams
     factor: float
+    held_out: DataFrame
 
 
 def forecast_batters_faced(
@@ -78,23 +80,25 @@ def forecast_batters_faced(
     season: int = 2023,
     threshold: float = 500.0,
     forecast_column: str = "predicted_batters_faced_2024",
+    persist: Callable[[str, DataFrame], DataFrame] = lambda name, df: df,
 ) -> BattersFacedResult:
     """Split, search, evaluate, calibrate and forecast next-season batters faced per pitcher.
 
     The metrics row holds the held-out MAE and RMSE on the original scale, the RMSE
     of predicting the training mean, and the tail error and calibration factor.
 
+    ``persist(name, df)`` writes the split and reads it back, since every trial reads it.
     Missing measures are zero-filled with a missing flag per feature, in training
     and in scoring alike, so one rule holds for both.
     """
     rows = model_rows(training)
-    split = cached_frame(stratified_split(rows, KEYS, LABEL, 0.7, SPLIT_SEED))
-    train = split.where("in_train")
-    test = split.where(~F.col("in_train"))
-    trials, best, model = random_search(
-        train, test, FEATURES, LOG_LABEL, held_out_rmse, space, draws, SEARCH_SEED,
-        weight="sample_weight", flag_missing=True,
-    )
+    split = persist("batters_faced_split", stratified_split(rows, KEYS, LABEL, 0.7, SPLIT_SEED))
+    train, test = split.where("in_train"), split.where(~F.col("in_train"))
+    with training_rows(train, KEYS) as data:
+        trials, best, model = random_search(
+            data, test, FEATURES, LOG_LABEL, held_out_rmse, space, draws, SEARCH_SEED,
+            weight="sample_weight", flag_missing=True,
+        )
     pairs = original_scale(model, test)
     errors = regression_metrics(pairs)
     tail = tail_percent_error(pairs, threshold)
@@ -115,9 +119,10 @@ def forecast_batters_faced(
     forecast = scored.select(
         "pitcher", (F.exp("prediction") * F.lit(factor)).alias(forecast_column)
     )
-    return BattersFacedResult(forecast, trials, metrics, model, best, factor)
+    return BattersFacedResult(forecast, trials, metrics, model, best, factor, calibrate(pairs, tail_row["pct"]))
 
 
 def quick_model(training: DataFrame, params: GBTParams = GBTParams(rounds=20, eta=0.1, depth=4, seed=SEARCH_SEED)) -> PipelineModel:
     """One weighted fit on every positive-label row (no search), for persistence checks."""
-    return fit_gbt(cached_frame(model_rows(training)), FEATURES, LOG_LABEL, params, "sample_weight", True)
+    with training_rows(model_rows(training), KEYS) as data:
+        return fit_gbt(data, FEATURES, LOG_LABEL, params, "sample_weight", True)

@@ -160,6 +160,15 @@ def feature_importance(model: PipelineModel, features: Sequence[str] | None = No
     return out
 
 
+def feature_gains(model: PipelineModel) -> list[tuple[str, float, float]]:
+    """Like ``feature_importance`` with one row per feature: the gain of a missing flag counts towards its feature."""
+    gains: dict[str, float] = {}
+    for column, gain in zip(model.stages[1].getInputCols(), model.stages[-1].featureImportances.toArray().tolist(), strict=True):
+        gains[column[3:]] = gains.get(column[3:], 0.0) + gain
+    top = max(gains.values(), default=0.0)
+    return [(name, gain, gain / top if top > 0 else 0.0) for name, gain in gains.items()]
+
+
 def importance_table(spark, model: PipelineModel) -> DataFrame:
     """Feature importance of a fitted model as a DataFrame (one row per model column)."""
     return spark.createDataFrame(feature_importance(model), "feature string, gain double, relative_gain double")

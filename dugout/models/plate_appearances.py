@@ -9,15 +9,16 @@ feature, and the last model predicts log plate appearances for the forecast.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dugout.functions.columns import log_target
 from dugout.models.gbt import GBTParams, fit_gbt
-from dugout.models.tuning import RoundChoice, cached_frame, cv_rounds, grid_search, with_folds
+from dugout.models.tuning import RoundChoice, cv_rounds, grid_search, training_rows, with_folds
 
 BASE_FEATURES = (
     "avg_lineup_pos",
@@ -36,23 +37,15 @@ BASE_FEATURES = (
     "x_games_missed",
 )
 POOLED_FEATURES = (*BASE_FEATURES, "games_missed_2021")
-STAGE2_FEATURES = (*BASE_FEATURES, "pa_error_22")
-STAGE3_FEATURES = (
-    *BASE_FEATURES,
-    "total_missed_streaks",
-    "total_missed_days_in_streaks",
-    "pa_error_22",
-    "pa_error_23",
-)
+STREAK_FEATURES = ("total_missed_streaks", "total_missed_days_in_streaks")
 LABEL = "plate_appearances"
 LAST_SEASON = 2023
 FOLD_SEED = 2024
 
-STAGE_PARAMS = {
-    "pooled": GBTParams(rounds=100, eta=0.1, depth=6, seed=21025),
-    "stage1": GBTParams(rounds=100, eta=0.1, depth=6, seed=21025),
-    "stage2": GBTParams(rounds=100, eta=0.1, depth=6, seed=232121025),
-}
+SEASONS = (2021, 2022, 2023)
+STAGE_SEEDS = (21025, 232121025)
+STAGE_ROUNDS = 100
+POOLED_PARAMS = GBTParams(rounds=100, eta=0.1, depth=6, seed=21025)
 STAGE3_SEED = 106212
 
 
@@ -67,12 +60,9 @@ def pa_model_frame(season_features: DataFrame, availability: DataFrame, last: in
     avail = availability.select(
         "batter",
         F.col("age").alias("_avail_age"),
-        "total_missed_streaks",
-        "total_missed_days_in_streaks",
-        "games_missed_2021",
-        "games_missed_2022",
-        "games_missed_2023",
-        "predicted_games_missed_2024",
+        *STREAK_FEATURES,
+        *[f"games_missed_{y}" for y in range(last - 2, last + 1)],
+        f"predicted_games_missed_{last + 1}",
     )
     y = F.col("game_year")
     age = (
@@ -81,37 +71,35 @@ def pa_model_frame(season_features: DataFrame, availability: DataFrame, last: in
         .when(y == last, F.col("_avail_age"))
     )
     ahead = (
-        F.when(y == last - 2, F.col("games_missed_2022").cast("double"))
-        .when(y == last - 1, F.col("games_missed_2023").cast("double"))
-        .when(y == last, F.col("predicted_games_missed_2024"))
+        F.when(y == last - 2, F.col(f"games_missed_{last - 1}").cast("double"))
+        .when(y == last - 1, F.col(f"games_missed_{last}").cast("double"))
+        .when(y == last, F.col(f"predicted_games_missed_{last + 1}"))
     )
     joined = season_features.join(avail, "batter", "left")
     return joined.withColumns({"age": age.cast("int"), "x_games_missed": ahead}).drop("_avail_age")
 
 
-def with_residuals(frame: DataFrame, pred_22: DataFrame, pred_23: DataFrame) -> DataFrame:
-    """Adds ``pa_error_22`` and ``pa_error_23`` from the previous stages' predictions.
+def error_column(season: int) -> str:
+    return f"pa_error_{season % 100:02d}"
+
 
-    ``pred_22`` and ``pred_23`` hold (batter, predicted): the forecasts of the 2022
-    and 2023 plate appearances. Each error is that season's plate appearances less
-    its forecast on that season's rows, 0 elsewhere or when unmatched. The 2023 row
-    then takes the batter's 2022 error (0 if none); that window spans one batter's
-    few seasons.
+def with_residual(frame: DataFrame, season: int, predictions: DataFrame) -> DataFrame:
+    """Adds the error of ``predictions`` (batter, predicted) of ``season``'s plate appearances.
+
+    On the season's rows it is the plate appearances less their forecast, 0 when unmatched. Later
+    rows take the batter's value of that season, earlier ones 0; the window spans one batter's few seasons.
     """
-    p22 = pred_22.select("batter", F.col("predicted").alias("_p22"))
-    p23 = pred_23.select("batter", F.col("predicted").alias("_p23"))
-    y = F.col("game_year")
-    out = frame.join(p22, "batter", "left").join(p23, "batter", "left")
-    out = out.withColumns(
-        {
-            "pa_error_22": F.coalesce(F.when(y == 2022, F.col(LABEL) - F.col("_p22")), F.lit(0.0)).cast("double"),
-            "pa_error_23": F.coalesce(F.when(y == 2023, F.col(LABEL) - F.col("_p23")), F.lit(0.0)).cast("double"),
-        }
-    ).drop("_p22", "_p23")
-    carried = F.max(F.when(y == 2022, F.col("pa_error_22"))).over(Window.partitionBy("batter"))
-    return out.withColumn(
-        "pa_error_22", F.when(y == 2023, F.coalesce(carried, F.lit(0.0))).otherwise(F.col("pa_error_22"))
-    )
+    error, y = error_column(season), F.col("game_year")
+    matched = frame.join(predictions.select("batter", F.col("predicted").alias("_predicted")), "batter", "left")
+    own = F.when(y == season, F.col(LABEL) - F.col("_predicted"))
+    out = matched.withColumn(error, F.coalesce(own, F.lit(0.0)).cast("double")).drop("_predicted")
+    carried = F.max(F.when(y == season, F.col(error))).over(Window.partitionBy("batter"))
+    return out.withColumn(error, F.when(y > season, F.coalesce(carried, F.lit(0.0))).otherwise(F.col(error)))
+
+
+def with_residuals(frame: DataFrame, pred_22: DataFrame, pred_23: DataFrame) -> DataFrame:
+    """Adds ``pa_error_22`` and ``pa_error_23`` from the forecasts of the 2022 and 2023 plate appearances."""
+    return with_residual(with_residual(frame, 2022, pred_22), 2023, pred_23)
 
 
 def _season_rows(frame: DataFrame, season: int) -> DataFrame:
@@ -121,7 +109,8 @@ def _season_rows(frame: DataFrame, season: int) -> DataFrame:
 @dataclass
 class StageResult:
     predictions: DataFrame
-    rounds: RoundChoice | None
+    rounds: RoundChoice
+    model: PipelineModel
 
 
 def fit_stage(
@@ -136,57 +125,64 @@ def fit_stage(
 
     Missing feature values are zero-filled with a missing flag per feature.
     """
-    data = cached_frame(with_folds(_season_rows(frame, season), ["batter"], folds, FOLD_SEED))
-    choice = cv_rounds(data, features, LABEL, params, folds, patience, flag_missing=True)
-    model = fit_gbt(data, features, LABEL, params.with_rounds(choice.best_round), flag_missing=True)
-    preds = model.transform(data).select("batter", F.col("prediction").alias("predicted"))
-    return StageResult(preds, choice)
+    rows = _season_rows(frame, season)
+    with training_rows(with_folds(rows, ["batter"], folds, FOLD_SEED), ["batter"]) as data:
+        choice = cv_rounds(data, features, LABEL, params, folds, patience, flag_missing=True)
+        model = fit_gbt(data, features, LABEL, params.with_rounds(choice.best_round), flag_missing=True)
+    preds = model.transform(rows).select("batter", F.col("prediction").alias("predicted"))
+    return StageResult(preds, choice, model)
 
 
-def pooled_pa_model(frame: DataFrame, params: GBTParams = STAGE_PARAMS["pooled"], folds: int = 5, patience: int = 10):
+def pooled_pa_model(frame: DataFrame, params: GBTParams | None = None, folds: int = 5, patience: int = 10):
     """One model over all batter-seasons; rounds chosen by cross-validation; fitted predictions."""
-    rows = frame.where(F.col(LABEL).isNotNull())
-    data = cached_frame(with_folds(rows, ["batter", "game_year"], folds, FOLD_SEED))
-    choice = cv_rounds(data, POOLED_FEATURES, LABEL, params, folds, patience, flag_missing=True)
-    model = fit_gbt(data, POOLED_FEATURES, LABEL, params.with_rounds(choice.best_round), flag_missing=True)
-    preds = model.transform(data).select("batter", "game_year", LABEL, "prediction")
+    params = params or POOLED_PARAMS
+    rows, keys = frame.where(F.col(LABEL).isNotNull()), ["batter", "game_year"]
+    with training_rows(with_folds(rows, keys, folds, FOLD_SEED), keys) as data:
+        choice = cv_rounds(data, POOLED_FEATURES, LABEL, params, folds, patience, flag_missing=True)
+        model = fit_gbt(data, POOLED_FEATURES, LABEL, params.with_rounds(choice.best_round), flag_missing=True)
+    preds = model.transform(rows).select("batter", "game_year", LABEL, "prediction")
     return preds, choice, model
 
 
 @dataclass
 class PlateAppearanceResult:
+    """``models`` holds one fitted model per season, the last one on log plate appearances."""
+
     forecast: DataFrame
-    stage1: DataFrame
-    stage2: DataFrame
     trials: DataFrame
     cv_rmse: float
     label_sd: float
+    models: list[PipelineModel]
 
 
 def forecast_plate_appearances(
     frame: DataFrame,
     grid: list[GBTParams],
     folds: int = 5,
-    persist=None,
+    persist: Callable[[str, DataFrame], DataFrame] = lambda name, df: df,
+    seasons: Sequence[int] = SEASONS,
 ) -> PlateAppearanceResult:
-    """Three chained season models forecasting next-season plate appearances per batter.
+    """Season models in a chain, forecasting plate appearances of the season after the last of ``seasons``.
 
-    ``persist(name, df)`` writes and reads back each stage's predictions so the
+    Each model but the last is fitted on its season's rows, and its predictions give the next season's error
+    feature. The last fits log plate appearances, with the streak totals besides, tuned over ``grid``; every batter of
+    that season gets a forecast. ``persist(name, df)`` writes and reads back each stage's predictions, so the
     next stage starts from stored rows rather than the whole lineage.
     """
-    keep = persist or (lambda name, df: df)
-    s1 = fit_stage(frame, 2021, BASE_FEATURES, STAGE_PARAMS["stage1"], folds)
-    pred_22 = keep("stage1_predictions", s1.predictions)
-    with_22 = with_residuals(frame, pred_22, pred_22.limit(0))
-    s2 = fit_stage(with_22, 2022, STAGE2_FEATURES, STAGE_PARAMS["stage2"], folds)
-    pred_23 = keep("stage2_predictions", s2.predictions)
-    full = with_residuals(frame, pred_22, pred_23)
-
-    last = full.where((F.col("game_year") == LAST_SEASON))
+    features, models = list(BASE_FEATURES), []
+    for k, season in enumerate(seasons[:-1]):
+        params = GBTParams(rounds=STAGE_ROUNDS, eta=0.1, depth=6, seed=STAGE_SEEDS[k % len(STAGE_SEEDS)])
+        stage = fit_stage(frame, season, features, params, folds)
+        models.append(stage.model)
+        frame = with_residual(frame, seasons[k + 1], persist(f"stage{k + 1}_predictions", stage.predictions))
+        features.append(error_column(seasons[k + 1]))
+
+    features += STREAK_FEATURES
+    last = frame.where(F.col("game_year") == seasons[-1])
     train = last.where(F.col(LABEL) > 0).withColumn("log_pa", log_target(LABEL))
-    data = cached_frame(with_folds(train, ["batter"], folds, FOLD_SEED))
-    trials, best, rmse = grid_search(data, STAGE3_FEATURES, "log_pa", grid, folds)
-    sd = data.agg(F.stddev_samp("log_pa")).first()[0]
-    model = fit_gbt(data, STAGE3_FEATURES, "log_pa", best)
-    forecast = model.transform(last).select("batter", F.exp("prediction").alias("Plate_Appearances"))
-    return PlateAppearanceResult(forecast, pred_22, pred_23, trials, rmse, float(sd) if sd is not None else float("nan"))
+    with training_rows(with_folds(train, ["batter"], folds, FOLD_SEED), ["batter"]) as data:
+        trials, best, rmse = grid_search(data, features, "log_pa", grid, folds)
+        sd = data.agg(F.stddev_samp("log_pa")).first()[0]
+        models.append(fit_gbt(data, features, "log_pa", best))
+    forecast = models[-1].transform(last).select("batter", F.exp("prediction").alias("Plate_Appearances"))
+    return PlateAppearanceResult(forecast, trials, rmse, float(sd) if sd is not None else float("nan"), models)

@@ -3,13 +3,14 @@
 The full spaces are kept as presets. MLlib has no L1/L2 leaf penalties or
 positive-class scaling, so those dimensions are left out, and MLlib's minimum
 information gain is per-row variance reduction, so split-loss values do not carry
-over unchanged. The compact spaces span the same dimensions with a few values
-each; a single local machine evaluates them in minutes instead of days.
+over unchanged. The compact spaces vary the same dimensions over a few points;
+a single local machine evaluates them in minutes instead of days.
 """
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 
 from dugout.models.gbt import GBTParams
 from dugout.models.tuning import SearchSpace
@@ -39,16 +40,15 @@ def availability_full_grid(seed: int = 0) -> list[GBTParams]:
     )
 
 
+def varied(seed: int, names: Sequence[str], points: Sequence[tuple], **shared) -> list[GBTParams]:
+    """Grid points given one by one as values of ``names``, each with every combination of the ``shared`` values."""
+    return [p for values in points for p in product_grid(seed, **{n: (v,) for n, v in zip(names, values, strict=True)}, **shared)]
+
+
 def availability_compact_grid(seed: int = 0) -> list[GBTParams]:
-    """Rounds, learning rate, depth, minimum node size and row share, two values where it matters."""
-    return product_grid(
-        seed,
-        rounds=(10, 20),
-        eta=(0.1, 0.3),
-        depth=(3,),
-        min_child=(1, 5),
-        subsample=(0.8, 1.0),
-    )
+    """8 points: two values of each of the five dimensions tuned, half of all combinations of the first four."""
+    points = [(0.1, 3, 1, 0.7), (0.1, 5, 5, 1.0), (0.3, 3, 5, 1.0), (0.3, 5, 1, 0.7)]
+    return varied(seed, ("eta", "depth", "min_child", "subsample"), points, rounds=(50, 100))
 
 
 # First plate-appearance grid: eta {.1, .15, .2, .25, .3}; rounds 50 to 200 by 25; depth 6 (35 points).
@@ -57,7 +57,8 @@ def pa_first_full_grid(seed: int = 0) -> list[GBTParams]:
 
 
 def pa_first_compact_grid(seed: int = 0) -> list[GBTParams]:
-    return product_grid(seed, eta=(0.1, 0.3), rounds=(25,), depth=(3,))
+    """6 of the 35 points."""
+    return product_grid(seed, eta=(0.1, 0.2, 0.3), rounds=(50, 75), depth=(6,))
 
 
 # Final plate-appearance grid: eta .15; rounds 65; gamma {.15, .75, .9, 1.15, 1.5, 2.5};
@@ -74,7 +75,9 @@ def pa_final_full_grid(seed: int = 0) -> list[GBTParams]:
 
 
 def pa_final_compact_grid(seed: int = 0) -> list[GBTParams]:
-    return product_grid(seed, eta=(0.15,), rounds=(30,), gamma=(0.0,), depth=(3, 5), min_child=(1, 5))
+    """4 points that vary split gain, depth and minimum child size."""
+    points = [(0.0, 3, 1), (0.0, 6, 5), (0.15, 3, 5), (0.15, 6, 1)]
+    return varied(seed, ("gamma", "depth", "min_child"), points, eta=(0.15,), rounds=(65,))
 
 
 # Batters-faced random search ranges: depth 4-8, rounds 500-3000, minimum child size 10-30,
@@ -82,7 +85,6 @@ def pa_final_compact_grid(seed: int = 0) -> list[GBTParams]:
 BF_FULL_SPACE = SearchSpace()
 BF_FULL_DRAWS = 300
 
-BF_COMPACT_SPACE = SearchSpace(
-    depth=(3, 5), rounds=(15, 40), min_child=(1, 5), eta=(0.05, 0.3), subsample=(0.6, 0.9), colsample=(0.6, 0.9)
-)
-BF_COMPACT_DRAWS = 4
+# 6 draws over the same ranges but for fewer rounds.
+BF_COMPACT_SPACE = SearchSpace(rounds=(60, 150), eta=(0.05, 0.3))
+BF_COMPACT_DRAWS = 6

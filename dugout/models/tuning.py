@@ -11,9 +11,11 @@ Only trial scores and settings reach the driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, fields, replace
+from threading import Lock
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 
 from dugout.models.gbt import GBTParams, fit_gbt, rmse_each_round
 
+TRAINING_PARTITIONS = 2
+
 
 def with_folds(df: DataFrame, keys: Sequence[str], folds: int = 5, seed: int = 0) -> DataFrame:
     """Adds ``fold`` in 0..folds-1 from a seeded hash of the key columns."""
@@ -40,17 +44,20 @@ def run_parallel(spark: SparkSession, fns: Sequence[Callable[[], object]]) -> li
         return list(pool.map(lambda f: f(), fns))
 
 
-def cached_frame(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
-    """Cache model input in about ``rows_per_partition`` rows per partition.
+@contextmanager
+def training_rows(df: DataFrame, keys: Sequence[str], partitions: int = TRAINING_PARTITIONS) -> Iterator[DataFrame]:
+    """Model input cached for the length of a ``with`` block.
 
-    Player-level training tables are small; fewer partitions mean fewer tasks
-    per boosting iteration, while large tables keep enough partitions to spread.
+    Rows are dealt to ``partitions`` by a hash of ``keys`` and ordered by them. Row samples
+    of boosted trees are drawn per partition, so a fit repeats for one setting of ``partitions``
+    whatever the table's size or layout; raise it when training rows outgrow a few tasks.
     """
-    n = df.count()
-    parts = max(1, math.ceil(n / rows_per_partition))
-    out = df.repartition(parts).cache()
-    out.count()
-    return out
+    rows = df.repartition(partitions, *keys).sortWithinPartitions(*keys).cache()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def fold_curves(
@@ -189,12 +196,24 @@ def grid_search_rounds(
     weight: str | None = None,
     flag_missing: bool = False,
 ) -> DataFrame:
-    """For each grid point, the round chosen by cross-validation (up to its ``rounds``) and its RMSE."""
+    """For each grid point, the round chosen by cross-validation (up to its ``rounds``) and its RMSE.
+
+    Points that differ only in ``rounds`` share one fit per fold.
+    """
     spark = data.sparkSession
-    choices = run_parallel(
+    most: dict[GBTParams, int] = {}
+    for p in grid:
+        most[p.with_rounds(0)] = max(most.get(p.with_rounds(0), 0), p.rounds)
+    curves = run_parallel(
         spark,
-        [(lambda p=p: cv_rounds(data, features, label, p, folds, patience, weight, flag_missing)) for p in grid],
+        [(lambda p=p, n=n: mean_curve(fold_curves(data, features, label, p.with_rounds(n), folds, weight, flag_missing))) for p, n in most.items()],
     )
+    held = dict(zip(most, curves, strict=True))
+    choices = []
+    for p in grid:
+        mean, sd = (part[: p.rounds] for part in held[p.with_rounds(0)])
+        best_round, best = choose_round(mean, patience)
+        choices.append(RoundChoice(mean, sd, max(best_round, 1), best))
     best_i = min(range(len(grid)), key=lambda i: (choices[i].best_rmse, i))
     rows = _trial_rows(
         grid, [(float(c.best_rmse), int(c.best_round), i == best_i) for i, c in enumerate(choices)]
@@ -250,24 +269,31 @@ def random_search(
     """Fit ``n`` sampled settings on ``train`` and rank them by ``evaluate(model, test)`` (lower wins).
 
     ``evaluate`` returns the held-out RMSE used for ranking; the earliest trial wins
-    ties. Returns the trial log, the winning settings and the winning model.
+    ties. Only the best model so far is kept. Returns the trial log, the winning settings and the winning model.
     """
     spark = train.sparkSession
     draws = space.draw(n, seed)
 
-    def job(p: GBTParams):
+    best: list = []
+    lock = Lock()
+
+    def job(i: int):
         def run():
-            m = fit_gbt(train, features, label, p, weight, flag_missing)
-            return m, float(evaluate(m, test))
+            model = fit_gbt(train, features, label, draws[i], weight, flag_missing)
+            score = float(evaluate(model, test))
+            rank = (math.isnan(score), score, i)
+            with lock:
+                if not best or rank < best[0]:
+                    best[:] = [rank, model]
+            return score
 
         return run
 
-    results = run_parallel(spark, [job(p) for p in draws])
-    scores = [r[1] for r in results]
-    best_i = min(range(len(draws)), key=lambda i: (math.isnan(scores[i]), scores[i], i))
+    scores = run_parallel(spark, [job(i) for i in range(n)])
+    (_, _, best_i), model = best
     rows = _trial_rows(draws, [(s, i == best_i) for i, s in enumerate(scores)])
     trials = spark.createDataFrame(rows, f"trial int, {_PARAM_SCHEMA}, rmse double, selected boolean")
-    return trials, draws[best_i], results[best_i][0]
+    return trials, draws[best_i], model
 
 
 def mean_baseline_rmse(data: DataFrame, label: str) -> float:

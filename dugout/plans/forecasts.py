@@ -1,91 +1,86 @@
 """Forecast jobs and their model reports, each a function of (spark, data_dir).
 
 The three jobs write their forecast tables, fitted models and trial logs under
-the session's shared working folder (``spark.checkpoint.dir``). The registered
-searches use the compact spaces of ``dugout.models.presets``; the full spaces
-are available there for a cluster run.
+the session's shared working folder (``spark.checkpoint.dir``). Searches take their
+space as an argument: a few points by default, the full spaces of
+``dugout.models.presets`` on a cluster.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.config import checkpoint, run_path
+from dugout.config import checkpoint, run_path, stored
 from dugout.models import availability as avm
 from dugout.models import backtest as bt
 from dugout.models import batters_faced as bfm
 from dugout.models import plate_appearances as pam
 from dugout.models import presets
-from dugout.models.gbt import importance_table, load_model, save_model
-from dugout.models.tuning import cached_frame, grid_search_rounds, with_folds
+from dugout.models.gbt import GBTParams, importance_table, load_model, save_model
+from dugout.models.tuning import SearchSpace, grid_search_rounds, training_rows, with_folds
 from dugout.operators import reports
 from dugout.operators import sequences as seq
+from dugout.operators.pitching import labelled_periods_from_dates, season_lines_from_dates
 from dugout.operators.splits import hashed_split as hashed
 from dugout.operators.splits import stratified_split as stratified
 from dugout.plans import availability as avp
 from dugout.plans import pitching as pip
 from dugout.plans.common import batter_game_table, batter_pitches, table
-from dugout.sources.forecasts import read_forecast, write_forecast
+from dugout.sources.tables import table_path
 
 
-_SESSION_OUTPUTS: dict[tuple[str, str, str], object] = {}
+_OUTPUTS: dict[tuple, object] = {}
 
 
-def _upstream(spark: SparkSession, kind: str, data_dir: str, build: Callable[[], object]):
-    """The output of an upstream job for ``data_dir``, built once per Spark application.
-
-    Downstream jobs read the stored output of the job before them (the
-    plate-appearance job reads the availability forecast), so within one
-    application each upstream job runs once per data folder; its tables live in
-    the shared working folder.
-    """
-    key = (spark.sparkContext.applicationId, kind, os.path.abspath(data_dir))
-    if key not in _SESSION_OUTPUTS:
-        _SESSION_OUTPUTS[key] = build()
-    return _SESSION_OUTPUTS[key]
+def data_version(spark: SparkSession, data_dir: str) -> tuple[int, int]:
+    """Number and checksum of the names, sizes and times of the files behind the feed and the register."""
+    paths = [table_path(data_dir, name) for name in ("pitches", "people")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    mark = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    n, checksum = files.agg(F.count(F.lit(1)), mark).first()
+    return n, int(checksum or 0)
 
 
-def _store(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` under the working folder and read it back, cutting its lineage."""
-    path = run_path(spark, name)
-    write_forecast(df, path)
-    return read_forecast(spark, path)
+def _once(spark: SparkSession, kind: str, data_dir: str, build: Callable[[], object], *settings: object):
+    """The output of a job for the data now in ``data_dir``, built once per Spark application and setting.
 
+    Later jobs read the stored output of the job before them (the plate-appearance job reads the
+    availability forecast). New files under the same folder make a new output.
+    """
+    key = (spark.sparkContext.applicationId, kind, data_dir, data_version(spark, data_dir), repr(settings))
+    if key not in _OUTPUTS:
+        _OUTPUTS[key] = build()
+    return _OUTPUTS[key]
 
-def games_missed_job(spark: SparkSession, data_dir: str, grid=None) -> avm.GamesMissedResult:
-    """Run the availability job and persist its forecast, model and trial log."""
-    features = avp.availability_features(spark, data_dir)
-    result = avm.forecast_games_missed(features, grid or presets.availability_compact_grid())
-    base = run_path(spark, "availability")
-    write_forecast(result.forecast, f"{base}/forecast")
-    save_model(result.model, f"{base}/model")
-    result.trials.write.mode("overwrite").parquet(f"{base}/trials")
-    result.forecast = read_forecast(spark, f"{base}/forecast")
-    return result
 
+def availability_job(spark: SparkSession, data_dir: str, grid: list[GBTParams] | None = None) -> avm.GamesMissedResult:
+    """The availability job: its forecast, model and trial log are written; ``grid`` is the search space."""
 
-def availability_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored availability forecast of ``data_dir``, running the availability job if needed."""
-    return availability_job(spark, data_dir).forecast
+    def build() -> avm.GamesMissedResult:
+        features = stored(avp.availability_features(spark, data_dir), "availability_features")
+        result = avm.forecast_games_missed(features, grid or presets.availability_compact_grid())
+        result.forecast = stored(result.forecast, "availability_forecast")
+        result.trials = stored(result.trials, "availability_trials")
+        save_model(result.model, run_path(spark, "availability_model"))
+        return result
 
+    return _once(spark, "availability", data_dir, build, grid)
 
-def forecast_games_missed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Availability forecast: clamped predicted games missed next season, one row per batter."""
-    return availability_forecast(spark, data_dir)
 
+def forecast_games_missed(spark: SparkSession, data_dir: str, grid: list[GBTParams] | None = None) -> DataFrame:
+    """Availability forecast: clamped predicted games missed next season, one row per batter.
 
-def availability_job(spark: SparkSession, data_dir: str) -> avm.GamesMissedResult:
-    """The availability job of ``data_dir``, run once per application."""
-    return _upstream(spark, "availability", data_dir, lambda: games_missed_job(spark, data_dir))
+    ``grid`` is the search space, ``presets.availability_compact_grid`` unless given.
+    """
+    return availability_job(spark, data_dir, grid).forecast
 
 
-def availability_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trial log of the availability grid: settings, mean held-out RMSE, baseline RMSE, the winner."""
-    return availability_job(spark, data_dir).trials
+def availability_grid_search(spark: SparkSession, data_dir: str, grid: list[GBTParams] | None = None) -> DataFrame:
+    """Trial log of the availability ``grid``: settings, mean held-out RMSE, baseline RMSE, the winner."""
+    return availability_job(spark, data_dir, grid).trials
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,19 +94,14 @@ def season_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return seq.batter_season(batter_pitches(spark, data_dir, seq.BATTER_SEASON_INPUTS), games=batter_game_table(spark, data_dir))
 
 
-def model_frame(spark: SparkSession, data_dir: str, availability: DataFrame | None = None) -> DataFrame:
+def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plate-appearance model frame with every feature, stored and read back."""
-    if availability is not None:
-        return _store(spark, "pa_model_frame", pam.pa_model_frame(season_feature_table(spark, data_dir), availability))
-    return _upstream(
-        spark,
-        "pa_model_frame",
-        data_dir,
-        lambda: _store(
-            spark, "pa_model_frame",
-            pam.pa_model_frame(season_feature_table(spark, data_dir), availability_forecast(spark, data_dir)),
-        ),
-    )
+
+    def build() -> DataFrame:
+        availability = forecast_games_missed(spark, data_dir)
+        return stored(pam.pa_model_frame(season_feature_table(spark, data_dir), availability), "pa_model_frame")
+
+    return _once(spark, "pa_model_frame", data_dir, build)
 
 
 def pa_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,9 +117,9 @@ def pooled_job(spark: SparkSession, data_dir: str):
 
     def build():
         preds, choice, model = pam.pooled_pa_model(model_frame(spark, data_dir))
-        return _store(spark, "pooled_predictions", preds), choice, model
+        return stored(preds, "pooled_predictions"), choice, model
 
-    return _upstream(spark, "pooled", data_dir, build)
+    return _once(spark, "pooled", data_dir, build)
 
 
 def pooled_pa_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,38 +132,39 @@ def cv_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooled_job(spark, data_dir)[1].table(spark)
 
 
-def pa_grid_search_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per grid point of the first plate-appearance grid: best rounds and best RMSE on 2021 rows."""
+def pa_grid_search_rounds(spark: SparkSession, data_dir: str, grid: list[GBTParams] | None = None) -> DataFrame:
+    """Per point of ``grid`` (``presets.pa_first_compact_grid`` unless given): best rounds and best RMSE on 2021 rows."""
     frame = model_frame(spark, data_dir)
-    rows = frame.where((F.col("game_year") == 2021) & F.col("plate_appearances").isNotNull())
-    data = cached_frame(with_folds(rows, ["batter"], 5, pam.FOLD_SEED))
-    return grid_search_rounds(
-        data, pam.BASE_FEATURES, pam.LABEL, presets.pa_first_compact_grid(seed=21025), flag_missing=True
-    )
+    rows = frame.where((F.col("game_year") == 2021) & F.col(pam.LABEL).isNotNull())
+    with training_rows(with_folds(rows, ["batter"], 5, pam.FOLD_SEED), ["batter"]) as data:
+        return grid_search_rounds(
+            data, pam.BASE_FEATURES, pam.LABEL, grid or presets.pa_first_compact_grid(seed=21025), flag_missing=True
+        )
 
 
-def plate_appearances_job(spark: SparkSession, data_dir: str) -> pam.PlateAppearanceResult:
-    """Run the chained plate-appearance job once per data folder; stage predictions, forecast and trials are written."""
-    return _upstream(spark, "plate_appearances", data_dir, lambda: _run_plate_appearances(spark, data_dir))
+def plate_appearances_job(spark: SparkSession, data_dir: str, grid: list[GBTParams] | None = None) -> pam.PlateAppearanceResult:
+    """The chained plate-appearance job: stage predictions, forecast and trials are written; ``grid`` tunes the last stage."""
 
+    def build() -> pam.PlateAppearanceResult:
+        result = pam.forecast_plate_appearances(
+            model_frame(spark, data_dir),
+            grid or presets.pa_final_compact_grid(seed=pam.STAGE3_SEED),
+            persist=lambda name, df: stored(df, name),
+        )
+        result.forecast = stored(result.forecast, "plate_appearance_forecast")
+        scores = {"cv_rmse": F.lit(result.cv_rmse), "label_sd": F.lit(result.label_sd)}
+        result.trials = stored(result.trials.withColumns(scores), "plate_appearance_trials")
+        return result
 
-def _run_plate_appearances(spark: SparkSession, data_dir: str) -> pam.PlateAppearanceResult:
-    frame = model_frame(spark, data_dir)
-    result = pam.forecast_plate_appearances(
-        frame, presets.pa_final_compact_grid(seed=pam.STAGE3_SEED), persist=lambda n, df: _store(spark, n, df)
-    )
-    base = run_path(spark, "plate_appearances")
-    write_forecast(result.forecast, f"{base}/forecast")
-    result.trials.withColumns(
-        {"cv_rmse": F.lit(result.cv_rmse), "label_sd": F.lit(result.label_sd)}
-    ).write.mode("overwrite").parquet(f"{base}/trials")
-    result.forecast = read_forecast(spark, f"{base}/forecast")
-    return result
+    return _once(spark, "plate_appearances", data_dir, build, grid)
 
 
-def forecast_plate_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast next-season plate appearances per batter of the last season."""
-    return plate_appearances_job(spark, data_dir).forecast
+def forecast_plate_appearances(spark: SparkSession, data_dir: str, grid: list[GBTParams] | None = None) -> DataFrame:
+    """Forecast next-season plate appearances per batter of the last season.
+
+    ``grid`` is the last stage's search space, ``presets.pa_final_compact_grid`` unless given.
+    """
+    return plate_appearances_job(spark, data_dir, grid).forecast
 
 
 def forecast_vs_observed_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,46 +172,55 @@ def forecast_vs_observed_distribution(spark: SparkSession, data_dir: str) -> Dat
     forecast = forecast_plate_appearances(spark, data_dir)
     observed = table(spark, data_dir, "observed_pa")
     summary = reports.compare_summaries(forecast, "Plate_Appearances", observed, "PA")
-    return summary.withColumnsRenamed({"last_season": "forecast", "forecast": "observed"})
+    return summary.select(
+        "position", "statistic", F.col("last_season").alias("forecast"), F.col("forecast").alias("observed")
+    )
 
 
 def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _store(spark, "bf_training", pip.training_table(spark, data_dir))
+    return stored(pip.training_table(spark, data_dir), "bf_training")
 
 
-def batters_faced_job(spark: SparkSession, data_dir: str, space=None, draws=None) -> bfm.BattersFacedResult:
-    """Run the pitcher job and persist its forecast, model, held-out metrics and trial log.
+def batters_faced_job(
+    spark: SparkSession, data_dir: str, space: SearchSpace | None = None, draws: int | None = None
+) -> bfm.BattersFacedResult:
+    """The pitcher job: forecast, model, held-out pairs, metrics and trial log are written.
 
-    With the default search space the job runs once per data folder and application.
+    Training periods and season lines come from one pitcher-date table. ``space`` and ``draws`` set the random search.
     """
-    if space is None and draws is None:
-        return _upstream(spark, "batters_faced", data_dir, lambda: _run_batters_faced(spark, data_dir, None, None))
-    return _run_batters_faced(spark, data_dir, space, draws)
 
-
-def _run_batters_faced(spark: SparkSession, data_dir: str, space, draws) -> bfm.BattersFacedResult:
-    training = training_frame(spark, data_dir)
-    seasons = pip.pitcher_season_lines(spark, data_dir)
-    result = bfm.forecast_batters_faced(
-        training, seasons, space or presets.BF_COMPACT_SPACE, draws or presets.BF_COMPACT_DRAWS
-    )
-    base = run_path(spark, "batters_faced")
-    write_forecast(result.forecast, f"{base}/forecast")
-    save_model(result.model, f"{base}/model")
-    result.metrics.write.mode("overwrite").parquet(f"{base}/metrics")
-    result.trials.write.mode("overwrite").parquet(f"{base}/trials")
-    result.forecast = read_forecast(spark, f"{base}/forecast")
-    return result
-
-
-def forecast_batters_faced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calibrated forecast of next-season batters faced per pitcher of the last season."""
-    return batters_faced_job(spark, data_dir).forecast
+    def build() -> bfm.BattersFacedResult:
+        dates = stored(pip.pitcher_dates(spark, data_dir), "pitcher_dates")
+        result = bfm.forecast_batters_faced(
+            labelled_periods_from_dates(dates),
+            season_lines_from_dates(dates),
+            space or presets.BF_COMPACT_SPACE,
+            draws or presets.BF_COMPACT_DRAWS,
+            persist=lambda name, df: stored(df, name),
+        )
+        for part in ("forecast", "held_out", "metrics", "trials"):
+            setattr(result, part, stored(getattr(result, part), f"batters_faced_{part}"))
+        save_model(result.model, run_path(spark, "batters_faced_model"))
+        return result
+
+    return _once(spark, "batters_faced", data_dir, build, space, draws)
+
+
+def forecast_batters_faced(
+    spark: SparkSession, data_dir: str, space: SearchSpace | None = None, draws: int | None = None
+) -> DataFrame:
+    """Calibrated forecast of next-season batters faced per pitcher of the last season.
+
+    ``draws`` settings are drawn from ``space`` (``presets.BF_COMPACT_SPACE`` unless given).
+    """
+    return batters_faced_job(spark, data_dir, space, draws).forecast
 
 
-def bf_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def bf_random_search(
+    spark: SparkSession, data_dir: str, space: SearchSpace | None = None, draws: int | None = None
+) -> DataFrame:
     """Trial log of the batters-faced random search, ranked by held-out RMSE."""
-    return batters_faced_job(spark, data_dir).trials
+    return batters_faced_job(spark, data_dir, space, draws).trials
 
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +231,7 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     save_model(model, path)
     reloaded = load_model(path)
     rows = bfm.scoring_rows(pip.pitcher_season_lines(spark, data_dir), 2023)
-    rows = _store(spark, "bf_scoring_rows", rows)
+    rows = stored(rows, "bf_scoring_rows")
     a = model.transform(rows).select("pitcher", F.col("prediction").alias("prediction_saved"))
     b = reloaded.transform(rows).select("pitcher", F.col("prediction").alias("prediction_reloaded"))
     return a.join(b, "pitcher")
@@ -261,6 +261,6 @@ def forecast_backtest(spark: SparkSession, data_dir: str, target: int = 2023) ->
     """
     grid = checkpoint(spark, avp.grid(spark, data_dir))
     games = bt.games_missed_backtest(grid, avp.people(spark, data_dir), target, presets.availability_compact_grid())
-    dates = _store(spark, "backtest_pitcher_dates", pip.pitcher_dates(spark, data_dir))
+    dates = stored(pip.pitcher_dates(spark, data_dir), "backtest_pitcher_dates")
     faced = bt.batters_faced_backtest(dates, target, presets.BF_COMPACT_SPACE, presets.BF_COMPACT_DRAWS)
-    return _store(spark, "forecast_backtest", games.metrics.unionByName(faced.metrics)).select(*bt.METRIC_COLUMNS)
+    return stored(games.metrics.unionByName(faced.metrics), "forecast_backtest").select(*bt.METRIC_COLUMNS)

@@ -5,15 +5,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from dugout.models.gbt import GBTParams, fit_gbt, feature_importance, load_model, save_model
-from dugout.models.presets import availability_full_grid, pa_final_full_grid, product_grid
+from dugout.models.presets import (
+    BF_COMPACT_SPACE,
+    availability_compact_grid,
+    availability_full_grid,
+    pa_final_compact_grid,
+    pa_final_full_grid,
+    pa_first_compact_grid,
+    product_grid,
+)
 from dugout.models.tuning import (
     SearchSpace,
-    cached_frame,
     choose_round,
     cv_rounds,
     grid_search,
     mean_baseline_rmse,
     random_search,
+    training_rows,
     with_folds,
 )
 
@@ -27,7 +35,8 @@ def planted(spark):
         miss = None if i % 17 == 0 else b
         rows.append((f"id{i}", a, miss, 3.0 * a + rng.normal(0, 1)))
     df = spark.createDataFrame(rows, "id string, a double, b double, y double")
-    return cached_frame(with_folds(df, ["id"], 4, 1))
+    with training_rows(with_folds(df, ["id"], 4, 1), ["id"]) as rows:
+        yield rows
 
 
 def test_presets_sizes():
@@ -86,3 +95,30 @@ def test_missing_and_infinite_features_score(spark):
     df = spark.createDataFrame([(1.0, 2.0), (None, 4.0), (float("inf"), 6.0), (float("nan"), 8.0)], "a double, y double")
     m = fit_gbt(df, ["a"], "y", GBTParams(rounds=2, depth=1))
     assert m.transform(df).where(F.col("prediction").isNull()).count() == 0
+
+
+@pytest.mark.parametrize(
+    "grid, dimensions",
+    [
+        (availability_compact_grid(), ("rounds", "eta", "depth", "min_child", "subsample")),
+        (pa_first_compact_grid(), ("eta", "rounds")),
+        (pa_final_compact_grid(), ("gamma", "depth", "min_child")),
+        (BF_COMPACT_SPACE.draw(6, 1), ("rounds", "eta", "depth", "min_child", "subsample", "colsample")),
+    ],
+)
+def test_default_searches_vary_every_dimension(grid, dimensions):
+    assert all(len({getattr(p, d) for p in grid}) >= 2 for d in dimensions)
+
+
+def test_fit_repeats_whatever_the_layout(spark, planted):
+    """Row samples are drawn per partition, so the same rows in another layout must be dealt alike."""
+    params = GBTParams(rounds=4, eta=0.3, depth=2, subsample=0.6, seed=5)
+
+    def predictions(rows):
+        with training_rows(rows, ["id"]) as data:
+            model = fit_gbt(data, ["a", "b"], "y", params)
+            assert data.storageLevel.useMemory
+        assert not data.storageLevel.useMemory
+        return {r["id"]: r["prediction"] for r in model.transform(planted).collect()}
+
+    assert predictions(planted.repartition(7)) == predictions(planted.orderBy("a"))
