@@ -1,4 +1,4 @@
-"""Shared pieces of the corpus operators: table loading, stored intermediates, joins on hot keys."""
+"""Shared pieces of the corpus operators: table loading, joins on hot keys, batches of bounded size."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.config import run_path
-
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -16,18 +14,6 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once under the shared working folder and read back.
-
-    Later jobs read the files, so nothing upstream is computed again and a lost
-    executor costs a read rather than a rerun.
-    """
-    spark = df.sparkSession
-    path = run_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread: str, how: str = "left", salts: int = 32) -> DataFrame:
     """Join ``rows`` to ``lookup`` (one row per ``key``) when one key may hold a third of all rows.
 

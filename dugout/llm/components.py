@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.llm.common import lookup_join, stored
+from dugout.config import stored
+from dugout.llm.common import lookup_join
 
 
 def _star(pairs: DataFrame, keep: str) -> DataFrame:

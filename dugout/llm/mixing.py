@@ -18,7 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dugout.llm.common import WORD, lookup_join, stored, table
+from dugout.config import stored
+from dugout.llm.common import WORD, lookup_join, table
 from dugout.operators.ordered import running_total
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)

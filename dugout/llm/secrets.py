@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm.common import lookup_join, stored, table
+from dugout.config import stored
+from dugout.llm.common import lookup_join, table
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm.common import lookup_join, stored, table
+from dugout.config import stored
+from dugout.llm.common import lookup_join, table
 from dugout.llm.components import connected_components
 
 BITS = 64

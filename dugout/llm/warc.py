@@ -23,8 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.config import run_path
-from dugout.llm.common import lookup_join, stored, table
+from dugout.config import run_path, stored
+from dugout.llm.common import lookup_join, table
 
 FILE_BYTES = 256 << 20
 READ_BYTES = 1 << 18
