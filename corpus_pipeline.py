@@ -37,7 +37,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     live = scan_secrets(docs).where(F.exists("spans", lambda s: s["live"])).dropDuplicates(["doc_id"])
     marked = docs.join(live.select("doc_id", F.col("spans").alias("_spans")), "doc_id", "left")
     text = F.when(F.col("_spans").isNotNull(), redact(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
-    return marked.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return marked.withColumn("text", text).withColumn("n_chars", n_chars).select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

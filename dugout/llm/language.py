@@ -141,7 +141,8 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Colu
                 scores = np.where(lettered, 1 / odds.sum(axis=1), 0.0)
             yield pd.DataFrame({"lang_pred": names[best], "score": scores})
 
-    return F.pandas_udf(identify, "lang_pred string, score double")(text)
+    # Marked so that a filter on the result is not moved below it, which would score every text twice.
+    return F.pandas_udf(identify, "lang_pred string, score double").asNondeterministic()(text)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

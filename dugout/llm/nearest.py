@@ -45,7 +45,8 @@ def _blocks(rows: DataFrame, name: str, n_blocks: int, dims: int, kind: str) ->
         data = np.zeros((len(block), dims), dtype=kind)
         for i, vector in enumerate(block["vector"]):
             data[i, : len(vector)] = vector
-        return pd.DataFrame({name: [key[0]], "ids": [block["id"].tolist()], "data": [data.tobytes()], "cutoffs": [block["cutoff"].tolist()]})
+        columns = {"ids": [block["id"].tolist()], "data": [data.tobytes()], "cutoffs": [block["cutoff"].tolist()]}
+        return pd.DataFrame({name: [key[0]]} | columns)
 
     keyed = rows.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
     return keyed.groupBy(name).applyInPandas(pack, f"{name} int, ids array<{id_type}>, data binary, cutoffs array<double>")
@@ -88,7 +89,14 @@ def _search(pairs: DataFrame, k: int, dims: int, kind: str, work: str, first_pha
     return pairs.mapInPandas(search, f"query_id {id_type}, id {id_type}, score long")
 
 
-def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", scale: float = 64.0) -> DataFrame:
+def top_k(
+    vectors: DataFrame,
+    is_query: Column,
+    k: int = 20,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    scale: float = 64.0,
+) -> DataFrame:
     """The ``k`` vectors of the highest integer inner product with each query, other than itself.
 
     ``is_query`` picks the queries among the rows of ``vectors``. Returns query_id, rank (from 1), ``id_col`` and score; equal
@@ -113,7 +121,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_
     n_pairs = n_vector_blocks * n_query_blocks
 
     lowest = F.lit(float("-inf"))
-    blocks = stored(_blocks(rows.select("id", "vector", lowest.alias("cutoff")), "vector_block", n_vector_blocks, dims, kind), "vector-blocks")
+    candidates = rows.select("id", "vector", lowest.alias("cutoff"))
+    blocks = stored(_blocks(candidates, "vector_block", n_vector_blocks, dims, kind), "vector-blocks")
     queries = rows.where("is_query").select("id", "vector")
 
     def paired(cutoffs: Column, asked: DataFrame) -> DataFrame:

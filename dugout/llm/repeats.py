@@ -87,8 +87,8 @@ def _slots(keys: np.ndarray) -> np.ndarray:
     return ((keys * MIX) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def _count_keys(texts: DataFrame, length: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """Number of runs, a bit table of the slots used more than once, and the sorted slots of very frequent keys."""
+def _count_keys(texts: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """A bit table of the slots that more than one run uses, and the slots of very frequent keys."""
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -108,7 +108,7 @@ def _count_keys(texts: DataFrame, length: int) -> tuple[int, np.ndarray, np.ndar
         repeated[row["block"]] = np.frombuffer(row["bits"], dtype=np.uint8)
     most = max(FREQUENT, 16 * total >> SLOT_BITS)
     frequent = counts.where(F.col("n") > most).select("slot").toPandas()["slot"].to_numpy(dtype=np.int64)
-    return total, repeated.ravel(), np.sort(frequent)
+    return repeated.ravel(), frequent
 
 
 def suffix_order(data: np.ndarray) -> np.ndarray:
@@ -220,8 +220,7 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 
     ``texts`` has columns ``id`` and ``data`` (UTF-8 bytes).
     """
-    _, repeated, frequent = _count_keys(texts, length)
-    table_of_keys = texts.sparkSession.sparkContext.broadcast((repeated, frequent))
+    table_of_keys = texts.sparkSession.sparkContext.broadcast(_count_keys(texts, length))
     id_type = texts.schema["id"].dataType.simpleString()
 
     def merge(held: dict, known: list, key: int, span: bytes, place: tuple) -> int:

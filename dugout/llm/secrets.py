@@ -137,9 +137,10 @@ def redact(text: Column, spans: Column) -> Column:
         kept = F.when(gap >= 0, F.concat(done["out"], F.substring(text, done["at"] + 1, gap), F.lit(REDACTED)))
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"), kept.otherwise(done["out"]).alias("out"))
 
-    live = F.array_sort(
-        F.transform(F.filter(spans, lambda s: s["live"]), lambda s: F.struct(s["secret_start"].alias("secret_start"), s["end"].alias("end")))
-    )
+    def secret(span: Column) -> Column:
+        return F.struct(span["secret_start"].alias("secret_start"), span["end"].alias("end"))
+
+    live = F.array_sort(F.transform(F.filter(spans, lambda s: s["live"]), secret))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     return F.aggregate(live, start, cut, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
 
