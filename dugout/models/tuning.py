@@ -206,7 +206,10 @@ def grid_search_rounds(
         most[p.with_rounds(0)] = max(most.get(p.with_rounds(0), 0), p.rounds)
     curves = run_parallel(
         spark,
-        [(lambda p=p, n=n: mean_curve(fold_curves(data, features, label, p.with_rounds(n), folds, weight, flag_missing))) for p, n in most.items()],
+        [
+            (lambda p=p.with_rounds(n): mean_curve(fold_curves(data, features, label, p, folds, weight, flag_missing)))
+            for p, n in most.items()
+        ],
     )
     held = dict(zip(most, curves, strict=True))
     choices = []
