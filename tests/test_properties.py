@@ -238,8 +238,8 @@ def test_scale_settings_grow_with_the_feed():
     assert 16000 <= parts <= 200_000
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert int(big["spark.sql.adaptive.advisoryPartitionSizeInBytes"]) == 128 * mib
-    capped = scale_settings(10**18, total_cores=8)
-    assert capped["spark.sql.shuffle.partitions"] == "200000"
+    larger = scale_settings(10**18, total_cores=8)
+    assert int(larger["spark.sql.shuffle.partitions"]) == math.ceil(0.3 * 10**18 / (256 * mib))
 
 
 def test_compacted_snapshot_plus_tail_equals_the_table(spark, sf0001, tmp_path):
