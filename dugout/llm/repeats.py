@@ -215,6 +215,20 @@ def _flag_ranges(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) - 1
 
 
+def _merged_ranges(known: list[tuple]) -> list[tuple]:
+    """Ranges (id, start, size) of many documents with those that overlap or touch made one."""
+    ids = pd.Series([k[0] for k in known])
+    document = ids.factorize()[0].astype(np.int64) << 40  # sets documents further apart than any text is long
+    start = np.array([k[1] for k in known], dtype=np.int64) + document
+    order = np.argsort(start)
+    start, size = start[order], np.array([k[2] for k in known], dtype=np.int64)[order]
+    end = np.maximum.accumulate(start + size)
+    first = np.flatnonzero(np.append(True, start[1:] > end[:-1]))
+    last = np.append(first[1:], len(start)) - 1
+    owners = ids.to_numpy()[order][first].tolist()
+    return list(zip(owners, (start - document[order])[first].tolist(), (end[last] - start[first]).tolist(), strict=True))
+
+
 def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """Byte ranges (``id``, ``start``, ``end``; they may overlap) covered by strings of ``length`` bytes that start earlier.
 
@@ -245,7 +259,7 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                     window = span[k : k + length]
                     merge(windows, known, xxh64_intdigest(window), window, (owner, at + k))
         rows = [(k, *place, len(span), span) for part in (held, windows) for (k, span), place in part.items()]
-        rows += [(xxh64_intdigest(str(p[:2])), *p, None) for p in known]
+        rows += [(xxh64_intdigest(str(p[:2])), *p, None) for p in (_merged_ranges(known) if known else [])]
         out = pd.DataFrame(rows, columns=["key", "id", "start", "size", "span"])
         return out.assign(key=out["key"].to_numpy(dtype=np.uint64).view(np.int64))
 
