@@ -48,7 +48,7 @@ def varied(seed: int, names: Sequence[str], points: Sequence[tuple], **shared) -
 def availability_compact_grid(seed: int = 0) -> list[GBTParams]:
     """8 points: two values of each of the five dimensions tuned, half of all combinations of the first four."""
     points = [(0.1, 3, 1, 0.7), (0.1, 5, 5, 1.0), (0.3, 3, 5, 1.0), (0.3, 5, 1, 0.7)]
-    return varied(seed, ("eta", "depth", "min_child", "subsample"), points, rounds=(50, 100))
+    return varied(seed, ("eta", "depth", "min_child", "subsample"), points, rounds=(15, 30))
 
 
 # First plate-appearance grid: eta {.1, .15, .2, .25, .3}; rounds 50 to 200 by 25; depth 6 (35 points).
@@ -57,8 +57,8 @@ def pa_first_full_grid(seed: int = 0) -> list[GBTParams]:
 
 
 def pa_first_compact_grid(seed: int = 0) -> list[GBTParams]:
-    """6 of the 35 points."""
-    return product_grid(seed, eta=(0.1, 0.2, 0.3), rounds=(50, 75), depth=(6,))
+    """6 points over the same learning rates, with fewer rounds."""
+    return product_grid(seed, eta=(0.1, 0.2, 0.3), rounds=(15, 30), depth=(6,))
 
 
 # Final plate-appearance grid: eta .15; rounds 65; gamma {.15, .75, .9, 1.15, 1.5, 2.5};
@@ -77,7 +77,7 @@ def pa_final_full_grid(seed: int = 0) -> list[GBTParams]:
 def pa_final_compact_grid(seed: int = 0) -> list[GBTParams]:
     """4 points that vary split gain, depth and minimum child size."""
     points = [(0.0, 3, 1), (0.0, 6, 5), (0.15, 3, 5), (0.15, 6, 1)]
-    return varied(seed, ("gamma", "depth", "min_child"), points, eta=(0.15,), rounds=(65,))
+    return varied(seed, ("gamma", "depth", "min_child"), points, eta=(0.15,), rounds=(30,))
 
 
 # Batters-faced random search ranges: depth 4-8, rounds 500-3000, minimum child size 10-30,
@@ -85,6 +85,6 @@ def pa_final_compact_grid(seed: int = 0) -> list[GBTParams]:
 BF_FULL_SPACE = SearchSpace()
 BF_FULL_DRAWS = 300
 
-# 6 draws over the same ranges but for fewer rounds.
-BF_COMPACT_SPACE = SearchSpace(rounds=(60, 150), eta=(0.05, 0.3))
-BF_COMPACT_DRAWS = 6
+# 5 draws over the same ranges but for fewer rounds.
+BF_COMPACT_SPACE = SearchSpace(rounds=(25, 60), eta=(0.05, 0.3))
+BF_COMPACT_DRAWS = 5
