@@ -48,7 +48,7 @@ def varied(seed: int, names: Sequence[str], points: Sequence[tuple], **shared) -
 def availability_compact_grid(seed: int = 0) -> list[GBTParams]:
     """8 points: two values of each of the five dimensions tuned, half of all combinations of the first four."""
     points = [(0.1, 3, 1, 0.7), (0.1, 5, 5, 1.0), (0.3, 3, 5, 1.0), (0.3, 5, 1, 0.7)]
-    return varied(seed, ("eta", "depth", "min_child", "subsample"), points, rounds=(15, 30))
+    return varied(seed, ("eta", "depth", "min_child", "subsample"), points, rounds=(10, 20))
 
 
 # First plate-appearance grid: eta {.1, .15, .2, .25, .3}; rounds 50 to 200 by 25; depth 6 (35 points).
