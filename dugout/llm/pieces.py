@@ -15,7 +15,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,7 @@ UNIGRAM, BPE = 1, 2
 UNKNOWN_PENALTY = 10.0
 BATCH_BYTES = 2 << 20
 KNOWN_WORDS = 300_000
+KNOWN_CHARS = 8 << 20
 MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 
@@ -61,18 +63,29 @@ class PieceEncoder:
         self.follows = lru_cache(maxsize=1 << 17)(self._follows)
         self.edges = lru_cache(maxsize=None)(self._edges)
         self.known: dict[str, bytes] = {}
+        self.known_chars = 0
 
     def merge(self, word: str, stop: str | None = None) -> list[str]:
         """Merge neighbours into the piece of the highest score, leftmost first, until none can be merged or ``stop`` is next."""
-        parts = list(word)
-        while True:
-            options = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ids]
-            if not options:
-                return parts
-            _, i = min(options)
-            if parts[i] + parts[i + 1] == stop:
-                return parts
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        parts, after, before = list(word), list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
+        options = [(-self.scores[a + b], i, a + b) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ids]
+        heapify(options)
+        while options:
+            _, i, joined = heappop(options)
+            j = after[i]
+            # Merged parts are left empty; options that name one, or a part that has grown since, are out of date.
+            if not parts[i] or j == len(parts) or parts[i] + parts[j] != joined:
+                continue
+            if joined == stop:
+                break
+            parts[i], parts[j], after[i] = joined, "", after[j]
+            if after[i] < len(parts):
+                before[after[i]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                if left >= 0 and right < len(parts) and parts[left] + parts[right] in self.ids:
+                    pair = parts[left] + parts[right]
+                    heappush(options, (-self.scores[pair], left, pair))
+        return [p for p in parts if p]
 
     def _edges(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]]:
         """What stands at the right and at the left edge of ``piece`` while it is merged, from the whole down to a character.
@@ -95,7 +108,7 @@ class PieceEncoder:
                     return False
         return True
 
-    def _reach(self, word: str, states: list[tuple[float, str, bytes]], end: int) -> tuple[float, str]:
+    def _reach(self, word: str, states: list[tuple[float, str]], end: int) -> tuple[float, str]:
         """Score and last piece of the best segmentation of ``word[:end]``.
 
         Candidates are the pieces that end here, shortest first; the search goes on while what it has read
@@ -106,7 +119,7 @@ class PieceEncoder:
         piece = word[start]
         while True:
             if piece in self.ids or start == end - 1:
-                score, before, _ = states[start]
+                score, before = states[start]
                 if not self.bpe:
                     best = max(best, (score + self.scores.get(piece, self.unknown_score), piece))
                 elif not before or self.follows(before, piece):
@@ -121,9 +134,9 @@ class PieceEncoder:
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Piece ids (int32) of each distinct marked word, walking their trie depth first.
 
-        A forward state also holds the ids of its segmentation, so a word is done when its last state is.
+        Pieces are read back from a word's last state to its first, so memory grows with the length of a word.
         """
-        found, last, states = {}, "", [(0.0, "", b"")]
+        found, last, states = {}, "", [(0.0, "")]
         for word in sorted(words):
             shared = 0
             for a, b in zip(last, word):
@@ -132,28 +145,40 @@ class PieceEncoder:
                 shared += 1
             del states[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                score, piece = self._reach(word, states, end)
-                states.append((score, piece, self._append(states[end - len(piece)][2], piece)))
-            found[word] = states[-1][2]
+                states.append(self._reach(word, states, end))
             if self.bpe and word.startswith(MARK * 2):
-                found[word] = reduce(self._append, self.merge(word), b"")
+                pieces = self.merge(word)
+            else:
+                pieces, end = [], len(word)
+                while end:
+                    pieces.append(states[end][1])
+                    end -= len(pieces[-1])
+                pieces.reverse()
+            found[word] = self._piece_ids(pieces)
             last = word
         return found
 
-    def _append(self, ids: bytes, piece: str) -> bytes:
-        code = self.codes.get(piece)
-        if code is not None:
-            return ids + code
-        if self.byte_ids:
-            return ids + np.array([self.byte_ids[b] for b in piece.encode("utf-8", "replace")], dtype=np.int32).tobytes()
-        return ids if ids.endswith(self.unknown) else ids + self.unknown
+    def _piece_ids(self, pieces: list[str]) -> bytes:
+        codes: list[bytes] = []
+        for piece in pieces:
+            code = self.codes.get(piece)
+            if code is not None:
+                codes.append(code)
+            elif self.byte_ids:
+                codes.append(np.array([self.byte_ids[b] for b in piece.encode("utf-8", "replace")], dtype=np.int32).tobytes())
+            elif not codes or codes[-1] != self.unknown:
+                codes.append(self.unknown)
+        return b"".join(codes)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of whole texts; words are remembered from call to call, up to a bound."""
         split = [self.words(t) for t in texts]
-        if len(self.known) > KNOWN_WORDS:
+        if len(self.known) > KNOWN_WORDS or self.known_chars > KNOWN_CHARS:
             self.known.clear()
-        self.known.update(self.encode_words(set().union(*split).difference(self.known)))
+            self.known_chars = 0
+        new = set().union(*split).difference(self.known)
+        self.known_chars += sum(map(len, new))
+        self.known.update(self.encode_words(new))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32) for words in split]
 
     def words(self, text: str) -> list[str]:

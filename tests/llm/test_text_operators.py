@@ -1,6 +1,7 @@
 """Token counts, SentencePiece, language and fingerprints against the libraries or plain Python."""
 
 import os
+import tracemalloc
 
 import pytest
 import sentencepiece
@@ -41,6 +42,24 @@ def test_pieces_match_library_and_round_trip(spark):
         assert row["decoded"] == row["again"] == (text or "")
 
 
+@pytest.mark.parametrize("start", ["", "    "])
+def test_long_texts_without_spaces_need_little_memory(start):
+    """Made-up prose of 100,000 characters, in part of characters that the vocabulary lacks, with and without an indent."""
+    text = start + "".join(words(9, k).replace(" ", "") + "漢字𠀀かな" for k in range(3000))[:100_000]
+    assert len(text) >= 100_000
+    with open(pieces.model_path(), "rb") as f:
+        model = f.read()
+    encoder = pieces.PieceEncoder(model)
+    tracemalloc.start()
+    try:
+        found = encoder.encode([text])[0]
+        assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    finally:
+        tracemalloc.stop()
+    assert found.tolist() == sentencepiece.SentencePieceProcessor(model_proto=model).encode(text)
+    assert encoder.decode(found.tolist()) == text
+
+
 def test_unigram_pieces_match_library():
     """A made-up vocabulary of a few scored pieces."""
     proto = sentencepiece_model_pb2.ModelProto()
