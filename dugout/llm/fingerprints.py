@@ -32,8 +32,8 @@ def no_anchors() -> Column:
 def anchors(text: Column, run: int = RUN) -> Column:
     """Hashes (array<int>) of the closed syncmers of a whole text, in text order.
 
-    Long words count as several pieces, so text without white space has anchors too. A text of fewer than
-    ``run`` pieces has one anchor for the whole of it; null, empty and blank texts have none.
+    Long words count as several pieces, so text without white space has anchors too. A text too short to have a
+    syncmer has one anchor for the whole of it; null, empty and blank texts have none.
     """
     last = run - 2
 
@@ -48,9 +48,10 @@ def anchors(text: Column, run: int = RUN) -> Column:
     pieces = F.transform(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), lambda p: F.xxhash64(p))
     found = let(
         pieces,
-        lambda p: F.when(F.size(p) >= run, select(p))
-        .when(F.size(p) > 0, F.array(F.hash(p)))
-        .otherwise(no_anchors()),
+        lambda p: let(
+            F.when(F.size(p) >= run, select(p)).otherwise(no_anchors()),
+            lambda a: F.when((F.size(a) == 0) & (F.size(p) > 0), F.array(F.hash(p))).otherwise(a),
+        ),
     )
     return F.coalesce(found, no_anchors())
 

@@ -120,6 +120,14 @@ def test_anchors_do_not_depend_on_context(spark):
     assert any(inside[k : k + len(alone)] == alone for k in range(len(inside)))
 
 
+def test_short_texts_have_anchors_of_their_own(spark):
+    """Texts of 1 to 15 pieces, 20 of each length that have no word in common."""
+    docs = documents(spark, [words(n, seed) for n in range(1, 16) for seed in range(20)]).orderBy("doc_id")
+    found = [tuple(r["a"]) for r in docs.select(fingerprints.anchors(F.col("text")).alias("a")).collect()]
+    assert all(found)
+    assert all(len(set(found[k : k + 20])) == 20 for k in range(0, len(found), 20))
+
+
 def test_order_of_few_repeated_and_missing_ids(spark):
     docs = spark.createDataFrame([(5, "five"), (5, "again"), (9, "nine"), (None, "none")], "doc_id long, text string")
     for range_rows in (1, 100):
