@@ -1,8 +1,8 @@
 """Secret scans: find credential candidates in text and judge them by who else has them.
 
 Patterns find candidates and their exact positions. Corpus-wide, each candidate's hash is
-counted by distinct documents and distinct owners: a value that many owners hold is a copied example,
-one that a single owner holds looks live. Everything runs as DataFrame expressions.
+counted by distinct texts and distinct owners: a value that many texts of many owners hold is a copied example,
+one that few hold looks live. Everything runs as DataFrame expressions.
 
 Positions come from two views of the same pattern: the matches and the gaps between them. Their
 lengths, added up, place every match in code points.
@@ -39,7 +39,8 @@ KINDS = (
     SecretKind("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
     SecretKind("hex", r"[0-9a-f]{16,}", 0, 16),
 )
-MAX_LIVE_OWNERS = 1
+MAX_LIVE_DOCS = 10
+MAX_LIVE_OWNERS = 5
 MIN_DISTINCT_CHARS = 6
 REDACTED = "[secret]"
 
@@ -91,31 +92,38 @@ def scan_secrets(
     text_col: str = "text",
     owner_col: str = "source",
     kinds: tuple[SecretKind, ...] = KINDS,
+    max_live_docs: int = MAX_LIVE_DOCS,
     max_live_owners: int = MAX_LIVE_OWNERS,
 ) -> DataFrame:
     """Returns ``id_col`` and ``spans`` for each row of ``docs``: its candidates with their ownership.
 
-    A span has ``start``, ``end``, ``kind``, ``secret_start``, ``n_docs`` and ``n_owners`` (distinct ids and
-    owners that hold the value anywhere in ``docs``) and ``live``: a varied value of at most
-    ``max_live_owners`` owners. Unknown owners are not counted. Rows that repeat an id are scanned
-    each and count once. Documents without candidates, null texts included, have an empty array.
+    A span has ``start``, ``end``, ``kind``, ``secret_start``, ``n_docs`` and ``n_owners`` (distinct texts and
+    owners that hold the value anywhere in ``docs``) and ``live``: a varied value, unless over ``max_live_docs``
+    texts and over ``max_live_owners`` owners hold it. Copies of one text count once, for one of their owners, so
+    copying a document elsewhere does not make its credentials examples. Unknown owners are not counted. Rows that
+    repeat an id are scanned each. Documents without candidates, null texts included, have an empty array.
     """
     found = stored(
         docs.select(
             F.col(id_col).alias("id"),
             F.col(owner_col).cast("string").alias("owner"),
+            F.xxhash64(text_col).alias("copy"),
             find_candidates(F.col(text_col), kinds).alias("spans"),
             F.monotonically_increasing_id().alias("row"),
         ),
         "secret-candidates",
     )
-    each = found.select("row", "id", "owner", F.explode_outer("spans").alias("span")).withColumn("sha256", F.col("span.sha256"))
+    each = found.select("row", "id", "owner", "copy", F.explode_outer("spans").alias("span")).withColumn("sha256", F.col("span.sha256"))
+    # The owner that a text counts for is drawn by hash, so that texts which all owners share are spread over them.
+    drawn = F.when(F.col("owner").isNotNull(), F.struct(F.xxhash64("copy", "owner").alias("draw"), "owner"))
     owned = (
         each.where(F.col("sha256").isNotNull())
+        .groupBy("sha256", "copy")
+        .agg(F.min(drawn)["owner"].alias("owner"))
         .groupBy("sha256")
-        .agg(F.countDistinct("id").alias("n_docs"), F.countDistinct("owner").alias("n_owners"))
+        .agg(F.count(F.lit(1)).alias("n_docs"), F.countDistinct("owner").alias("n_owners"))
     )
-    live = F.col("span.varied") & (F.col("n_owners") <= max_live_owners)
+    live = F.col("span.varied") & ((F.col("n_docs") <= max_live_docs) | (F.col("n_owners") <= max_live_owners))
     rank = F.array_position(F.array(*[F.lit(k.name) for k in kinds]), F.col("span.kind"))
     judged = F.struct(
         "span.start", rank.alias("rank"), "span.kind", "span.end", "span.secret_start", "n_docs", "n_owners", live.alias("live")
