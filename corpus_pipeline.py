@@ -33,18 +33,26 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with live-looking credentials replaced by a mark; widely copied examples stay."""
-    live = scan_secrets(docs).where(F.exists("spans", lambda s: s["live"])).dropDuplicates(["doc_id"])
-    marked = docs.join(live.select("doc_id", F.col("spans").alias("_spans")), "doc_id", "left")
+    """All documents, with live-looking credentials replaced by a mark; widely copied examples stay.
+
+    Spans follow from the text, so they are joined back by its hash: ids may be missing or repeated.
+    """
+    keyed = docs.withColumn("_text", F.sha2("text", 256))
+    live = scan_secrets(keyed, "_text").where(F.exists("spans", lambda s: s["live"])).dropDuplicates(["_text"])
+    marked = keyed.join(live.select("_text", F.col("spans").alias("_spans")), "_text", "left")
     text = F.when(F.col("_spans").isNotNull(), redact(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
     n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
     return marked.withColumn("text", text).withColumn("n_chars", n_chars).select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the source mix takes them: a document taken twice is two rows."""
-    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    """Documents as often as the source mix takes them: a document taken twice is two rows.
+
+    Rows are numbered and stored first, so that each gets its own copies: ids may be missing or repeated.
+    """
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    copies = mix_sources(numbered, row_col="_row").where("copies > 0").select("_row", F.col("copies").alias("_copies"))
+    return numbered.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

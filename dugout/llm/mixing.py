@@ -65,6 +65,7 @@ def mix_sources(
     share: float = 1.5,
     max_repeats: int = 2,
     seed: int = 42,
+    row_col: str | None = None,
 ) -> DataFrame:
     """How often the mix takes each document.
 
@@ -72,7 +73,8 @@ def mix_sources(
     ``target`` (the source's) and ``copies`` (0 to ``max_repeats``). Null texts and texts
     without words have size 0 and are taken 0 times. Rows that repeat an id are separate
     documents. The order depends only on the seed, ids, sources and sizes, so reruns agree.
-    Other columns of ``docs`` are ignored; an empty table gives an empty result.
+    ``row_col`` names a column that numbers the rows, which the result then has too. Other columns
+    of ``docs`` are ignored; an empty table gives an empty result.
     """
     source = F.col(source_col)
     sizes = stored(
@@ -81,7 +83,7 @@ def mix_sources(
             source.alias("source"),
             F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("stream"),
             word_count(F.col(text_col)).alias("size"),
-            F.monotonically_increasing_id().alias("row"),
+            (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"),
         ).withColumn("shuffled", F.xxhash64(F.lit(seed), "id", "source", "size")),
         "mix-sizes",
     )
@@ -105,7 +107,9 @@ def mix_sources(
     return (
         queued.groupBy("row", "id", "source", "size", "source_size", "target")
         .agg(taken.alias("copies"))
-        .select(F.col("id").alias(id_col), "source", "size", "source_size", "target", "copies")
+        .select(
+            F.col("id").alias(id_col), "source", "size", "source_size", "target", "copies", *[F.col("row").alias(c) for c in [row_col] if c]
+        )
     )
 
 
