@@ -1,13 +1,12 @@
-"""Exact top-k search by inner product, in three phases with a uniform threshold.
+"""Exact top-k search by inner product: every query is scored with every vector, in two passes.
 
 The dimensions are cut into ``LISTS`` lists, each of which gives a partial score; the score is their sum.
 
-1. Every block of vectors gathers, for each query, the best entries of each list and scores them in full. The k-th best
-   of these over all blocks is a cutoff that the true k-th best cannot fall below.
-2. The cutoff goes to all blocks with its query. A vector that reaches it has a partial score of at least the cutoff
-   divided by the number of lists in some list; those entries are collected.
-3. Their scores are resolved exactly, and what reaches the cutoff is ranked.
+1. Every block of vectors gives, for each query, the best of the entries that lead one of its lists. The k-th best of
+   these over all blocks is a cutoff that the true k-th best cannot fall below.
+2. The cutoff goes to all blocks with its query, and what reaches it is ranked.
 
+Both passes compute the scores of all pairs; the cutoff bounds what leaves a block, not the arithmetic.
 Queries and vectors meet in blocks of bounded size, never row by row.
 """
 
