@@ -76,7 +76,7 @@ def pa_final_full_grid(seed: int = 0) -> list[GBTParams]:
 
 def pa_final_compact_grid(seed: int = 0) -> list[GBTParams]:
     """4 points that vary split gain, depth and minimum child size."""
-    points = [(0.0, 3, 1), (0.0, 6, 5), (0.15, 3, 5), (0.15, 6, 1)]
+    points = [(0.15, 3, 1), (0.15, 6, 5), (0.75, 3, 5), (0.75, 6, 1)]
     return varied(seed, ("gamma", "depth", "min_child"), points, eta=(0.15,), rounds=(30,))
 
 
