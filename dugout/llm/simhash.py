@@ -186,18 +186,22 @@ def link_fingerprints(groups: DataFrame, distance: int = MAX_DISTANCE, bucket_ro
     found = []
     while True:
         keyed = stored(rows.withColumn("key", F.xxhash64("mask", F.col("fp").bitwiseAND(F.col("mask")))), "probes")
-        sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        marked = lookup_join(keyed, sizes, "key", "fp", "inner")
+        sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+        crowded = stored(sizes.where(F.col("n") > bucket_rows).select("key", F.lit(True).alias("crowded")), "crowded-keys")
+        last = crowded.isEmpty()
+        marked = keyed if last else lookup_join(keyed, crowded, "key", "fp")
         buckets = (
-            marked.where(F.col("n") <= bucket_rows)
+            (marked if last else marked.where("crowded is null"))
             .groupBy("key")
-            .agg(F.sort_array(F.collect_list(F.struct("fp", "id"))).alias("members"))
+            .agg(F.collect_list(F.struct("fp", "id")).alias("members"))
+            .where(F.size("members") > 1)
+            .select(F.sort_array("members").alias("members"))
             .select(F.col("members.fp").alias("fps"), F.col("members.id").alias("ids"))
         )
         found.append(stored(_bucket_links(buckets, distance), "bucket-links"))
-        large = marked.where(F.col("n") > bucket_rows)
-        if large.isEmpty():
+        if last:
             break
+        large = marked.where("crowded")
         finer = {mask: narrower(mask, distance) for mask in masks}
         step = F.create_map(*[x for m, ms in finer.items() for x in (F.lit(_signed(m)), F.array(*[F.lit(_signed(k)) for k in ms]))])
         rows = large.select("fp", "id", F.explode(step[F.col("mask")]).alias("mask"))
