@@ -34,6 +34,21 @@ KNOWN_CHARS = 8 << 20
 MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 
+def word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """What is encoded on its own: marks and the letters or the other characters after them, if no piece joins the two kinds.
+
+    A few characters that count as letters stand in pieces with others, such as a raised 2; those are taken for others.
+    """
+    pattern, odd = MARKED_WORD, ""
+    for _ in range(2):
+        split = re.compile(f"{MARK}*(?:[^\\W\\d_{odd}]+|(?:[^\\w{MARK}]|[\\d_{odd}])+)|{MARK}+")
+        mixed = [p for p in pieces if not split.fullmatch(p)]
+        if not mixed:
+            return split
+        odd = "".join(sorted({re.escape(c) for p in mixed for c in p if c.isalnum() and not c.isalpha() and not c.isdecimal()}))
+    return pattern
+
+
 class PieceEncoder:
     """Encodes and decodes with a SentencePiece model that keeps text as it is (identity normaliser)."""
 
@@ -55,6 +70,7 @@ class PieceEncoder:
         self.unknown_id = next(i for i, p in enumerate(proto.pieces) if p.type == kinds.UNKNOWN)
         self.unknown_score = min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
         self.endings = {p[k:] for p in self.ids for k in range(len(p))}
+        self.word = word_pattern(self.ids)
         self.whole_texts = any(MARK in p.lstrip(MARK) for p in self.ids)
         values = {i: p.encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in self.byte_ids.items()}
         self.values = [values.get(i, b"" if i != self.unknown_id else " ⁇ ".encode()) for i in range(len(proto.pieces))]
@@ -108,57 +124,76 @@ class PieceEncoder:
                     return False
         return True
 
-    def _reach(self, word: str, states: list[tuple[float, str]], end: int) -> tuple[float, str]:
-        """Score and last piece of the best segmentation of ``word[:end]``.
+    def _grow_scored(self, word: str, states: list[tuple[float, str]], shared: int) -> None:
+        """Add the states of ``word`` beyond its first ``shared`` characters: best score, and the last piece that gives it."""
+        scores, endings, unknown = self.scores, self.endings, self.unknown_score
+        for end in range(shared + 1, len(word) + 1):
+            start, best = end - 1, (-np.inf, "")
+            piece = word[start]
+            while piece in endings or start == end - 1:
+                if piece in scores or start == end - 1:
+                    best = max(best, (states[start][0] + scores.get(piece, unknown), piece))
+                start -= 1
+                if start < 0:
+                    break
+                piece = word[start:end]
+            states.append(best)
+
+    def _grow_merged(self, word: str, states: list[str], shared: int) -> None:
+        """Add the states of ``word`` beyond its first ``shared`` characters: the last piece that merging leaves of each prefix.
 
-        Candidates are the pieces that end here, shortest first; the search goes on while what it has read
-        is the end of some piece.
+        Candidates are the pieces that end there, shortest first; the first that may follow the piece before it is the one.
         """
-        best = (-np.inf, "")
-        start = end - 1
-        piece = word[start]
-        while True:
-            if piece in self.ids or start == end - 1:
-                score, before = states[start]
-                if not self.bpe:
-                    best = max(best, (score + self.scores.get(piece, self.unknown_score), piece))
-                elif not before or self.follows(before, piece):
-                    return 0.0, piece
-            start -= 1
-            if start < 0:
-                return best
-            piece = word[start:end]
-            if piece not in self.endings:
-                return best
+        ids, follows, last = self.ids, self.follows, states[-1]
+        for end in range(shared + 1, len(word) + 1):
+            start = end - 1
+            piece = word[start]
+            if start and not follows(last, piece):
+                start -= 1
+                piece = word[start:end]
+                while piece not in ids or start and not follows(states[start], piece):
+                    start -= 1
+                    piece = word[start:end]
+            last = piece
+            states.append(piece)
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Piece ids (int32) of each distinct marked word, walking their trie depth first.
 
         Pieces are read back from a word's last state to its first, so memory grows with the length of a word.
         """
-        found, last, states = {}, "", [(0.0, "")]
+        found, last, codes = {}, "", self.codes
+        states: list = [""] if self.bpe else [(0.0, "")]
         for word in sorted(words):
+            if self.bpe and word.startswith(MARK * 2):
+                found[word] = self._piece_ids(self.merge(word))
+                continue
             shared = 0
             for a, b in zip(last, word):
                 if a != b:
                     break
                 shared += 1
             del states[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                states.append(self._reach(word, states, end))
-            if self.bpe and word.startswith(MARK * 2):
-                pieces = self.merge(word)
+            last, end, pieces = word, len(word), []
+            if self.bpe:
+                self._grow_merged(word, states, shared)
+                while end:
+                    pieces.append(states[end])
+                    end -= len(states[end])
             else:
-                pieces, end = [], len(word)
+                self._grow_scored(word, states, shared)
                 while end:
                     pieces.append(states[end][1])
                     end -= len(pieces[-1])
-                pieces.reverse()
-            found[word] = self._piece_ids(pieces)
-            last = word
+            pieces.reverse()
+            try:
+                found[word] = b"".join([codes[p] for p in pieces])
+            except KeyError:
+                found[word] = self._piece_ids(pieces)
         return found
 
     def _piece_ids(self, pieces: list[str]) -> bytes:
+        """Ids of pieces that may be characters the vocabulary lacks: their bytes, or one unknown id for a row of them."""
         codes: list[bytes] = []
         for piece in pieces:
             code = self.codes.get(piece)
@@ -183,7 +218,7 @@ class PieceEncoder:
 
     def words(self, text: str) -> list[str]:
         marked = (MARK if self.dummy_prefix and text else "") + text.replace(" ", MARK)
-        return [marked] * bool(marked) if self.whole_texts else MARKED_WORD.findall(marked)
+        return [marked] * bool(marked) if self.whole_texts else self.word.findall(marked)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of piece ids; the mark that encoding put in front is taken off again."""
