@@ -81,18 +81,16 @@ def late_row_corrections(spark: SparkSession, data_dir: str, days: int = 2) -> D
 def lookup_player_seasons(spark: SparkSession, data_dir: str, batters=None) -> DataFrame:
     """Season lines of the given batters, ids matched exactly.
 
-    Without a list, the batters behind the three largest single-season
-    plate-appearance totals are looked up; that short id list stays a Spark
-    DataFrame and filters the lines through a semi-join.
+    Without a list, the three batters with the most plate appearances in any
+    one season are looked up; that short id list stays a Spark DataFrame and
+    filters the lines through a semi-join.
     """
     lines = batter_season_lines(spark, data_dir)
     if batters is None:
         lines = stored(lines, "batter_season_lines")
-        ids = lines.orderBy(F.desc("plate_appearances"), "batter").limit(3).select("batter")
-        found = lines.join(ids, "batter", "left_semi")
-    else:
-        found = bat.lookup_player_seasons(lines, batters)
-    return found.select("batter", "game_year", "plate_appearances", "at_bats", "hits", "ops")
+        most = lines.groupBy("batter").agg(F.max("plate_appearances").alias("most"))
+        return lines.join(most.orderBy(F.desc("most"), "batter").limit(3), "batter", "left_semi")
+    return bat.lookup_player_seasons(lines, batters)
 
 
 def switch_hitter_sides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,23 +359,16 @@ FROM lp GROUP BY batter, game_year
 
 
 def batter_season_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the full batter-season feature table and return its model columns, read back."""
-    from dugout.config import run_path
+    """The full batter-season feature table, written and read back."""
+    pitches = batter_pitches(spark, data_dir, seq.BATTER_SEASON_INPUTS)
+    return stored(seq.batter_season(pitches, games=batter_game_table(spark, data_dir)), "batter_season_features")
 
-    path = run_path(spark, "batter_season_features")
-    seq.batter_season(batter_pitches(spark, data_dir, seq.BATTER_SEASON_INPUTS), games=batter_game_table(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(
-        "batter", "game_year", "plate_appearances", "ba", "bb_perc", "k_perc", "xba", "woba", "xwobacon",
-        "hard_hit_rate", "run_exp", "avg_lineup_pos", "xwobacon_risp", "bb_perc_risp", "k_perc_risp",
-    )
 
-
-# The batter-season feature columns, from the statements above joined on their keys.
+# Every batter-season feature, from the statements above joined on their keys.
 BATTER_SEASON_FEATURES_SQL = f"""
 WITH l AS ({BATTER_SEASON_LINES_SQL}), c AS ({CONTACT_QUALITY_SQL}), h AS ({HARD_HIT_RATES_SQL}),
 a AS ({AVG_LINEUP_POSITION_SQL}), r AS ({RISP_SPLITS_SQL})
-SELECT l.batter, l.game_year, l.plate_appearances, l.ba, l.bb_perc, l.k_perc, c.xba, c.woba, c.xwobacon,
-  h.hard_hit_rate, c.run_exp, a.avg_lineup_pos, r.xwobacon_risp, r.bb_perc_risp, r.k_perc_risp
+SELECT *
 FROM l JOIN c USING (batter, game_year) JOIN h USING (batter, game_year)
   JOIN a USING (batter, game_year) JOIN r USING (batter, game_year)
 """
@@ -396,11 +387,11 @@ r AS (SELECT *, {_RATES_SQL} FROM c)
 SELECT batter, game_year, stand, games_played, plate_appearances, at_bats, hits, tb, ba, obp, slg, ops FROM r
 """
 
-# Season lines of the batters behind the three largest single-season plate-appearance totals.
+# Season lines of the three batters with the most plate appearances in any one season.
 LOOKUP_PLAYER_SEASONS_SQL = f"""
 WITH l AS ({BATTER_SEASON_LINES_SQL}),
-ids AS (SELECT batter FROM l ORDER BY plate_appearances DESC, batter LIMIT 3)
-SELECT batter, game_year, plate_appearances, at_bats, hits, ops FROM l WHERE batter IN (SELECT batter FROM ids)
+ids AS (SELECT batter FROM l GROUP BY batter ORDER BY max(plate_appearances) DESC, batter LIMIT 3)
+SELECT * FROM l WHERE batter IN (SELECT batter FROM ids)
 """
 
 

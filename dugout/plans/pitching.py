@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.config import stored
 from dugout.functions import events as ev
 from dugout.operators import pitching as pit
 from dugout.plans.common import CLEAN_PITCHES_SQL, clean_feed, pitcher_pitches
@@ -52,15 +53,8 @@ def training_table(spark: SparkSession, data_dir: str, size: int = 9) -> DataFra
 
 
 def pitcher_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the weighted training table and return its key columns and label, read back."""
-    from dugout.config import run_path
-
-    path = run_path(spark, "pitcher_training_set")
-    training_table(spark, data_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(
-        "pitcher", "game_year", "stretch_id", "is_season_level", "sample_weight",
-        "batters_faced", "innings_pitched", "starts_in_stretch", "next_batters_faced",
-    )
+    """The weighted training table, written and read back."""
+    return stored(training_table(spark, data_dir), "pitcher_training_set")
 
 
 def pitcher_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,13 +197,11 @@ PITCHER_TRAINING_SET_SQL = f"""
 WITH {_STRETCH_LINES_SQL},
 sy AS ({PITCHER_SEASON_LINES_SQL}),
 lab AS (
-  SELECT pitcher, game_year, stretch_id, false AS is_season_level, 1.0 AS sample_weight, batters_faced,
-    innings_pitched, starts_in_stretch,
+  SELECT pitcher, game_year, stretch_id, false AS is_season_level, 1.0 AS sample_weight, {_LINE_COLUMNS_SQL}, starts_in_stretch,
     lead(batters_faced) OVER (PARTITION BY pitcher, game_year ORDER BY stretch_id) AS next_batters_faced
   FROM sl
   UNION ALL
-  SELECT pitcher, game_year, stretch_id, true AS is_season_level, 5.0 AS sample_weight, batters_faced,
-    innings_pitched, starts AS starts_in_stretch,
+  SELECT pitcher, game_year, stretch_id, true AS is_season_level, 5.0 AS sample_weight, {_LINE_COLUMNS_SQL}, starts AS starts_in_stretch,
     lead(batters_faced) OVER (PARTITION BY pitcher ORDER BY game_year) AS next_batters_faced
   FROM sy)
 SELECT * FROM lab WHERE next_batters_faced IS NOT NULL

@@ -54,7 +54,7 @@ def assert_same(spark_df, data_dir: str, sql: str, keys=None, rel=1e-9):
     left = spark_df.toPandas()
     right = duck(data_dir, sql)
     cols = list(left.columns)
-    assert set(cols) <= set(right.columns), (cols, list(right.columns))
+    assert set(cols) == set(right.columns), (cols, list(right.columns))
     a = sorted(rows(left, cols), key=_key)
     b = sorted(rows(right, cols), key=_key)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
