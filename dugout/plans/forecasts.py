@@ -44,7 +44,7 @@ def data_version(spark: SparkSession, data_dir: str) -> tuple[int, int]:
     return n, int(checksum or 0)
 
 
-def _once(spark: SparkSession, kind: str, data_dir: str, build: Callable[[], object], *settings: object):
+def once_per_input(spark: SparkSession, kind: str, data_dir: str, build: Callable[[], object], *settings: object):
     """The output of a job for the data now in ``data_dir``, built once per Spark application and setting.
 
     Later jobs read the stored output of the job before them (the plate-appearance job reads the
@@ -67,7 +67,7 @@ def availability_job(spark: SparkSession, data_dir: str, grid: list[GBTParams] |
         save_model(result.model, run_path(spark, "availability_model"))
         return result
 
-    return _once(spark, "availability", data_dir, build, grid)
+    return once_per_input(spark, "availability", data_dir, build, grid)
 
 
 def forecast_games_missed(spark: SparkSession, data_dir: str, grid: list[GBTParams] | None = None) -> DataFrame:
@@ -101,7 +101,7 @@ def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
         availability = forecast_games_missed(spark, data_dir)
         return stored(pam.pa_model_frame(season_feature_table(spark, data_dir), availability), "pa_model_frame")
 
-    return _once(spark, "pa_model_frame", data_dir, build)
+    return once_per_input(spark, "pa_model_frame", data_dir, build)
 
 
 def pa_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def pooled_job(spark: SparkSession, data_dir: str):
         preds, choice, model = pam.pooled_pa_model(model_frame(spark, data_dir))
         return stored(preds, "pooled_predictions"), choice, model
 
-    return _once(spark, "pooled", data_dir, build)
+    return once_per_input(spark, "pooled", data_dir, build)
 
 
 def pooled_pa_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def plate_appearances_job(spark: SparkSession, data_dir: str, grid: list[GBTPara
         result.trials = stored(result.trials.withColumns(scores), "plate_appearance_trials")
         return result
 
-    return _once(spark, "plate_appearances", data_dir, build, grid)
+    return once_per_input(spark, "plate_appearances", data_dir, build, grid)
 
 
 def forecast_plate_appearances(spark: SparkSession, data_dir: str, grid: list[GBTParams] | None = None) -> DataFrame:
@@ -203,7 +203,7 @@ def batters_faced_job(
         save_model(result.model, run_path(spark, "batters_faced_model"))
         return result
 
-    return _once(spark, "batters_faced", data_dir, build, space, draws)
+    return once_per_input(spark, "batters_faced", data_dir, build, space, draws)
 
 
 def forecast_batters_faced(

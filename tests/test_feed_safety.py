@@ -81,7 +81,7 @@ def test_new_data_under_one_path_is_not_mistaken_for_the_old(spark, sf0001, tmp_
         built.append(len(built))
         return built[-1]
 
-    assert [forecasts._once(spark, "made-up", folder, build) for _ in range(2)] == [0, 0]
+    assert [forecasts.once_per_input(spark, "made-up", folder, build) for _ in range(2)] == [0, 0]
     spark.read.parquet(table_path(sf0001, "people")).limit(5).write.mode("append").parquet(table_path(folder, "people"))
-    assert forecasts._once(spark, "made-up", folder, build) == 1
-    assert forecasts._once(spark, "made-up", folder, build, "another grid") == 2
+    assert forecasts.once_per_input(spark, "made-up", folder, build) == 1
+    assert forecasts.once_per_input(spark, "made-up", folder, build, "another grid") == 2
