@@ -103,7 +103,11 @@ def games_missed(grid: DataFrame, cap: int = 162) -> DataFrame:
 
 def games_missed_by_season(grid: DataFrame, cap: int = 162, seasons: Sequence[int] = SEASONS) -> DataFrame:
     """One row per batter with a ``games_missed_<season>`` column per season (0 when absent)."""
-    per_season = games_missed(grid, cap)
+    return spread_seasons(games_missed(grid, cap), seasons)
+
+
+def spread_seasons(per_season: DataFrame, seasons: Sequence[int] = SEASONS) -> DataFrame:
+    """``missed`` per batter and season as one row per batter, a season without a row as 0."""
     cols = [
         F.coalesce(F.max(F.when(F.col("game_year") == y, F.col("missed"))), F.lit(0)).cast("long").alias(
             f"games_missed_{y}"

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dugout.config import checkpoint
+from dugout.config import checkpoint, stored
+from dugout.operators import attendance as att
 from dugout.operators import availability as av
 from dugout.plans.common import CLEAN_PITCHES_SQL, batter_game_table, clean_feed, table
 from dugout.sources.people import distinct_people
@@ -46,14 +47,20 @@ def batter_game_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid(spark, data_dir)
 
 
+def attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games of each batter's teams and games played, as bitmaps; appearances are read from the feed once."""
+    appearances = stored(av.batter_appearances(clean_feed(spark, data_dir)), "appearances")
+    return att.attendance(av.season_rosters(appearances), av.games(appearances), appearances)
+
+
 def games_missed_by_season(spark: SparkSession, data_dir: str, cap: int = 162) -> DataFrame:
     """Games each batter missed per season, one column per season."""
-    return av.games_missed_by_season(grid(spark, data_dir), cap)
+    return av.spread_seasons(att.games_missed(attendance(spark, data_dir), cap))
 
 
 def absence_streaks(spark: SparkSession, data_dir: str, min_len: int = 5) -> DataFrame:
     """Runs of at least five consecutive missed games per batter-season."""
-    return av.absence_streaks(grid(spark, data_dir), min_len)
+    return att.absence_streaks(attendance(spark, data_dir), min_len)
 
 
 def player_age_next_season(spark: SparkSession, data_dir: str, as_of: str = "2024-03-01") -> DataFrame:
@@ -67,16 +74,10 @@ def age_at_appearance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def availability_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One feature row per batter for the games-missed model.
-
-    The grid feeds three branches (missed counts and both sides of the streak
-    running total), so it is checkpointed once to the shared folder instead of
-    being rebuilt from the feed three times.
-    """
-    g = checkpoint(spark, grid(spark, data_dir))
-    return av.availability_features(
-        av.games_missed_by_season(g), av.absence_streaks(g), av.player_ages(people(spark, data_dir))
-    )
+    """One feature row per batter for the games-missed model; both of its branches read the stored bitmaps."""
+    words = stored(attendance(spark, data_dir), "attendance")
+    missed = av.spread_seasons(att.games_missed(words))
+    return av.availability_features(missed, att.absence_streaks(words), av.player_ages(people(spark, data_dir)))
 
 
 _APPEARANCES_SQL = f"""
