@@ -8,13 +8,9 @@ but twice towards the length of a streak.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dugout.operators.ordered import running_total
-
-GAMES_PER_BUCKET = 4096
-
 
 def _bits(condition: Column | None = None) -> Column:
     bit = F.expr("shiftleft(1L, cast(number % 64 as int))")
@@ -22,10 +18,12 @@ def _bits(condition: Column | None = None) -> Column:
 
 
 def numbered_games(games: DataFrame) -> DataFrame:
-    """``games`` with ``number``: the game's place in its season by ``game_pk``, from 0, and ``word``, the number of its word."""
-    bucket = F.floor(F.col("game_pk") / GAMES_PER_BUCKET)
-    placed = running_total(games, ["game_year"], ["game_pk"], F.lit(1), "number", bucket).withColumn("number", F.col("number") - 1)
-    return placed.withColumn("word", F.expr("cast(number div 64 as int)"))
+    """``games`` with ``number``: the game's place in its season by ``game_pk``, from 0, and ``word``, the number of its word.
+
+    A window holds one short row for each game of a season, about a thousandth of its pitches.
+    """
+    place = F.row_number().over(Window.partitionBy("game_year").orderBy("game_pk")) - 1
+    return games.withColumn("number", place).withColumn("word", F.expr("cast(number div 64 as int)"))
 
 
 def attendance(rosters: DataFrame, games: DataFrame, appearances: DataFrame) -> DataFrame:
