@@ -103,7 +103,7 @@ def train_language_model(
             used = np.flatnonzero(held)
             yield pd.DataFrame({"lang": lang, "bucket": used, "n": held[used]})
 
-    sample = rows.where(chosen).select("text", "lang").coalesce(TRAINING_TASKS)
+    sample = rows.where(chosen).select("text", "lang").repartition(TRAINING_TASKS)
     summed = sample.mapInPandas(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     counts = np.ones((len(languages), BUCKETS))
     found = summed.toPandas()
