@@ -21,12 +21,16 @@ from dugout.llm.common import lookup_join, table
 
 @dataclass(frozen=True)
 class SecretKind:
-    """``group`` of ``pattern`` is the secret; matches whose secret has fewer than ``min_chars`` are dropped."""
+    """``group`` of ``pattern`` is the secret; matches whose secret has fewer than ``min_chars`` are dropped.
+
+    A kind with a ``sign`` may also match harmless values: they can be live only if the sign stands in the text just before.
+    """
 
     name: str
     pattern: str
     group: int
     min_chars: int
+    sign: str = ""
 
 
 KINDS = (
@@ -37,8 +41,10 @@ KINDS = (
         12,
     ),
     SecretKind("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
-    SecretKind("hex", r"[0-9a-f]{16,}", 0, 16),
+    SecretKind("hex", r"[0-9a-f]{16,}", 0, 16, "(?i)(key|secret|token|passw|pwd|auth|credential)"),
 )
+SIGN_CHARS = 24
+BLOCK_MATCHES = 128
 MAX_LIVE_DOCS = 10
 MAX_LIVE_OWNERS = 5
 MIN_DISTINCT_CHARS = 6
@@ -52,16 +58,32 @@ def _spans(text: Column, rank: int, kind: SecretKind) -> Column:
     parts = F.arrays_zip(
         F.slice(F.split(text, kind.pattern), 1, F.size(matches)).alias("gap"), matches.alias("match"), secrets.alias("secret")
     )
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,secret:string>>")
+    fields = "struct<start:int,rank:int,end:int,secret:string,signed:boolean>"
 
     def place(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
         end = start + F.length(part["match"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), part["secret"].alias("secret"))
+        signed = F.regexp_like(F.right(part["gap"], F.lit(SIGN_CHARS)), F.lit(kind.sign)) if kind.sign else F.lit(True)
+        span = F.struct(
+            start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), part["secret"].alias("secret"), signed.alias("signed")
+        )
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    placed = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), place, lambda done: done["spans"])
-    return F.when(F.size(matches) > 0, F.filter(placed, lambda s: F.length(s["secret"]) >= kind.min_chars)).otherwise(none)
+    def place_all(parts: Column) -> Column:
+        def place_block(done: Column, first: Column) -> Column:
+            start = F.struct(done["at"].alias("at"), F.array().cast(f"array<{fields}>").alias("spans"))
+            block = F.aggregate(F.slice(parts, first, BLOCK_MATCHES), start, place)
+            return F.struct(block["at"].alias("at"), F.concat(done["blocks"], F.array(block["spans"])).alias("blocks"))
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{fields}>>").alias("blocks"))
+        firsts = F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK_MATCHES))
+        return F.aggregate(firsts, start, place_block, lambda done: F.flatten(done["blocks"]))
+
+    # Lists grow by copying, so they are grown in blocks, and the matches are bound to a name, so that blocks do not search again:
+    # a text with many matches takes time in proportion.
+    placed = F.transform(F.array(parts), place_all)[0]
+    kept = F.filter(placed, lambda s: F.length(s["secret"]) >= kind.min_chars)
+    return F.when(F.size(matches) > 0, kept).otherwise(F.array().cast(f"array<{fields}>"))
 
 
 def find_candidates(text: Column, kinds: tuple[SecretKind, ...] = KINDS) -> Column:
@@ -69,7 +91,7 @@ def find_candidates(text: Column, kinds: tuple[SecretKind, ...] = KINDS) -> Colu
 
     Matches of one kind are leftmost and do not overlap; those of different kinds may. The secret is the
     end of its match and only its hash is kept. ``varied`` is false for values of few
-    different characters, such as a row of x. A null text has no candidates.
+    different characters, such as a row of x, and for those that lack the sign their kind asks for, such as a checksum. A null text has no candidates.
     """
     names = F.array(*[F.lit(k.name) for k in kinds])
     found = F.array_sort(F.concat(*[_spans(F.coalesce(text, F.lit("")), i, k) for i, k in enumerate(kinds)]))
@@ -80,7 +102,7 @@ def find_candidates(text: Column, kinds: tuple[SecretKind, ...] = KINDS) -> Colu
             s["end"].alias("end"),
             F.element_at(names, s["rank"] + 1).alias("kind"),
             (s["end"] - F.length(s["secret"])).alias("secret_start"),
-            (F.size(F.array_distinct(F.split(s["secret"], ""))) >= MIN_DISTINCT_CHARS).alias("varied"),
+            (s["signed"] & (F.size(F.array_distinct(F.split(s["secret"], ""))) >= MIN_DISTINCT_CHARS)).alias("varied"),
             F.sha2(s["secret"], 256).alias("sha256"),
         ),
     )
