@@ -9,7 +9,6 @@ same results for DuckDB over the raw tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dugout.config import stored
 from dugout.functions import events as ev
