@@ -40,22 +40,24 @@ def digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def record_uri(record_id: object) -> str:
-    return f"<urn:record:{quote(str(record_id), safe='')}>"
+def record_uri(record_id: object | None) -> str:
+    """The record's name in an archive; one without an id gets a random name of its own."""
+    return f"<urn:uuid:{uuid.uuid4()}>" if record_id is None else f"<urn:record:{quote(str(record_id), safe='')}>"
 
 
 def record_id(uri: str | None) -> str | None:
-    return unquote(uri[len("<urn:record:") : -1]) if uri else None
+    return unquote(uri[len("<urn:record:") : -1]) if uri and uri.startswith("<urn:record:") else None
 
 
 def make_record(page_id: object, url: str | None, payload: bytes, refers_to: object | None, date: str) -> bytes:
     """One WARC record as a gzip member: a response, or a revisit without payload if ``refers_to`` is given."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
-    target = re.sub(r"[\x00-\x20\x7f]", lambda m: quote(m[0]), url) if url else record_uri(page_id)[1:-1]
+    name = record_uri(page_id)
+    target = re.sub(r"[\x00-\x20\x7f]", lambda m: quote(m[0]), url) if url else name[1:-1]
     head = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": record_uri(page_id),
+        "WARC-Record-ID": name,
         "WARC-Date": date,
         "WARC-Target-URI": target,
         "WARC-Payload-Digest": f"sha1:{digest(payload)}",
@@ -131,17 +133,19 @@ def write_archives(
     """Write every row of ``pages`` as a WARC record under ``folder``; returns the index (``path``, ``records``).
 
     The payload is the text in UTF-8, empty for a null. Among equal payloads of at least
-    ``min_revisit_bytes`` the row with the smallest id is a response and the others revisit it. Rows that
-    repeat an id are all written, as responses if that id is the smallest. ``folder`` must be visible to
-    all executors. A file is closed once it passes ``file_bytes``. Other columns are ignored.
+    ``min_revisit_bytes`` the row with the smallest id is a response and the others revisit it. Every row gives
+    one record: rows that repeat an id are responses if that id is the smallest among their equals, and each
+    revisit is told apart by its payload digest. Rows without an id come back with a null id; they revisit an
+    equal payload that has an id, else they are responses. ``folder`` must be visible to all executors. A file is
+    closed once it passes ``file_bytes``. Other columns are ignored.
     """
     from pyarrow.fs import FileSystem
 
     payload = F.encode(F.coalesce(F.col(text_col), F.lit("")), "utf-8")
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"))
-    keys = rows.where(F.octet_length("payload") >= min_revisit_bytes).select("id", F.sha1("payload").alias("sha1"))
-    groups = keys.groupBy("sha1").agg(F.min("id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = lookup_join(keys, groups, "sha1", "id", "inner").where("id != refers_to").select("id", "refers_to").distinct()
+    keyed = rows.withColumn("sha1", F.when(F.octet_length("payload") >= min_revisit_bytes, F.sha1("payload")))
+    groups = keyed.where("sha1 is not null").groupBy("sha1").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    repeated = groups.where("n > 1").select("sha1", "first")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     FileSystem.from_uri(folder)[0].create_dir(FileSystem.from_uri(folder)[1])
 
@@ -165,8 +169,9 @@ def write_archives(
             out.close()
             yield pd.DataFrame({"path": [f"{folder}/{name}"], "records": [records]})
 
-    typed = rows.join(revisits, "id", "left").select(
-        F.col("id").cast("string"), "url", "payload", F.col("refers_to").cast("string")
+    refers_to = F.when(~F.col("first").eqNullSafe(F.col("id")), F.col("first"))
+    typed = lookup_join(keyed, repeated, "sha1", "id").select(
+        F.col("id").cast("string"), "url", "payload", refers_to.cast("string").alias("refers_to")
     )
     return stored(typed.mapInPandas(write, "path string, records long"), "warc-index")
 
