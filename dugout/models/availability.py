@@ -25,6 +25,7 @@ class GamesMissedResult:
     best: GBTParams
     cv_rmse: float
     baseline_rmse: float
+    model_path: str = ""
 
 
 def forecast_games_missed(

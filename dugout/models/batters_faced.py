@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions.columns import log_target
-from dugout.models.gbt import GBTParams, fit_gbt
+from dugout.models.gbt import GBTParams, feature_names, fit_gbt, load_model
 from dugout.models.tuning import SearchSpace, random_search, training_rows
 from dugout.operators.evaluation import calibrate, calibration_factor, regression_metrics, tail_percent_error
+from dugout.operators.frames import align_columns
 from dugout.operators.pitching import LINE_MEASURES
 from dugout.operators.splits import stratified_split
 
@@ -42,6 +43,11 @@ def model_rows(training: DataFrame) -> DataFrame:
     )
 
 
+def split_rows(training: DataFrame) -> DataFrame:
+    """Model rows with ``in_train``: 70% of each label quartile."""
+    return stratified_split(model_rows(training), KEYS, LABEL, 0.7, SPLIT_SEED)
+
+
 def scoring_rows(season_lines: DataFrame, season: int, season_weight: float = 5.0) -> DataFrame:
     """The season's pitcher lines tagged as season-level rows, ready for scoring."""
     return season_lines.where(F.col("game_year") == season).withColumnRenamed("starts", "starts_in_stretch").withColumns(
@@ -61,6 +67,20 @@ def held_out_rmse(model: PipelineModel, test: DataFrame) -> float:
     return float(v) if v is not None else float("nan")
 
 
+def score_table(path: str, rows: DataFrame, key: str = "pitcher") -> DataFrame:
+    """Batters faced predicted by the model saved at ``path`` for a table from any source; nothing is fitted.
+
+    The table's columns are matched to those the model was trained on (see ``align_columns``); NULL and infinite
+    values count as the model's missing values. ``missing_columns`` and ``extra_columns`` report the differences on
+    every row. ``predicted`` is on the original scale, uncalibrated.
+    """
+    model = load_model(path)
+    aligned, missing, extra = align_columns(feature_names(model), rows, [key])
+    found = {"missing_columns": missing, "extra_columns": extra}
+    report = [F.array(*[F.lit(c) for c in names]).cast("array<string>").alias(column) for column, names in found.items()]
+    return model.transform(aligned).select(key, F.exp("prediction").alias("predicted"), *report)
+
+
 @dataclass
 class BattersFacedResult:
     forecast: DataFrame
@@ -70,6 +90,7 @@ class BattersFacedResult:
     best: GBTParams
     factor: float
     held_out: DataFrame
+    model_path: str = ""
 
 
 def forecast_batters_faced(
@@ -91,8 +112,7 @@ def forecast_batters_faced(
     Missing measures are zero-filled with a missing flag per feature, in training
     and in scoring alike, so one rule holds for both.
     """
-    rows = model_rows(training)
-    split = persist("batters_faced_split", stratified_split(rows, KEYS, LABEL, 0.7, SPLIT_SEED))
+    split = persist("batters_faced_split", split_rows(training))
     train, test = split.where("in_train"), split.where(~F.col("in_train"))
     with training_rows(train, KEYS) as data:
         trials, best, model = random_search(

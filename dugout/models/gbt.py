@@ -179,5 +179,10 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().save(path)
 
 
+def feature_names(model: PipelineModel) -> list[str]:
+    """The columns that a fitted model reads, in training order."""
+    return [c[3:] for c in model.stages[1].getInputCols() if c.startswith("f__")]
+
+
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)

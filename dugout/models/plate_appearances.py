@@ -10,7 +10,7 @@ feature, and the last model predicts log plate appearances for the forecast.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
@@ -39,6 +39,7 @@ BASE_FEATURES = (
 POOLED_FEATURES = (*BASE_FEATURES, "games_missed_2021")
 STREAK_FEATURES = ("total_missed_streaks", "total_missed_days_in_streaks")
 LABEL = "plate_appearances"
+LOG_LABEL = "log_pa"
 LAST_SEASON = 2023
 FOLD_SEED = 2024
 
@@ -153,20 +154,32 @@ class PlateAppearanceResult:
     cv_rmse: float
     label_sd: float
     models: list[PipelineModel]
+    model_paths: list[str] = field(default_factory=list)
 
 
-def forecast_plate_appearances(
+@dataclass
+class LastStage:
+    """What the chain hands to its last model: the last season's rows, its features and the models before it."""
+
+    rows: DataFrame
+    features: list[str]
+    models: list[PipelineModel]
+
+    def training(self, folds: int = 5) -> DataFrame:
+        """Rows with a positive label, the log label and a fold each."""
+        rows = self.rows.where(F.col(LABEL) > 0).withColumn(LOG_LABEL, log_target(LABEL))
+        return with_folds(rows, ["batter"], folds, FOLD_SEED)
+
+
+def last_stage(
     frame: DataFrame,
-    grid: list[GBTParams],
     folds: int = 5,
     persist: Callable[[str, DataFrame], DataFrame] = lambda name, df: df,
     seasons: Sequence[int] = SEASONS,
-) -> PlateAppearanceResult:
-    """Season models in a chain, forecasting plate appearances of the season after the last of ``seasons``.
+) -> LastStage:
+    """Fit the models of all ``seasons`` but the last; each gives the next season's error feature.
 
-    Each model but the last is fitted on its season's rows, and its predictions give the next season's error
-    feature. The last fits log plate appearances, with the streak totals besides, tuned over ``grid``; every batter of
-    that season gets a forecast. ``persist(name, df)`` writes and reads back each stage's predictions, so the
+    ``persist(name, df)`` writes and reads back each stage's predictions and the rows of the last season, so the
     next stage starts from stored rows rather than the whole lineage.
     """
     features, models = list(BASE_FEATURES), []
@@ -176,13 +189,31 @@ def forecast_plate_appearances(
         models.append(stage.model)
         frame = with_residual(frame, seasons[k + 1], persist(f"stage{k + 1}_predictions", stage.predictions))
         features.append(error_column(seasons[k + 1]))
+    rows = persist("last_stage_rows", frame.where(F.col("game_year") == seasons[-1]))
+    return LastStage(rows, [*features, *STREAK_FEATURES], models)
+
+
+def finish_forecast(stage: LastStage, grid: list[GBTParams], folds: int = 5) -> PlateAppearanceResult:
+    """Tune the last model on log plate appearances over ``grid`` and forecast every batter of the last season."""
+    with training_rows(stage.training(folds), ["batter"]) as data:
+        trials, best, rmse = grid_search(data, stage.features, LOG_LABEL, grid, folds)
+        sd = data.agg(F.stddev_samp(LOG_LABEL)).first()[0]
+        model = fit_gbt(data, stage.features, LOG_LABEL, best)
+    forecast = model.transform(stage.rows).select("batter", F.exp("prediction").alias("Plate_Appearances"))
+    return PlateAppearanceResult(forecast, trials, rmse, float(sd) if sd is not None else float("nan"), [*stage.models, model])
 
-    features += STREAK_FEATURES
-    last = frame.where(F.col("game_year") == seasons[-1])
-    train = last.where(F.col(LABEL) > 0).withColumn("log_pa", log_target(LABEL))
-    with training_rows(with_folds(train, ["batter"], folds, FOLD_SEED), ["batter"]) as data:
-        trials, best, rmse = grid_search(data, features, "log_pa", grid, folds)
-        sd = data.agg(F.stddev_samp("log_pa")).first()[0]
-        models.append(fit_gbt(data, features, "log_pa", best))
-    forecast = models[-1].transform(last).select("batter", F.exp("prediction").alias("Plate_Appearances"))
-    return PlateAppearanceResult(forecast, trials, rmse, float(sd) if sd is not None else float("nan"), models)
+
+def forecast_plate_appearances(
+    frame: DataFrame,
+    grid: list[GBTParams],
+    folds: int = 5,
+    persist: Callable[[str, DataFrame], DataFrame] = lambda name, df: df,
+    seasons: Sequence[int] = SEASONS,
+) -> PlateAppearanceResult:
+    """Season models in a chain, forecasting plate appearances of the season after the last of ``seasons``.
+
+    Each model but the last is fitted on its season's rows, and its predictions give the next season's error
+    feature. The last fits log plate appearances, with the streak totals besides, tuned over ``grid``; every batter of
+    that season gets a forecast. ``persist`` is that of ``last_stage``.
+    """
+    return finish_forecast(last_stage(frame, folds, persist, seasons), grid, folds)

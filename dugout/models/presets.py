@@ -12,7 +12,9 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
+from dugout.models.batters_faced import SEARCH_SEED
 from dugout.models.gbt import GBTParams
+from dugout.models.plate_appearances import STAGE3_SEED
 from dugout.models.tuning import SearchSpace
 
 
@@ -88,3 +90,21 @@ BF_FULL_DRAWS = 300
 # 5 draws over the same ranges but for fewer rounds.
 BF_COMPACT_SPACE = SearchSpace(rounds=(25, 60), eta=(0.05, 0.3))
 BF_COMPACT_DRAWS = 5
+
+
+def full_searches() -> dict[str, list[GBTParams]]:
+    """The full search space of each forecast model, for a journalled search that may take many sittings."""
+    return {
+        "games_missed": availability_full_grid(),
+        "plate_appearances": pa_final_full_grid(STAGE3_SEED),
+        "batters_faced": BF_FULL_SPACE.draw(BF_FULL_DRAWS, SEARCH_SEED),
+    }
+
+
+def compact_searches() -> dict[str, list[GBTParams]]:
+    """A few points per model: two learning rates, with two depths each."""
+    return {
+        "games_missed": product_grid(eta=(0.1, 0.3), depth=(3, 5), rounds=(10,)),
+        "plate_appearances": product_grid(STAGE3_SEED, eta=(0.15, 0.3), depth=(3, 6), rounds=(65,)),
+        "batters_faced": product_grid(SEARCH_SEED, eta=(0.1, 0.3), depth=(4, 6), min_child=(10,), rounds=(25,)),
+    }

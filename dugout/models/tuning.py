@@ -104,8 +104,34 @@ def choose_round(curve: Sequence[float], patience: int = 10) -> tuple[int, float
     return best_round, best
 
 
+def stopped_curve(
+    data: DataFrame,
+    features: Sequence[str],
+    label: str,
+    params: GBTParams,
+    folds: int,
+    patience: int = 10,
+    weight: str | None = None,
+    flag_missing: bool = False,
+) -> tuple[list[float], list[float]]:
+    """Mean and spread of held-out RMSE per round, trained only until ``patience`` rounds pass without a gain.
+
+    Fits start with twice ``patience`` rounds and are repeated with twice as many while the best round is too
+    recent, up to ``params.rounds``. The first k trees of a fit are the fit with k rounds, so ``choose_round``
+    finds the round that it finds on the whole curve.
+    """
+    rounds = min(params.rounds, max(1, 2 * patience))
+    while True:
+        mean, sd = mean_curve(fold_curves(data, features, label, params.with_rounds(rounds), folds, weight, flag_missing))
+        if rounds >= params.rounds or rounds - choose_round(mean, patience)[0] >= patience:
+            return mean, sd
+        rounds = min(params.rounds, 2 * rounds)
+
+
 @dataclass
 class RoundChoice:
+    """``curve`` and ``sd`` cover the rounds that were trained."""
+
     curve: list[float]
     sd: list[float]
     best_round: int
@@ -129,9 +155,8 @@ def cv_rounds(
     weight: str | None = None,
     flag_missing: bool = False,
 ) -> RoundChoice:
-    """Mean held-out RMSE per round up to ``params.rounds`` and the chosen round."""
-    curves = fold_curves(data, features, label, params, folds, weight, flag_missing)
-    mean, sd = mean_curve(curves)
+    """Mean held-out RMSE per round and the chosen round; training stops early, at the latest at ``params.rounds``."""
+    mean, sd = stopped_curve(data, features, label, params, folds, patience, weight, flag_missing)
     best_round, best = choose_round(mean, patience)
     return RoundChoice(mean, sd, max(best_round, 1), best)
 

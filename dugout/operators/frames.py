@@ -59,14 +59,16 @@ def player_timeline(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
 
 
-def align_columns(training_columns: Sequence[str], scoring: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
-    """Scoring rows with exactly the training feature columns, plus what was missing and extra.
+def align_columns(
+    training_columns: Sequence[str], scoring: DataFrame, keys: Sequence[str] = ()
+) -> tuple[DataFrame, list[str], list[str]]:
+    """``keys`` and exactly the training columns of another table, plus what it lacked and what it had besides.
 
-    Missing columns are added as NULL (the model's missing-value rule then applies);
-    extra columns are kept on the row but reported.
+    Columns match by exact name, also by case, wherever they stand. A missing column counts as 0; columns outside
+    the training columns and ``keys`` are left out. Both lists are in ascending order.
     """
-    present = set(scoring.columns)
-    missing = [c for c in training_columns if c not in present]
-    extra = [c for c in scoring.columns if c not in set(training_columns)]
-    out = scoring.withColumns({c: F.lit(None).cast("double") for c in missing}) if missing else scoring
-    return out, missing, extra
+    at = {name: f"_{i}" for i, name in enumerate(scoring.columns)}
+    wanted = [*keys, *training_columns]
+    columns = [F.col(at[c]).alias(c) if c in at or c in keys else F.lit(0.0).alias(c) for c in wanted]
+    missing = sorted(set(training_columns) - set(at))
+    return scoring.toDF(*at.values()).select(*columns), missing, sorted(set(at) - set(wanted))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +57,13 @@ def once_per_input(spark: SparkSession, kind: str, data_dir: str, build: Callabl
     return _OUTPUTS[key]
 
 
+def saved_model(spark: SparkSession, model: PipelineModel, name: str) -> str:
+    """Save ``model`` under the working folder; returns its path."""
+    path = run_path(spark, name)
+    save_model(model, path)
+    return path
+
+
 def availability_job(spark: SparkSession, data_dir: str, grid: list[GBTParams] | None = None) -> avm.GamesMissedResult:
     """The availability job: its forecast, model and trial log are written; ``grid`` is the search space."""
 
@@ -64,7 +72,7 @@ def availability_job(spark: SparkSession, data_dir: str, grid: list[GBTParams] |
         result = avm.forecast_games_missed(features, grid or presets.availability_compact_grid())
         result.forecast = stored(result.forecast, "availability_forecast")
         result.trials = stored(result.trials, "availability_trials")
-        save_model(result.model, run_path(spark, "availability_model"))
+        result.model_path = saved_model(spark, result.model, "availability_model")
         return result
 
     return once_per_input(spark, "availability", data_dir, build, grid)
@@ -142,18 +150,25 @@ def pa_grid_search_rounds(spark: SparkSession, data_dir: str, grid: list[GBTPara
         )
 
 
+def plate_appearance_stage(spark: SparkSession, data_dir: str) -> pam.LastStage:
+    """The first models of the plate-appearance chain and the stored rows they leave to the last one."""
+
+    def build() -> pam.LastStage:
+        return pam.last_stage(model_frame(spark, data_dir), persist=lambda name, df: stored(df, name))
+
+    return once_per_input(spark, "plate_appearance_stage", data_dir, build)
+
+
 def plate_appearances_job(spark: SparkSession, data_dir: str, grid: list[GBTParams] | None = None) -> pam.PlateAppearanceResult:
     """The chained plate-appearance job: stage predictions, forecast and trials are written; ``grid`` tunes the last stage."""
 
     def build() -> pam.PlateAppearanceResult:
-        result = pam.forecast_plate_appearances(
-            model_frame(spark, data_dir),
-            grid or presets.pa_final_compact_grid(seed=pam.STAGE3_SEED),
-            persist=lambda name, df: stored(df, name),
-        )
+        stage = plate_appearance_stage(spark, data_dir)
+        result = pam.finish_forecast(stage, grid or presets.pa_final_compact_grid(seed=pam.STAGE3_SEED))
         result.forecast = stored(result.forecast, "plate_appearance_forecast")
         scores = {"cv_rmse": F.lit(result.cv_rmse), "label_sd": F.lit(result.label_sd)}
         result.trials = stored(result.trials.withColumns(scores), "plate_appearance_trials")
+        result.model_paths = [saved_model(spark, m, f"pa_stage_{k}_model") for k, m in enumerate(result.models, start=1)]
         return result
 
     return once_per_input(spark, "plate_appearances", data_dir, build, grid)
@@ -200,7 +215,7 @@ def batters_faced_job(
         )
         for part in ("forecast", "held_out", "metrics", "trials"):
             setattr(result, part, stored(getattr(result, part), f"batters_faced_{part}"))
-        save_model(result.model, run_path(spark, "batters_faced_model"))
+        result.model_path = saved_model(spark, result.model, "batters_faced_model")
         return result
 
     return once_per_input(spark, "batters_faced", data_dir, build, space, draws)
