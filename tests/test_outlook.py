@@ -8,7 +8,7 @@ import pytest
 from dugout.models import plate_appearances as pam
 from dugout.models import presets
 from dugout.models.tuning import SearchSpace
-from dugout.plans import availability, batting, forecasts, outlook, pitching
+from dugout.plans import availability, batting, explanations, forecasts, outlook, pitching, tuning
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -139,3 +139,34 @@ def test_backtest_of_plate_appearances(spark, sf0001):
     actual = column(lines.where("game_year = 2023"), "batter", "plate_appearances")
     assert {b: (r["last_season"], r["actual"]) for b, r in rows.items()} == {b: (pa, actual.get(b)) for b, pa in last.items()}
     assert all(r["predicted"] > 0 for r in rows.values())
+
+
+def test_trees_and_explanations_of_the_saved_models(spark, sf0001):
+    nodes = explanations.forecast_model_trees(spark, sf0001).collect()
+    assert {r["model"] for r in nodes} == {"games_missed", "pa_stage_1", "pa_stage_2", "pa_stage_3", "batters_faced"}
+    assert len({(r["model"], r["tree"], r["node"]) for r in nodes}) == len(nodes)
+    rows = explanations.forecast_explanations(spark, sf0001).collect()
+    total = {r["batter"]: r["baseline"] for r in rows}
+    for r in rows:
+        total[r["batter"]] += r["contribution"]
+    forecast = column(forecasts.forecast_plate_appearances(spark, sf0001), "batter", "Plate_Appearances")
+    assert total == {b: pytest.approx(math.log(pa), abs=1e-6) for b, pa in forecast.items()}
+    assert len(rows) == 18 * len(forecast)
+
+
+def test_one_search_over_all_models(spark, sf0001):
+    points = {
+        "games_missed": presets.product_grid(rounds=(3, 6), depth=(2,)),
+        "plate_appearances": presets.product_grid(rounds=(5,), depth=(2, 3)),
+        "batters_faced": presets.product_grid(rounds=(5, 9), depth=(2,)),
+    }
+    rows = tuning.tune_forecasts(spark, sf0001, points).collect()
+    assert sorted((r["model"], r["trial"]) for r in rows) == sorted((m, i) for m in points for i in (1, 2))
+    assert all(r["completions"] == 1 for r in rows)
+    assert {(r["trial"], r["rounds"]) for r in rows if r["model"] == "batters_faced"} == {(1, 5), (2, 9)}
+    for model in points:
+        own = [r for r in rows if r["model"] == model]
+        assert [r["trial"] for r in own if r["chosen"]] == [min(own, key=lambda r: (r["rmse"], r["trial"]))["trial"]]
+    jobs = forecasts.availability_job(spark, sf0001, points["games_missed"]).trials.collect()
+    missed = {r["trial"]: r["rmse"] for r in rows if r["model"] == "games_missed"}
+    assert missed == {r["trial"]: pytest.approx(r["mean_rmse"]) for r in jobs}
