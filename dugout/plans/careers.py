@@ -7,9 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.config import run_path, stored
-from dugout.operators import careers
+from dugout.operators import careers, identity
 from dugout.plans.batting import BATTER_GAME_LOGS_SQL
-from dugout.plans.common import CLEAN_PITCHES_SQL
+from dugout.plans.common import CLEAN_PITCHES_SQL, table
 from dugout.plans.feed import INGEST_PITCHES_SQL
 from dugout.plans.forecasts import once_per_input
 from dugout.plans.pitching import PITCHER_GAME_LOGS_SQL
@@ -42,6 +42,37 @@ QUALIFY row_number() OVER (PARTITION BY game_pk, at_bat_number ORDER BY pitch_nu
 """
 
 
+def identify_batters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unidentified batters named from their team's batting order; the corrected feed is written beside them."""
+    feed, people = bucketed_feed(spark, data_dir), table(spark, data_dir, "people")
+    found = stored(identity.identify_batters(feed, people), "identified-batters")
+    stored(identity.corrected_feed(valid_pitches(feed), people, found), "corrected-feed")
+    return found
+
+
+# Turns of batters absent from the register, with the batter on whom the nearest turns of the same slot agree.
+IDENTIFY_BATTERS_SQL = f"""
+WITH {CLEAN_PITCHES_SQL.strip()},
+f AS (
+  SELECT *, CASE inning_topbot WHEN 'Top' THEN away_team WHEN 'Bot' THEN home_team END AS team FROM p),
+t AS (
+  SELECT game_pk, team, at_bat_number, batter FROM f WHERE team IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY game_pk, team, at_bat_number ORDER BY pitch_number, pitch_id) = 1),
+s AS (
+  SELECT *, CASE WHEN batter IN (SELECT player_mlb_id FROM people) THEN batter END AS known,
+    CAST((row_number() OVER (PARTITION BY game_pk, team ORDER BY at_bat_number) - 1) % 9 + 1 AS INT) AS slot
+  FROM t),
+n AS (
+  SELECT *,
+    last_value(known IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before,
+    first_value(known IGNORE NULLS) OVER (w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS after
+  FROM s WINDOW w AS (PARTITION BY game_pk, team, slot ORDER BY at_bat_number))
+SELECT game_pk, team, at_bat_number, slot,
+  CASE WHEN coalesce(before, after) = coalesce(after, before) THEN coalesce(before, after) END AS identified_batter
+FROM n WHERE known IS NULL
+"""
+
+
 def player_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's games in order, written as files that follow one another and read back.
 

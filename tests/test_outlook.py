@@ -170,3 +170,24 @@ def test_one_search_over_all_models(spark, sf0001):
     jobs = forecasts.availability_job(spark, sf0001, points["games_missed"]).trials.collect()
     missed = {r["trial"]: r["rmse"] for r in rows if r["model"] == "games_missed"}
     assert missed == {r["trial"]: pytest.approx(r["mean_rmse"]) for r in jobs}
+
+
+def test_teams_share_out_the_forecasts(spark, sf0001):
+    teams = outlook.team_outlook(spark, sf0001).collect()
+    assert len({r["team"] for r in teams}) == len(teams)
+    register = {r[0] for r in availability.people(spark, sf0001).select("player_mlb_id").collect()}
+    for name, key, value, job in (
+        ("predicted_plate_appearances", "batter", "Plate_Appearances", forecasts.forecast_plate_appearances),
+        ("predicted_batters_faced", "pitcher", "predicted_batters_faced_2024", forecasts.forecast_batters_faced),
+    ):
+        known = {p: v for p, v in column(job(spark, sf0001), key, value).items() if p in register}
+        assert sum(r[name] for r in teams) == pytest.approx(sum(known.values()))
+        assert sum(r[f"{key}s"] for r in teams) == len(known)
+    pitches = [r for r in spark.read.parquet(f"{sf0001}/pitches.parquet").where("game_year = 2023").collect() if r["inning_topbot"] in ("Top", "Bot")]
+    last = {}
+    for r in sorted(pitches, key=lambda r: (r["game_date"], r["pitch_id"])):
+        last[r["batter"]] = r["away_team"] if r["inning_topbot"] == "Top" else r["home_team"]
+    lines = column(batting.batter_season_lines(spark, sf0001).where("game_year = 2023"), "batter", "plate_appearances")
+    for r in teams:
+        own = [b for b, t in last.items() if t == r["team"] and b in register]
+        assert (r["batters"], r["plate_appearances_2023"]) == (len(own), sum(lines[b] for b in own))
