@@ -116,8 +116,8 @@ def stopped_curve(
 ) -> tuple[list[float], list[float]]:
     """Mean and spread of held-out RMSE per round, trained only until ``patience`` rounds pass without a gain.
 
-    Fits start with twice ``patience`` rounds and are repeated with twice as many while the best round is too
-    recent, up to ``params.rounds``. The first k trees of a fit are the fit with k rounds, so ``choose_round``
+    Fits start with twice ``patience`` rounds and are repeated with five times as many while the best round is
+    too recent, up to ``params.rounds``, so that the short fits add little to a long one. The first k trees of a fit are the fit with k rounds, so ``choose_round``
     finds the round that it finds on the whole curve.
     """
     rounds = min(params.rounds, max(1, 2 * patience))
@@ -125,7 +125,7 @@ def stopped_curve(
         mean, sd = mean_curve(fold_curves(data, features, label, params.with_rounds(rounds), folds, weight, flag_missing))
         if rounds >= params.rounds or rounds - choose_round(mean, patience)[0] >= patience:
             return mean, sd
-        rounds = min(params.rounds, 2 * rounds)
+        rounds = min(params.rounds, 5 * rounds)
 
 
 @dataclass
