@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dugout.models import gbt
 from dugout.models.gbt import GBTParams, fit_gbt, feature_importance, load_model, save_model
 from dugout.models.presets import (
     BF_COMPACT_SPACE,
@@ -122,3 +123,19 @@ def test_fit_repeats_whatever_the_layout(spark, planted):
         return {r["id"]: r["prediction"] for r in model.transform(planted).collect()}
 
     assert predictions(planted.repartition(7)) == predictions(planted.orderBy("a"))
+
+
+def test_trees_are_fitted_on_rows_without_lineage(planted, monkeypatch):
+    frames, build = [], gbt.regressor
+
+    def noted(*args):
+        trees = build(*args)
+        fit = trees.fit
+        trees.fit = lambda rows: frames.append(rows) or fit(rows)
+        return trees
+
+    monkeypatch.setattr(gbt, "regressor", noted)
+    fit_gbt(planted, ["a", "b"], "y", GBTParams(rounds=2, depth=2), flag_missing=True)
+    lineage = frames[0].rdd.toDebugString().decode()
+    assert "InMemoryTableScan" not in lineage and "ReliableCheckpointRDD" in lineage
+    assert frames[0].rdd.getNumPartitions() == planted.rdd.getNumPartitions()
