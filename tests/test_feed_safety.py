@@ -4,13 +4,15 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from dugout.plans import forecasts
 from dugout.sources.observed import read_actuals
 from dugout.sources.people import read_people
-from dugout.sources.pitches import read_pitches
+from dugout.sources.pitches import clustered, read_pitches
 from dugout.sources.tables import load_pitches, table_path
 from dugout.streaming import feed
+from tests.rows import pitch_rows
 
 
 @pytest.mark.parametrize("empty", ["", '""', "NA"])
@@ -85,3 +87,11 @@ def test_new_data_under_one_path_is_not_mistaken_for_the_old(spark, sf0001, tmp_
     spark.read.parquet(table_path(sf0001, "people")).limit(5).write.mode("append").parquet(table_path(folder, "people"))
     assert forecasts.once_per_input(spark, "made-up", folder, build) == 1
     assert forecasts.once_per_input(spark, "made-up", folder, build, "another grid") == 2
+
+
+def test_large_feeds_keep_tasks_small(spark):
+    """Spark would merge the partitions of so little data into one."""
+    feed = pitch_rows(spark, [{"game_pk": i} for i in range(400)])
+    parts = clustered(feed, ("batter", "game_pk"), per_task=20).distinct().groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) >= int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+    assert max(r["count"] for r in parts) < 60
