@@ -7,7 +7,7 @@ classes of the last three. They are hashed into rows of one weight table for eac
 word frequencies, so training only has to learn what the context adds.
 
 Training sums gradients (observed less expected counts) over all tasks. The first update covers every training document; at zero
-weights the expected counts follow from row totals. Each later update takes another 32nd part of the documents.
+weights the expected counts follow from row totals. The later updates deal all training documents among them, each document to one.
 
 Words are known by a 64-bit hash that carries class and slot. Documents are dealt into chunks of bounded size; a chunk
 is joined to the counts of just its own words, so no task holds the vocabulary.
@@ -34,7 +34,6 @@ CLASSES = 32
 CELLS = CLASSES * CLASSES
 CONTEXT = 3
 ROUNDS = 3
-SLICES = 32
 STEP = 0.5
 WORDS_PER_ROW = 128
 MAX_ROWS = 1 << 15
@@ -315,7 +314,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     model.update(observed, expected, STEP)
     few = max(4, learned.rdd.getNumPartitions() // 8)
     for k in range(rounds - 1):
-        part = learned.where(F.pmod(F.xxhash64("text"), F.lit(SLICES)) == k % SLICES).coalesce(few)
+        part = learned.where(F.pmod(F.xxhash64("id", "text"), F.lit(rounds - 1)) == k).coalesce(few)
         model.update(*gradient_counts(part, n_rows, model), STEP)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

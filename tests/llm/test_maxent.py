@@ -64,3 +64,17 @@ def test_tables_without_training_rows(spark):
     assert [(r["n_tokens"], r["n_known"], r["train_tokens"], r["base_score"]) for r in rows] == [(3, 0, 0, 0.0), (1, 0, 0, 0.0)]
     assert all(math.isfinite(r["score"]) for r in rows)
     assert maxent.score_texts(documents(spark, []), F.expr(TRAINING)).count() == 0
+
+
+def test_every_training_document_shapes_the_first_and_one_later_update(spark, monkeypatch):
+    seen, counts = [], maxent.gradient_counts
+
+    def noted(docs, *args):
+        seen.append(sorted(r["id"] for r in docs.select("id").collect()))
+        return counts(docs, *args)
+
+    monkeypatch.setattr(maxent, "gradient_counts", noted)
+    maxent.score_texts(documents(spark, [f"text {i % 7}" for i in range(60)]), F.expr(TRAINING))
+    training = [i for i in range(60) if i % 5]
+    assert seen[0] == training and len(seen) == maxent.ROUNDS
+    assert sorted(i for part in seen[1:] for i in part) == training
