@@ -37,7 +37,7 @@ STORED = StructType([*schemas.PITCHES.fields, StructField("ingest_batch", Intege
 
 
 def _stored_ids(spark: SparkSession, table_dir: str, batch_id: int, seasons: list[int], games: tuple[int, int]) -> DataFrame | None:
-    """pitch_ids stored by earlier batches in the seasons and between the game ids of this batch; None before the first write.
+    """Each game's pitch_ids stored by earlier batches, in the seasons and between the game ids of this batch; None before the first write.
 
     Files are sorted by ``game_pk``, so the range skips most of an earlier file. Only a table that does not exist yet
     counts as empty: any other error ends the batch, which Spark then repeats.
@@ -49,7 +49,17 @@ def _stored_ids(spark: SparkSession, table_dir: str, batch_id: int, seasons: lis
             return None
         raise
     earlier = stored.where((F.col("ingest_batch") < batch_id) & F.col("game_year").isin(seasons))
-    return earlier.where(F.col("game_pk").between(*games)).select("pitch_id")
+    in_range = earlier.where(F.col("game_pk").between(*games))
+    return in_range.groupBy("game_year", "game_pk").agg(F.collect_set("pitch_id").alias("stored_ids"))
+
+
+def _not_stored(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """Rows of ``batch`` whose pitch_id is not among the ``known`` ones of their game.
+
+    Joined by game, the batch stays in the partitions of its games and only ids are shuffled, however many are stored.
+    """
+    same_game = (batch["game_year"] == known["game_year"]) & (batch["game_pk"] == known["game_pk"])
+    return batch.join(known, same_game & F.array_contains(known["stored_ids"], batch["pitch_id"]), "left_anti")
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str, quarantine_dir: str) -> None:
@@ -60,10 +70,9 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir
     found = valid.agg(F.collect_set("game_year").alias("seasons"), F.min("game_pk").alias("low"), F.max("game_pk").alias("high")).first()
     if found["seasons"]:
         known = _stored_ids(spark, table_dir, batch_id, found["seasons"], (found["low"], found["high"]))
-        fresh = valid if known is None else valid.join(known, "pitch_id", "left_anti")
+        fresh = valid if known is None else _not_stored(valid, known)
         (
             fresh.withColumn("ingest_batch", F.lit(int(batch_id)))
-            .repartition("game_year", "game_pk")
             .sortWithinPartitions("game_pk", "pitch_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -95,3 +95,20 @@ def test_large_feeds_keep_tasks_small(spark):
     parts = clustered(feed, ("batter", "game_pk"), per_task=20).distinct().groupBy(F.spark_partition_id()).count().collect()
     assert len(parts) >= int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
     assert max(r["count"] for r in parts) < 60
+
+
+def test_only_ids_move_to_find_pitches_of_earlier_batches(spark):
+    keys = ["game_year", "game_pk"]
+    rows = [{"game_year": 2021, "game_pk": i // 2, "pitch_id": i} for i in range(8)]
+    batch = pitch_rows(spark, rows).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys).persist()
+    assert batch.count() == 8
+    known = batch.where("pitch_id < 3").groupBy(*keys).agg(F.collect_set("pitch_id").alias("stored_ids"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        fresh = feed._not_stored(batch, known)
+        assert sorted(r["pitch_id"] for r in fresh.collect()) == [3, 4, 5, 6, 7]
+        assert "Exchange hashpartitioning(pitch_id" not in fresh._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        batch.unpersist()
