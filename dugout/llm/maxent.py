@@ -141,6 +141,13 @@ def weight_rows(keys: list[np.ndarray], n_rows: int, kind: np.ndarray | None = N
     return [kind * own + (k >> np.uint64(20)).astype(np.int64) % own for k in keys]
 
 
+def add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Adds each row of ``values`` to its row of ``table``; both hold 32-bit floats, added two at a time as complex numbers."""
+    width = values.shape[1] // 2
+    places = (rows[:, None] * width + np.arange(width)).reshape(-1)
+    np.add.at(table.view(np.complex64).reshape(-1), places, values.view(np.complex64).reshape(-1))
+
+
 @dataclass
 class Model:
     """Weights and log prior shares of classes and of slots within each class, and the log of the smoothed counts of each cell."""
@@ -175,19 +182,19 @@ class Model:
         total = np.zeros(len(tokens.places))
         for _, _, logits, value in self.levels(tokens):
             total += logits[np.arange(len(value)), value]
-            total -= np.log(np.exp(logits, out=logits).sum(axis=1))
+            total -= np.log(np.einsum("ij->i", np.exp(logits, out=logits)))
         return total
 
     def expect(self, tokens: Tokens, observed: np.ndarray, expected: np.ndarray) -> None:
         """Adds the observed and expected counts of every weight."""
         for level, rows, logits, value in self.levels(tokens):
             chances = np.exp(logits, out=logits)
-            chances /= chances.sum(axis=1, keepdims=True)
+            chances /= np.einsum("ij->i", chances)[:, None]
+            added = np.zeros_like(expected[level])
             for r in rows:
                 np.add.at(observed[level].reshape(-1), r * CLASSES + value, np.float32(1))
-                order = np.argsort(r, kind="stable")
-                first = np.flatnonzero(np.diff(r[order], prepend=-1))
-                expected[level][r[order[first]]] += np.add.reduceat(chances[order], first, axis=0)
+                add_rows(added, r, chances)
+            expected[level] += added
 
     def update(self, observed: np.ndarray, expected: np.ndarray, step: float) -> None:
         """One step along the gradient, scaled for each weight by the counts behind it."""

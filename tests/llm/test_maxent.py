@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -50,6 +51,31 @@ def test_probabilities_of_all_cells_sum_to_one():
     assert np.exp(model.cell_scores(tokens)).sum() == pytest.approx(1.0, rel=1e-4)
 
 
+def test_expected_counts_are_right_and_cost_little_more_than_scores():
+    rng = np.random.default_rng(3)
+    model = maxent.Model.of_counts(rng.integers(1, 50, maxent.CELLS).astype(float), maxent.MAX_ROWS)
+    model.weights += rng.normal(size=model.weights.shape).astype(np.float32)
+    tokens = maxent.tokenize([" ".join(f"w{n}" for n in rng.zipf(1.3, 40_000) % 50_000)])
+    observed, expected = np.zeros((2, *model.weights.shape), dtype=np.float32)
+    model.expect(tokens, observed, expected)
+    for level, rows, logits, _ in model.levels(tokens):
+        chances = np.exp(logits.astype(float))
+        plain = np.zeros(expected[level].shape)
+        for r in rows:
+            np.add.at(plain, r, chances / chances.sum(axis=1, keepdims=True))
+        assert np.allclose(expected[level], plain, rtol=1e-3, atol=1e-3)
+
+    def seconds(work):
+        times = []
+        for _ in range(7):
+            start = time.process_time()
+            work()
+            times.append(time.process_time() - start)
+        return min(times)
+
+    assert seconds(lambda: model.expect(tokens, observed, expected)) < 5 * seconds(lambda: model.cell_scores(tokens))
+
+
 def test_words_keep_their_id_wherever_they_stand():
     whole = maxent.tokenize([" one\ttwo  one ", "two", "", "ONE"])
     one, two = whole.ids[whole.places][:2]
